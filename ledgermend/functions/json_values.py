@@ -38,6 +38,8 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def json_at(document: Column | str, path: str) -> Column:
     """The variant at a path. It is SQL null only if the path is absent, not for JSON null."""
+    if path == "$":
+        return F.col(document) if isinstance(document, str) else document
     return F.try_variant_get(document, path, "variant")
 
 
@@ -62,7 +64,7 @@ def json_string(document: Column | str, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def json_number(document: Column | str, path: str) -> Column:
+def json_number(document: Column | str, path: str = "$") -> Column:
     """The number at a path as a double; null for any other type, quoted numbers included."""
     value = json_at(document, path)
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
@@ -72,16 +74,17 @@ def json_number(document: Column | str, path: str) -> Column:
 def json_text(document: Column | str, text: Column | str, path: str) -> Column:
     """Any value as text: a string's content, null for JSON null, else its compact JSON.
 
-    Variants sort keys and drop zero fractions, so the rare values for which this would show are
-    taken from `text`, the source of the document.
+    A variant drops a zero fraction, which is put back. It also sorts keys and shortens very long
+    numbers, so those rare values are taken from `text`, the source of the document.
     """
     value = json_at(document, path)
-    plain = value.cast("string")
-    kind = F.schema_of_variant(value)
-    is_faithful = kind.isin("STRING", "BIGINT", "BOOLEAN") | (
-        kind.startswith("DECIMAL") & plain.contains(".")
+    plain, kind = value.cast("string"), F.schema_of_variant(value)
+    zero_fraction = F.when(plain.try_cast("bigint").isNull(), "").otherwise(".0")
+    return (
+        F.when(kind.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), plain)
+        .when(kind.startswith("DECIMAL"), F.concat(plain, zero_fraction))
+        .when(value.isNotNull(), F.get_json_object(text, path))
     )
-    return F.when(is_faithful, plain).when(plain.isNotNull(), F.get_json_object(text, path))
 
 
 def json_shape(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""The SQL statement that settles one payment. It is written for people and never executed."""
+"""The SQL statement that sets one payment's status. It is written for people, never executed."""
 
 from __future__ import annotations
 
@@ -6,22 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermend.functions.text import ID_DIGITS, trimmed
+from ledgermend.schemas import SETTLED
 
-# The form of a line in an update script; {} stands for the payment id.
-SETTLE_STATEMENT = (
-    "UPDATE payment SET PAYMENT_STATUS_CD = 'Settlement_Completed' WHERE PAYMENT_ID = '{}';"
-)
+# The form of a line in an update script.
+STATEMENT = "UPDATE payment SET PAYMENT_STATUS_CD = '{status}' WHERE PAYMENT_ID = '{id}';"
 
-_BEFORE_ID, _AFTER_ID = SETTLE_STATEMENT.split("{}")
 
-
-def settle_statement(payment_id: Column) -> Column:
+def update_statement(payment_id: Column, status: str = SETTLED) -> Column:
     """The statement for a numeric or text key, with quotes doubled; null for a null key."""
+    before, after = _around_id(status)
     escaped = F.replace(payment_id.cast("string"), F.lit("'"), F.lit("''"))
-    return F.concat(F.lit(_BEFORE_ID), escaped, F.lit(_AFTER_ID))
+    return F.concat(F.lit(before), escaped, F.lit(after))
 
 
 def settled_payment_id(line: Column | str) -> Column:
     """The id that a script line settles; null unless the line is exactly one such statement."""
-    pattern = rf"\A\Q{_BEFORE_ID}\E({ID_DIGITS})\Q{_AFTER_ID}\E\z"
+    before, after = _around_id(SETTLED)
+    pattern = rf"\A\Q{before}\E({ID_DIGITS})\Q{after}\E\z"
     return F.regexp_extract(trimmed(line), pattern, 1).try_cast("bigint")
+
+
+def _around_id(status: str) -> tuple[str, str]:
+    before, after = STATEMENT.split("{id}")
+    return before.format(status=status.replace("'", "''")), after

@@ -6,7 +6,7 @@ which shifts the hour that this zone skips in spring. Nothing here depends on an
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,11 +22,16 @@ HOUR = 60 * MINUTE
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A constant UTC time. A datetime without a zone is taken to be in UTC already."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+def naive_utc(moment: date) -> datetime:
+    """A time as the tables hold it. One without a zone is UTC already; a day means its start."""
+    if not isinstance(moment, datetime):
+        return datetime.combine(moment, time())
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def timestamp_literal(moment: date) -> Column:
+    """A constant time, read as `naive_utc` reads it."""
+    return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat()}'")
 
 
 def interval(micros: Column | int) -> Column:
@@ -58,14 +63,15 @@ def zoned_iso_text(utc: Column, zone: str = EASTERN) -> Column:
     """ISO 8601 wall time with its offset; the six-digit fraction is left out when it is zero."""
     local = _wall_time(utc, zone)
     clock = F.translate(local.cast("string"), " ", "T")
-    offset_minutes = ((local - utc).cast("bigint") / 60).cast("int")
+    seconds = (local - utc).cast("bigint")
+    hours, minutes = F.floor(F.abs(seconds) / 3600), F.floor(F.abs(seconds) / 60) % 60
+    with_fraction = F.rpad(clock, len("yyyy-mm-ddThh:mm:ss.ffffff"), "0")
     return F.concat(
-        F.when(clock.contains("."), F.rpad(clock, len("yyyy-mm-ddThh:mm:ss.ffffff"), "0"))
-        .otherwise(clock),
-        F.when(offset_minutes < 0, "-").otherwise("+"),
-        F.format_string(
-            "%02d:%02d", F.floor(F.abs(offset_minutes) / 60), F.abs(offset_minutes) % 60
-        ),
+        F.when(clock.contains("."), with_fraction).otherwise(clock),
+        F.when(seconds < 0, "-").otherwise("+"),
+        F.lpad(hours.cast("string"), 2, "0"),
+        F.lit(":"),
+        F.lpad(minutes.cast("string"), 2, "0"),
     )
 
 

@@ -59,21 +59,21 @@ def error_causes(
     min_likeness: float = 0.5,
     glossary: Mapping[str, tuple[str, ...]] = GLOSSARY,
 ) -> DataFrame:
-    """Every message of every failed call with its `cause`, which is the cause's commonest wording."""
+    """Every message of every failed call with its cause: an id, a typical message and a size."""
     failures = each_call(responses.where(~is_posted()), "status_code", "response_body")
     status_kind = F.when(is_rejected(), F.col("status_code").cast("string")).otherwise(outcome())
     messages = materialize(
         with_error_messages(failures, otherwise=F.col("response_body"))
         .select("response_id", "status_code", F.posexplode("messages").alias("place", "message"))
-        .withColumns({"words": _words("message", glossary), "status_kind": status_kind})
+        .withColumns({"words": _words("message"), "status_kind": status_kind})
+    )
+    variants = materialize(_with_wordings(messages, glossary))
+    wordings = variants.groupBy(*_WORDING).agg(
+        F.sum("count").alias("count"), F.min("example").alias("example")
     )
-    variants = materialize(_without_values(messages))
-    wordings = variants.groupBy(*_WORDING).agg(F.sum("count").alias("count"))
     clustered = materialize(_clustered(wordings, max_causes, min_likeness))
-    commonest = F.max(F.struct("count", *_WORDING))
     causes = clustered.groupBy("cause_id").agg(
-        F.concat_ws(": ", commonest["status_kind"], F.array_join(commonest["wording"], " "))
-        .alias("cause"),
+        F.max(F.struct("count", "example"))["example"].alias("cause_example"),
         F.sum("count").alias("cause_messages"),
     )
     labelled = attach(variants, clustered.drop("count").join(causes, "cause_id"), _WORDING)
@@ -86,32 +86,38 @@ def error_causes(
     )
 
 
-def _words(message: str, glossary: Mapping[str, tuple[str, ...]]) -> Column:
-    """The distinct words of a message, in English, without markup, ids and filler words."""
-    english = {word: term for term, words in glossary.items() for word in words}
-    translations = F.from_json(F.lit(json.dumps(english)), "map<string,string>")
-    fillers = [*StopWordsRemover.loadDefaultStopWords("english"), *VERDICT_WORDS]
+def _words(message: str) -> Column:
+    """The distinct words of a message, without markup and ids."""
     text = F.lower(F.regexp_replace(message, "<[^<>]*+>", " "))
-    words = F.regexp_extract_all(text, F.lit(r"(?U)\b\p{L}{2,}+\b"), 0)
-    translated = F.transform(words, lambda word: F.coalesce(translations[word], word))
-    return F.array_except(translated, F.split(F.lit(" ".join(fillers)), " "))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?U)\b\p{L}{2,}+\b"), 0))
 
 
-def _without_values(messages: DataFrame) -> DataFrame:
-    """Each distinct list of `words` with its `count`, and as `wording` without its values."""
-    variants = messages.groupBy("words", "status_kind").count()
-    uses = variants.select("*", F.posexplode_outer("words").alias("place", "word"))
+def _with_wordings(messages: DataFrame, glossary: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """Each distinct list of `words` with its `count`, and as `wording` its telling English words."""
+    english = {word: term for term, words in glossary.items() for word in words}
+    translations = F.from_json(F.lit(json.dumps(english)), "map<string,string>")
+    fillers = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *VERDICT_WORDS])
+    translated = F.transform("words", lambda word: F.coalesce(translations[word], word))
+    terms = F.array_except(translated, F.split(F.lit(fillers), " "))
+    # A digest stands for the list while its words are rows, lest each of them carry the whole list.
+    digest = F.sha2(F.concat_ws(" ", "status_kind", "words"), 256)
+    variants = materialize(
+        messages.groupBy("words", "status_kind").agg(
+            F.count("*").alias("count"), F.min("message").alias("example"), digest.alias("variant")
+        )
+    )
+    uses = variants.select("variant", "count", F.posexplode_outer(terms).alias("place", "word"))
     frequencies = uses.groupBy("word").agg(F.sum("count").alias("frequency"))
     described = (
         attach(uses, frequencies, ["word"])
-        .groupBy(*variants.columns)
+        .groupBy("variant")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "word", "frequency"))).alias("uses"),
             F.median("frequency").alias("typical"),
         )
     )
     telling = F.filter("uses", lambda use: use["frequency"] * VALUE_RARITY > F.col("typical"))
-    return described.select(*variants.columns, telling["word"].alias("wording"))
+    return variants.join(described.select("variant", telling["word"].alias("wording")), "variant")
 
 
 def _with_features(wordings: DataFrame) -> DataFrame:

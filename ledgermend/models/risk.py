@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from http import HTTPStatus
@@ -74,9 +75,16 @@ class RiskModel:
         # One blank case of each class keeps the fit defined however few cases there are.
         blanks = cases.sparkSession.range(2, numPartitions=1).toDF("label")
         examples = attach(cases, accounts, [ACCOUNT]).withColumns(others)
-        examples = _with_features(examples.unionByName(blanks, allowMissingColumns=True))
-        learner = LogisticRegression(regParam=0.01, maxIter=40, tol=1e-4)
-        regression = learner.fit(examples)
+        # Equal cases are fitted as one with a weight, so the iterations don't read the whole data.
+        features = _features()
+        cells = (
+            examples.unionByName(blanks, allowMissingColumns=True)
+            .withColumns(features)
+            .groupBy("label", *features)
+            .count()
+        )
+        learner = LogisticRegression(weightCol="count", regParam=0.01, maxIter=40, tol=1e-4)
+        regression = learner.fit(_hashed(cells, features))
         regression.save(f"{path}/regression")
         return cls(regression, accounts)
 
@@ -87,27 +95,29 @@ class RiskModel:
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add the `probability` of the label to rows with the `INPUTS`."""
-        scored = self.regression.transform(_with_features(attach(cases, self.accounts, [ACCOUNT])))
+        features = _features()
+        described = attach(cases, self.accounts, [ACCOUNT]).withColumns(features)
+        scored = self.regression.transform(_hashed(described, features))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*cases.columns, probability.alias("probability"))
 
 
-def _with_features(cases: DataFrame) -> DataFrame:
-    def code(name: str) -> Column:
-        return F.coalesce(ascii_lower(F.trim(name)), F.lit(""))
-
+def _features() -> dict[str, Column]:
+    """The features by name. Numbers go in coarse steps, so that many cases are equal."""
     amount = F.col("payment_amt").cast("double")
-    features = {
-        **{f"_{name}": code(name) for name in CODES},
-        "_amount_size": F.least(F.log1p(F.abs(F.zeroifnull(amount))), F.lit(8.0)),
+    record = F.col("excess") / (F.col("cases") + ACCOUNT_PRIOR_CASES)
+    return {
+        **{f"_{name}": F.coalesce(ascii_lower(F.trim(name)), F.lit("")) for name in CODES},
+        "_amount_size": F.rint(2 * F.least(F.log1p(F.abs(F.zeroifnull(amount))), F.lit(8.0))),
         "_amount_sign": F.coalesce(F.signum(amount).cast("string"), F.lit("")),
         "_no_account": F.isnull(ACCOUNT),
-        "_account_record": F.col("excess") / (F.col("cases") + ACCOUNT_PRIOR_CASES),
+        "_account_record": F.rint(20 * record),
     }
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
-    )
-    return hasher.transform(cases.withColumns(features))
+
+
+def _hashed(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, outputCol="features")
+    return hasher.setInputCols(list(features)).transform(rows)
 
 
 def payment_cases(payments: DataFrame, feed: DataFrame) -> DataFrame:

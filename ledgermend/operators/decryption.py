@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_values import json_has, json_string, json_text, with_json
 from ledgermend.functions.text import looks_encrypted
 from ledgermend.operators.dispatch import DECRYPTION_LIMITS, Limits, call_service
-from ledgermend.operators.joins import attach, having_key, lacking_key
+from ledgermend.operators.joins import attach, having_key, lacking_key, materialize_facts
 from ledgermend.services import Service
-from ledgermend.storage.workspace import materialize
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ class Decryptor:
         it cannot decrypt is kept as it is.
         """
         tokens = rows.select(F.col(column).alias("token")).where(looks_encrypted("token"))
-        answers = self._answers(tokens.distinct()).select(
+        answers = materialize_facts(self._answers(tokens.distinct())).select(
             F.col("token").alias(column), F.struct("value").alias("_answer")
         )
         is_resolved = F.isnotnull("_answer")
@@ -99,4 +98,4 @@ class Decryptor:
         )
         replies = call_service(calls, self.service, self.limits)
         answers = read_replies(replies.withColumnRenamed("response_body", "reply_body"))
-        return materialize(answers.where(F.col("taken_from") != "token").select("token", "value"))
+        return answers.where(F.col("taken_from") != "token").select("token", "value")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.functions.json_values import json_number, json_string
+from ledgermend.functions.json_values import json_at, json_number, json_string
 from ledgermend.functions.times import EASTERN, process_date_text, zoned_iso_text
 
 
@@ -128,5 +128,16 @@ def field_path(name: str) -> str:
 
 def typed_field(document: Column | str, name: str) -> Column:
     """A field of a parsed request; null unless it has the JSON type that the layout expects."""
-    read = json_string if FIELDS[name].sql_type == "string" else json_number
-    return read(document, field_path(name)).alias(name)
+    return _typed(json_at(document, field_path(name)), FIELDS[name]).alias(name)
+
+
+def with_payment_fields(rows: DataFrame, document: str) -> DataFrame:
+    """Add `typed_field` for all payment fields, which one pass over the object finds together."""
+    members = ", ".join(f"{field.key} variant" for field in PAYMENT_FIELDS)
+    found = F.try_variant_get(document, ".".join(["$", *PAYMENT_PARENTS]), f"struct<{members}>")
+    fields = {field.name: _typed(F.col(f"_found.{field.key}"), field) for field in PAYMENT_FIELDS}
+    return rows.withColumn("_found", found).withColumns(fields).drop("_found")
+
+
+def _typed(value: Column, field: Field) -> Column:
+    return json_string(value) if field.sql_type == "string" else json_number(value)

@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.storage.workspace import materialize
+
+# The largest measured size at which facts are sent to every executor.
+BROADCAST_BYTES = 16 << 20
+_FIELD_BYTES = 16
+
 
 def attach(
     rows: DataFrame,
@@ -29,6 +35,19 @@ def attach(
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def materialize_facts(facts: DataFrame) -> DataFrame:
+    """Store flat facts and measure them; only if they are small are they marked for broadcast.
+
+    Spark itself learns the size of computed rows only when it is already shuffling both sides. For
+    a join to a wide table, knowing it beforehand saves that table's shuffle.
+    """
+    stored = materialize(facts)
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * (1 + len(facts.columns))))
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. A key with a null never does."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -21,6 +21,8 @@ SMALL_GROUP_SETTING = "spark.ledgermend.smallGroupRows"
 SMALL_GROUP_ROWS = 10_000
 
 SLICE = "_slice"
+# Slices reach the window's tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 4
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -91,7 +93,8 @@ class OrderedGroups:
         if keys and _groups_fit_tasks(rows, keys):
             together = rows.repartition(*keys)
             return cls(together.distinct() if distinct else together, keys, order)
-        ranges = (rows.distinct() if distinct else rows).repartitionByRange(*keys, *order)
+        slices = _SLICES_PER_TASK * _shuffle_partitions(rows)
+        ranges = (rows.distinct() if distinct else rows).repartitionByRange(slices, *keys, *order)
         return cls(materialize(ranges.withColumn(SLICE, F.spark_partition_id())), keys, order)
 
     @classmethod
@@ -142,11 +145,14 @@ class OrderedGroups:
 
 def _groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether no group is larger than a task's even share of the rows."""
-    settings = rows.sparkSession.conf
+    small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
     sizes = rows.groupBy(*keys).count()
     largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    even_share = total / int(settings.get("spark.sql.shuffle.partitions"))
-    return largest <= max(even_share, int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS))))
+    return largest <= max(small, total / _shuffle_partitions(rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

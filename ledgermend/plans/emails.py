@@ -67,6 +67,26 @@ def encoding_census(rows: DataFrame, column: str = "email_adrs") -> DataFrame:
     )
 
 
+def disputed_tokens(replies: DataFrame) -> DataFrame:
+    """Tokens for which the service gave different answers. The answers themselves are not shown."""
+    answers = (
+        read_replies(replies)
+        .where(F.isnotnull("plain_value"))
+        .groupBy("token", "plain_value")
+        .agg(F.count("*").alias("calls"), F.max(F.struct("called_at", "call_id")).alias("latest"))
+    )
+    return (
+        answers.groupBy("token")
+        .agg(
+            F.count("*").alias("answers"),
+            F.sum("calls").alias("good_calls"),
+            F.max_by("calls", "latest").alias("calls_for_latest_answer"),
+            F.max("latest.called_at").alias("last_called_at"),
+        )
+        .where("answers > 1")
+    )
+
+
 def classify_encoded_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which stored e-mail values look encrypted, and so how many calls decryption takes."""
     return encoding_census(Tables(spark, data_dir).payments)
@@ -84,6 +104,11 @@ def extract_decrypt_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.select("call_id", "token", "value", "taken_from")
 
 
+def find_disputed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tokens whose cached value is in doubt, because logged replies disagree."""
+    return disputed_tokens(Tables(spark, data_dir).decrypt_replies)
+
+
 def upsert_decrypt_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a cache of decrypted values from the log of earlier calls, and return it."""
     cache = DecryptCache(spark, new_folder(spark, "decrypt-cache"))

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.functions.statements import settle_statement
+from ledgermend.functions.statements import update_statement
 from ledgermend.operators.selection import Criteria, eligible_payments, select_with_sql
 from ledgermend.plans.staging import rehearsal_run, write_script
 from ledgermend.schemas import POSTABLE
@@ -50,7 +50,7 @@ def propose_script(selection: DataFrame, run: RunFolder) -> DataFrame:
     payment_ids = materialize(selection.select("payment_id"))
     if not payment_ids.isEmpty():
         write_script(payment_ids, run.proposed_script)
-    return payment_ids.withColumn("statement", settle_statement(F.col("payment_id")))
+    return payment_ids.withColumn("statement", update_statement(F.col("payment_id")))
 
 
 def select_by_configured_query(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.functions.statements import settled_payment_id
+from ledgermend.functions.http_status import is_rejected
+from ledgermend.functions.statements import settled_payment_id, update_statement
 from ledgermend.functions.text import is_approval, trimmed
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, materialize_facts
 from ledgermend.operators.responses import confirmed_payments
 from ledgermend.operators.status import (
     change,
@@ -17,7 +18,8 @@ from ledgermend.operators.status import (
     with_new_status,
 )
 from ledgermend.plans.staging import write_script
-from ledgermend.schemas import PAYMENT, SETTLED, STATUS
+from ledgermend.reports.run_audits import unconfirmed_settlements
+from ledgermend.schemas import FAILED, PAYMENT, SETTLED, STATUS
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together, write_table
 from ledgermend.storage.tables import StoredTable
@@ -40,7 +42,7 @@ def settle_confirmed(
 
     The script holds the same change as statements, for the database that the payments came from.
     """
-    confirmed = materialize(confirmed_payments(responses, manifest))
+    confirmed = materialize_facts(confirmed_payments(responses, manifest))
     run_together(
         snapshot.spark,
         lambda: snapshot.replace(settle(payments, confirmed)),
@@ -60,7 +62,7 @@ def apply_scripts(
     lines = script_lines.withColumn("payment_id", settled_payment_id("line_text"))
     unusable = lines.where(F.isnull("payment_id") & (trimmed("line_text") != "")).drop("payment_id")
     per_id = lines.groupBy("payment_id").agg(F.count("payment_id").alias("statements"))
-    named = materialize(per_id.where("statements > 0"))
+    named = materialize_facts(per_id.where("statements > 0"))
     run_together(
         snapshot.spark,
         lambda: snapshot.replace(settle(payments, named)),
@@ -83,7 +85,7 @@ def merge_feed(
     """
     last_changes = effective_changes(feed).groupBy("payment_id").agg(F.max(change()).alias("last"))
     updates = last_changes.select("payment_id", "last.*").withColumnRenamed(STATUS, "new_status")
-    merged = with_new_status(payments, materialize(updates))
+    merged = with_new_status(payments, materialize_facts(updates))
 
     known = payments.select("payment_id", F.lit(True).alias("is_known")).distinct()
     reason = F.when(F.isnull(STATUS), "no_status").when(F.isnull("is_known"), "unknown_payment")
@@ -96,6 +98,23 @@ def merge_feed(
     return merged
 
 
+def reopen_refused(unconfirmed: DataFrame, script_path: str) -> DataFrame:
+    """Write the script that takes back settlements whose last posting the service refused.
+
+    After a timeout or without any logged call the money may have arrived all the same, so those
+    of the `unconfirmed_settlements` are left for a person to look up.
+    """
+    refused = materialize(unconfirmed.where(is_rejected("last_status_code")))
+    write_script(refused, script_path, FAILED)
+    statement = update_statement(F.col("payment_id"), FAILED).alias("statement")
+    return refused.select("payment_id", "payment_amt", "last_status_code", statement)
+
+
+def write_status_history(feed: DataFrame, path: str) -> DataFrame:
+    """Store each payment's status periods, which follow each other without gap or overlap."""
+    return write_table(status_periods(feed).drop("first_change_id", "next_status"), path)
+
+
 def _rehearsal_outputs(spark: SparkSession, side_output: str) -> tuple[StoredTable, str]:
     folder = new_folder(spark, "settlement")
     return StoredTable(spark, f"{folder}/payment", PAYMENT), f"{folder}/{side_output}"
@@ -130,11 +149,16 @@ def merge_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_status_history(feed: DataFrame, path: str) -> DataFrame:
-    """Store each payment's status periods, which follow each other without gap or overlap."""
-    return write_table(status_periods(feed).drop("first_change_id", "next_status"), path)
-
-
 def build_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the status feed into a history table with the start and end of every status."""
-    return write_status_history(Tables(spark, data_dir).status_changes, new_folder(spark, "history"))
+    feed = Tables(spark, data_dir).status_changes
+    return write_status_history(feed, new_folder(spark, "history"))
+
+
+def write_reopening_script(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose putting back into error the payments that a script settled despite a refusal."""
+    tables = Tables(spark, data_dir)
+    unconfirmed = unconfirmed_settlements(
+        tables.payments, tables.script_lines, tables.manifest, tables.responses
+    )
+    return reopen_refused(unconfirmed, new_folder(spark, "reopening-script"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.functions.statements import settle_statement
+from ledgermend.functions.statements import update_statement
 from ledgermend.functions.text import numeric_id
 from ledgermend.functions.times import EASTERN, timestamp_literal
 from ledgermend.operators.decryption import Decryptor
@@ -16,7 +16,7 @@ from ledgermend.operators.envelope import build_requests, normalized_card_type,
 from ledgermend.operators.joins import lacking_key
 from ledgermend.operators.ordering import number_rows
 from ledgermend.operators.selection import Criteria, eligible_payments, is_failed, recent_failures
-from ledgermend.schemas import MANIFEST, POSTABLE
+from ledgermend.schemas import MANIFEST, POSTABLE, SETTLED
 from ledgermend.services import rehearsal_decryption
 from ledgermend.sources.tables import Tables
 from ledgermend.sources.text_files import read_requests
@@ -97,9 +97,10 @@ def with_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select("payment_id", "payment_amt", *requests.columns)
 
 
-def write_script(payments: DataFrame, path: str) -> None:
-    """Write one settling statement per row that has a payment id, for a person to check and run."""
-    write_lines(payments.select(settle_statement(F.col("payment_id")).alias("line")).dropna(), path)
+def write_script(payments: DataFrame, path: str, status: str = SETTLED) -> None:
+    """Write one update statement per row that has a payment id, for a person to check and run."""
+    statements = payments.select(update_statement(F.col("payment_id"), status).alias("line"))
+    write_lines(statements.dropna(), path)
 
 
 def _reject_reason(columns: list[str]) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.numbers import money_sum, wide_count
+from ledgermend.operators.copies import without_copies
 from ledgermend.operators.selection import is_failed
-from ledgermend.schemas import ACCOUNT, ROUTE, SOURCE
+from ledgermend.schemas import ACCOUNT, ROUTE, SOURCE, STATUS
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.workspace import materialize
 
@@ -29,10 +30,9 @@ def backlog_by_age(payments: DataFrame, as_of: date) -> DataFrame:
         "amount_over_90": age > 90,
         "amount_undated": age.isNull(),
     }
-    amount = F.col("payment_amt")
+    failed, amount = payments.where(is_failed()), F.col("payment_amt")
     return (
-        payments.where(is_failed())
-        .distinct()
+        without_copies(failed, BILLING, SOURCE, "payment_amt", "payment_create_dt")
         .groupBy(BILLING, SOURCE)
         .agg(
             F.count("*").alias("failed_rows"),
@@ -48,9 +48,8 @@ def largest_accounts(payments: DataFrame, places: int = 20) -> DataFrame:
     Spark applies the limit within each partition first, so no application is ranked in one task.
     """
     accounts = (
-        payments.where(is_failed())
-        .dropna(subset=[BILLING, ACCOUNT, "payment_amt"])
-        .distinct()
+        without_copies(payments.where(is_failed()), BILLING, ACCOUNT, "payment_amt")
+        .dropna()
         .groupBy(BILLING, ACCOUNT)
         .agg(F.count("*").alias("failed_rows"), money_sum("payment_amt").alias("failed_amount"))
     )
@@ -70,8 +69,8 @@ def failure_rates(
 ) -> DataFrame:
     """Each source's daily share of failures, compared with its share in the days before."""
     days = (
-        payments.where(F.isnotnull("payment_create_dt"))
-        .distinct()
+        without_copies(payments, SOURCE, STATUS, "payment_create_dt")
+        .where(F.isnotnull("payment_create_dt"))
         .groupBy(SOURCE, F.col("payment_create_dt").cast("date").alias("created_date"))
         .agg(F.count("*").alias("payments"), F.count_if(is_failed()).alias("failed"))
     )
@@ -103,7 +102,7 @@ def failure_patterns(
     Rows are first counted per combination of all codes, and only those counts are rolled up.
     """
     cells = materialize(
-        payments.distinct()
+        without_copies(payments, *PATTERN_CODES, STATUS)
         .groupBy(*PATTERN_CODES)
         .agg(F.count("*").alias("payments"), F.count_if(is_failed()).alias("failed"))
     )

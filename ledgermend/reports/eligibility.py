@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.numbers import money_sum
+from ledgermend.operators.copies import without_copies
 from ledgermend.operators.joins import attach
 from ledgermend.operators.selection import Criteria, allowed_routes, eligible_payments, is_failed
 from ledgermend.schemas import ACCOUNT, ROUTE, STATUS, VENDOR_RULE
@@ -17,7 +18,9 @@ def ineligibility_reasons(
 ) -> DataFrame:
     """For each distinct failed row, the first filter of a full run that it fails, if any."""
     routes = allowed_routes(rules, criteria).distinct().withColumn("has_rule", F.lit(True))
-    failed = payments.where(F.col(STATUS) == criteria.status).distinct()
+    tested = ("billing_application_cd", "payment_create_dt", "vendor_payment_id", *ROUTE)
+    failed = payments.where(F.col(STATUS) == criteria.status)
+    failed = without_copies(failed, "payment_id", "payment_amt", *tested)
     is_billed_here = criteria.is_billed_here().eqNullSafe(True)
     is_recent = criteria.is_recent().eqNullSafe(True)
     reason = (

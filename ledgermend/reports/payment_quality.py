@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermend.operators.copies import without_copies
 from ledgermend.operators.joins import attach
 from ledgermend.operators.medians import exact_medians
 from ledgermend.operators.selection import is_failed
@@ -75,12 +76,9 @@ def unusual_amounts(payments: DataFrame, min_history: int = 8, deviations: int =
     are taken from counts per amount, so a very large account costs no more than its distinct
     amounts.
     """
-    rows = materialize(
-        payments.dropna(subset=[ACCOUNT, "payment_amt"])
-        .distinct()
-        .select("payment_id", ACCOUNT, "payment_amt", is_failed().alias("failed"))
-    )
-    amounts = materialize(rows.groupBy(ACCOUNT, "payment_amt").count())
+    known = payments.dropna(subset=[ACCOUNT, "payment_amt"])
+    amounts = without_copies(known, ACCOUNT, "payment_amt").groupBy(ACCOUNT, "payment_amt").count()
+    amounts = materialize(amounts)
     medians = exact_medians(amounts, [ACCOUNT], "payment_amt", "median_amt")
     medians = materialize(medians.where(F.col("group_size") >= min_history).drop("group_size"))
 
@@ -92,8 +90,9 @@ def unusual_amounts(payments: DataFrame, min_history: int = 8, deviations: int =
         .agg(F.sum("count").alias("count"))
     )
     norms = exact_medians(materialize(distances), centred, "deviation", "median_deviation")
+    failed = without_copies(known.where(is_failed()), "payment_id", ACCOUNT, "payment_amt")
     return (
-        attach(rows.where("failed"), norms.where("median_deviation > 0"), [ACCOUNT], "inner")
+        attach(failed, norms.where("median_deviation > 0"), [ACCOUNT], "inner")
         .where(deviation > deviations * F.col("median_deviation"))
         .select(
             "payment_id",

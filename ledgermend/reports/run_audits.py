@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermend.functions.http_status import is_posted
-from ledgermend.functions.numbers import MONEY_TOTAL
+from ledgermend.functions.http_status import is_posted, outcome
+from ledgermend.functions.numbers import MONEY_TOTAL, money_sum
 from ledgermend.functions.statements import settled_payment_id
-from ledgermend.functions.text import is_approval
+from ledgermend.functions.text import is_approval, numeric_id
+from ledgermend.operators.envelope import typed_field
 from ledgermend.operators.joins import attach, having_key
-from ledgermend.operators.lines import valid_requests
+from ledgermend.operators.lines import UNKNOWN_ID, valid_requests
+from ledgermend.operators.ordering import OrderedGroups, max_before
 from ledgermend.operators.responses import (
     calls_per_payment,
     each_call,
     linked_calls,
     manifest_entries,
 )
-from ledgermend.schemas import FULL_PROFILE, REQUEST_KEY, SETTLED, STATUS
+from ledgermend.schemas import FULL_PROFILE, POSTABLE, REQUEST_KEY, SETTLED, STATUS
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.workspace import materialize
 
@@ -117,6 +119,53 @@ def run_balances(
     )
 
 
+def run_amounts(request_lines: DataFrame, responses: DataFrame) -> DataFrame:
+    """Control totals: the money in each run's request files, by what became of the requests.
+
+    A request counts once, with the amount of its first line. It is posted if any call was accepted;
+    otherwise its latest call decides, and without one it is unanswered.
+    """
+    amount = typed_field("document", "payment_amount").try_cast(POSTABLE["payment_amt"])
+    requests = (
+        valid_requests(request_lines)
+        .where(F.col("request_id") != UNKNOWN_ID)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.min_by(amount, F.struct("file_name", "byte_offset")).alias("amount"))
+    )
+    deciding_call = F.max(F.struct(is_posted(), "sent_at", "response_id", outcome().alias("fate")))
+    fates = responses.groupBy(*REQUEST_KEY).agg(deciding_call["fate"].alias("fate"))
+    return (
+        requests.join(fates, list(REQUEST_KEY), "left")
+        .fillna({"fate": "unanswered"})
+        .groupBy("run_id", "fate")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.isnull("amount")).alias("without_amount"),
+            money_sum("amount").alias("amount"),
+        )
+    )
+
+
+def request_id_gaps(request_lines: DataFrame) -> DataFrame:
+    """The stretches of ids that are missing between the numbered valid lines of each run.
+
+    A run numbers its requests without gaps, so this shows lost lines even where no manifest exists.
+    """
+    number = numeric_id(F.col("request_id")).alias("number")
+    ids = materialize(valid_requests(request_lines).select("run_id", number).dropna())
+    in_order = OrderedGroups.of(ids, ["run_id"], ["number"], distinct=True)
+    return (
+        in_order.annotate(previous=max_before(F.col("number")))
+        .rows.where("number > previous + 1")
+        .selectExpr(
+            "run_id",
+            "previous + 1 AS first_missing_id",
+            "number - 1 AS last_missing_id",
+            "number - previous - 1 AS missing",
+        )
+    )
+
+
 def double_postings(responses: DataFrame, manifest: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments that the service accepted more than once, with the money to take back."""
     repeated = (
@@ -176,6 +225,17 @@ def reconcile_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reconcile_run_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each run's money by whether it was posted, refused, hit a fault or never went out."""
+    tables = Tables(spark, data_dir)
+    return run_amounts(tables.request_lines, tables.responses)
+
+
+def find_request_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find where request files have lost lines, from the holes in their numbering."""
+    return request_id_gaps(Tables(spark, data_dir).request_lines)
+
+
 def find_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the payments that replays or later runs posted again."""
     tables = Tables(spark, data_dir)

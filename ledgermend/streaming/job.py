@@ -24,8 +24,8 @@ STATE_SETTINGS = {
 class StreamJob(ABC):
     """A streaming query and the tables that it keeps.
 
-    After a stop Spark hands the last batch to `write` again. Every write therefore names the batch
-    id as its version, and a table that has this version already skips it.
+    After a stop Spark hands over the last batch again. Every write therefore names the batch id as
+    its version, and a table that has this version already skips it.
     """
 
     output_mode = "append"
@@ -39,8 +39,8 @@ class StreamJob(ABC):
         """The streaming part of the job."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of the plan's output."""
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Work one batch of the plan's output, which is not empty, into the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -62,19 +62,13 @@ class StreamJob(ABC):
         self.start(*feeds, availableNow=True).awaitTermination()
         return self.result()
 
-
-class MergingStreamJob(StreamJob):
-    """A job that uses each batch several times, or joins it to stored tables.
-
-    The batch is landed as a table first. So the streaming operators run once, and the joins are
-    planned with its true size and with adaptive execution, which stateful queries go without.
-    """
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Work one batch, which is not empty, into the job's tables."""
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Land a batch as a table and merge that.
+
+        So the streaming operators run exactly once and save their state, even if every write is
+        then skipped. And the merge is planned with the batch's true size and with adaptive
+        execution, which a stateful query goes without.
+        """
         with scratch_folder(self.spark, "batch") as landing:
             batch.write.parquet(landing)
             landed = self.spark.read.schema(batch.schema).parquet(landing)

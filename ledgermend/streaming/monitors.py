@@ -26,7 +26,7 @@ from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import new_folder
-from ledgermend.streaming.job import MergingStreamJob, StreamJob
+from ledgermend.streaming.job import StreamJob
 
 # How far the order of a feed's rows may stray from the order of their arrival times.
 ARRIVAL_SLACK = "10 minutes"
@@ -35,7 +35,7 @@ ARRIVAL_SLACK = "10 minutes"
 CALL = {name: RESPONSE[name] for name in RESPONSE if name not in ("request", "response_body")}
 
 
-class CallMonitor(MergingStreamJob):
+class CallMonitor(StreamJob):
     """A job on the calls that were logged in time, once each. Late ones are set aside.
 
     The watermark follows `logged_at`. On `sent_at`, one sender with a clock that runs ahead would
@@ -213,7 +213,7 @@ class UnansweredAlerts(StreamJob):
         is_answered = F.expr("last_early_call >= staged_at OR first_later_call <= due_at")
         return requests.where(F.isnotnull("staged_at") & ~is_answered.eqNullSafe(True))
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.append(batch, batch_id)
 
     def result(self) -> DataFrame:

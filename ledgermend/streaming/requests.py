@@ -30,10 +30,10 @@ from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import StoredTable, empty_table
 from ledgermend.storage.workspace import new_folder
-from ledgermend.streaming.job import MergingStreamJob
+from ledgermend.streaming.job import StreamJob
 
 
-class RequestStager(MergingStreamJob):
+class RequestStager(StreamJob):
     """Stages the eligible payments of each batch as a full run, to be approved and sent as usual.
 
     A copy of a row may come at any time, so the state keeps a digest of every row ever staged.
@@ -86,7 +86,7 @@ class RequestStager(MergingStreamJob):
         return with_manifest(requests, self.spark.read.parquet(*(run.manifest for run in runs)))
 
 
-class RequestReplayer(MergingStreamJob):
+class RequestReplayer(StreamJob):
     """Posts each request once, when its first line arrives.
 
     The response log is the only record of what was sent, so that no second one can disagree with

@@ -16,10 +16,10 @@ from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import materialize, new_folder
-from ledgermend.streaming.job import MergingStreamJob, StreamJob
+from ledgermend.streaming.job import StreamJob
 
 
-class SettlementTracker(MergingStreamJob):
+class SettlementTracker(StreamJob):
     """Keeps, per payment, whether any of its postings succeeded. A later failure undoes nothing.
 
     A response may be logged again at any time, so the state keeps every response id.
@@ -100,14 +100,14 @@ class StatusTracker(StreamJob):
             .select("payment_id", "last.*", "first_failed_at")
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.statuses.upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.statuses.read()
 
 
-class StuckPaymentAlerts(MergingStreamJob):
+class StuckPaymentAlerts(StreamJob):
     """Alerts on unbroken stays in error that last too long, by the clock of the feed itself.
 
     A late change can split, join or end stays, so the stays of a batch's payments are worked out
