@@ -93,7 +93,7 @@ def _words(message: str) -> Column:
 
 
 def _with_wordings(messages: DataFrame, glossary: Mapping[str, tuple[str, ...]]) -> DataFrame:
-    """Each distinct list of `words` with its `count`, and as `wording` its telling English words."""
+    """Each distinct list of `words` with its `count`, and its telling words as `wording`."""
     english = {word: term for term, words in glossary.items() for word in words}
     translations = F.from_json(F.lit(json.dumps(english)), "map<string,string>")
     fillers = " ".join([*StopWordsRemover.loadDefaultStopWords("english"), *VERDICT_WORDS])
@@ -121,16 +121,18 @@ def _with_wordings(messages: DataFrame, glossary: Mapping[str, tuple[str, ...]])
 
 
 def _with_features(wordings: DataFrame) -> DataFrame:
-    """Add unit vectors whose product is the weighted likeness of two wordings and their statuses."""
+    """Add unit vectors whose product is the likeness of two wordings and of their statuses."""
     rows = wordings.withColumn("status", F.array("status_kind"))
     for part in ("wording", "status"):
         terms = HashingTF(numFeatures=HASHED_TERMS, inputCol=part, outputCol=f"{part}_terms")
         unit = Normalizer(inputCol=f"{part}_terms", outputCol=f"{part}_unit")
         rows = unit.transform(terms.transform(rows))
-    rows = VectorAssembler(inputCols=["wording_unit", "status_unit"], outputCol="both").transform(rows)
+    both = VectorAssembler(inputCols=["wording_unit", "status_unit"], outputCol="both")
+    rows = both.transform(rows)
     for kind, share in (("refusal", TEXT_SHARE_OF_REFUSALS), ("fault", TEXT_SHARE_OF_FAULTS)):
         weights = np.sqrt([share, 1 - share]).repeat(HASHED_TERMS)
-        rows = ElementwiseProduct(scalingVec=weights, inputCol="both", outputCol=kind).transform(rows)
+        weighted = ElementwiseProduct(scalingVec=weights, inputCol="both", outputCol=kind)
+        rows = weighted.transform(rows)
     is_refusal = F.col("status_kind").startswith("4")
     features = F.when(is_refusal, F.col("refusal")).otherwise(F.col("fault"))
     return rows.select(*wordings.columns, features.alias("features"))

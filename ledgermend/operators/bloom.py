@@ -46,7 +46,7 @@ class BloomTable:
         )
 
     def screen(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Each distinct key of the rows, and as the column `name` whether it may have been added."""
+        """Each distinct key of the rows, and as `name` whether it may have been added."""
         probes = _placed(rows.select(key).distinct(), key, list(self._layers()) or [1])
         bits_set = F.least(*(F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS))
         found = attach(probes, self._table.read(), _PLACE)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.operators.joins import attach
 from ledgermend.storage.sinks import write_table
-from ledgermend.storage.workspace import new_folder
+from ledgermend.storage.workspace import materialize, scratch_folder
 
 
 def links_through(members: DataFrame, shared: Sequence[str], hubs: DataFrame) -> DataFrame:
@@ -33,16 +33,16 @@ def links_through(members: DataFrame, shared: Sequence[str], hubs: DataFrame) ->
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the links (`node`, `parent`) its `component`: the lowest node in it."""
-    folder = new_folder(links.sparkSession, "components")
     links = links.select("node", "parent")
-    for step in count():
-        nearby = links.hint("rebalance", "parent").sortWithinPartitions("parent")
-        links = write_table(nearby.mapInArrow(_shortcut, links.schema), f"{folder}/{step}")
-        if _are_stars(links):
-            break
-        links = _small_star(write_table(_large_star(links), f"{folder}/{step}-large"))
-    members = F.explode(F.array("node", "parent")).alias("node")
-    return links.select(members, F.col("parent").alias("component")).distinct()
+    with scratch_folder(links.sparkSession, "components") as folder:
+        for step in count():
+            nearby = links.hint("rebalance", "parent").sortWithinPartitions("parent")
+            links = write_table(nearby.mapInArrow(_shortcut, links.schema), f"{folder}/{step}")
+            if _are_stars(links):
+                break
+            links = _small_star(write_table(_large_star(links), f"{folder}/{step}-large"))
+        members = F.explode(F.array("node", "parent")).alias("node")
+        return materialize(links.select(members, F.col("parent").alias("component")).distinct())
 
 
 def _large_star(links: DataFrame) -> DataFrame:

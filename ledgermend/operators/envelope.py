@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.functions.json_values import json_at, json_number, json_string
+from ledgermend.functions.json_values import json_at, json_number, json_string, with_column_once
 from ledgermend.functions.times import EASTERN, process_date_text, zoned_iso_text
 
 
@@ -59,12 +61,23 @@ HEADER_PARENTS = ("headerInfo",)
 PAYMENT_PARENTS = ("requestInfo", "paymentInfo")
 CURRENCY = "USD"
 NO_NAME = "."
+FIRST_REQUEST_ID = 134255678
 
 # What stands in for a column that a selection lacks altogether; for all others it is empty text.
 # A null in a column that is there stays null.
 ABSENT_COLUMN_VALUES = {"payment_amt": 0.0, "billing_application_cd": "ENS"}
 
 
+@dataclass(frozen=True)
+class RequestOptions:
+    """What all requests of a run have in common. One instant keeps them on one process date."""
+
+    instant: datetime
+    origin_address: str
+    first_request_id: int = FIRST_REQUEST_ID
+    zone: str = EASTERN
+
+
 def build_requests(
     rows: DataFrame,
     instant: Column,
@@ -136,7 +149,7 @@ def with_payment_fields(rows: DataFrame, document: str) -> DataFrame:
     members = ", ".join(f"{field.key} variant" for field in PAYMENT_FIELDS)
     found = F.try_variant_get(document, ".".join(["$", *PAYMENT_PARENTS]), f"struct<{members}>")
     fields = {field.name: _typed(F.col(f"_found.{field.key}"), field) for field in PAYMENT_FIELDS}
-    return rows.withColumn("_found", found).withColumns(fields).drop("_found")
+    return with_column_once(rows, "_found", found).withColumns(fields).drop("_found")
 
 
 def _typed(value: Column, field: Field) -> Column:

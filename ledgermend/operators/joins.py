@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.storage.workspace import materialize
 
-# The largest measured size at which facts are sent to every executor.
-BROADCAST_BYTES = 16 << 20
+# What a row takes in memory for each field and for itself, apart from the bytes of its texts.
 _FIELD_BYTES = 16
 
 
@@ -36,7 +36,7 @@ def attach(
 
 
 def materialize_facts(facts: DataFrame) -> DataFrame:
-    """Store flat facts and measure them; only if they are small are they marked for broadcast.
+    """Store flat facts and measure them; within the session's limit, mark them for broadcast.
 
     Spark itself learns the size of computed rows only when it is already shuffling both sides. For
     a join to a wide table, knowing it beforehand saves that table's shuffle.
@@ -45,7 +45,14 @@ def materialize_facts(facts: DataFrame) -> DataFrame:
     texts = (F.zeroifnull(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(_FIELD_BYTES * (1 + len(facts.columns))))
     size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if size <= _broadcast_limit(facts.sparkSession) else stored
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for automatic broadcasts in bytes; negative if they are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

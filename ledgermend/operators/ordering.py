@@ -7,6 +7,7 @@ slice, supplies what a slice inherits from those before or after it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -90,11 +91,12 @@ class OrderedGroups:
         later steps. Otherwise, and always without keys, Spark's range partitioner picks the slices;
         they are stored, because it would pick others if they had to be computed again.
         """
-        if keys and _groups_fit_tasks(rows, keys):
+        slices = _slices_needed(rows, keys) if keys else None
+        if slices == 0:
             together = rows.repartition(*keys)
             return cls(together.distinct() if distinct else together, keys, order)
-        slices = _SLICES_PER_TASK * _shuffle_partitions(rows)
-        ranges = (rows.distinct() if distinct else rows).repartitionByRange(slices, *keys, *order)
+        rows = rows.distinct() if distinct else rows
+        ranges = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
         return cls(materialize(ranges.withColumn(SLICE, F.spark_partition_id())), keys, order)
 
     @classmethod
@@ -143,16 +145,15 @@ class OrderedGroups:
         )
 
 
-def _groups_fit_tasks(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no group is larger than a task's even share of the rows."""
-    small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+def _slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
+    """How many slices to cut: none, unless a group is larger than a task's even share."""
+    settings = rows.sparkSession.conf
+    small = int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*keys).count()
     largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    return largest <= max(small, total / _shuffle_partitions(rows))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(small, total / tasks)
+    return 0 if largest <= share else math.ceil(_SLICES_PER_TASK * total / share)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

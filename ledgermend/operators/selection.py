@@ -1,4 +1,4 @@
-"""Which payments are due to be posted again."""
+"""Which payments are due to be posted again, and which runs may be sent."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.functions.text import is_approval
 from ledgermend.functions.times import timestamp_literal
 from ledgermend.schemas import FAILED, POSTABLE, ROUTE, STATUS, VENDOR_RULE
 
@@ -64,6 +65,11 @@ def eligible_payments(
     return eligible_rows(payments, rules, criteria).distinct()
 
 
+def of_approved_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows that belong to a run which somebody approved."""
+    return rows.join(runs.where(is_approval("approval_answer")), "run_id", "left_semi")
+
+
 def select_with_sql(
     tables: Mapping[str, DataFrame], query: str, values: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -10,7 +10,8 @@ WITH trimmed AS (
 SELECT *,
   CASE WHEN json_source = '' THEN 'blank'
        WHEN doc IS NULL THEN 'malformed'
-       WHEN json_type(doc) <> 'OBJECT' OR json_type(doc, '$.headerInfo') <> 'OBJECT' THEN 'bad_shape'
+       WHEN json_type(doc) <> 'OBJECT' THEN 'bad_shape'
+       WHEN json_type(doc, '$.headerInfo') <> 'OBJECT' THEN 'bad_shape'
        ELSE 'valid' END AS line_class,
   CASE WHEN line_class = 'valid' THEN {{request_id}} END AS request_id,
   (SELECT map(list(key), list(value ->> '$')) FROM json_each(doc, '$.requestInfo.paymentInfo')

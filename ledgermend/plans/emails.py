@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.text import is_base64, is_hex
 from ledgermend.functions.times import epoch_micros
 from ledgermend.operators.decryption import read_replies
-from ledgermend.plans.staging import REHEARSAL_DECRYPTOR
+from ledgermend.plans.rehearsal import REHEARSAL_DECRYPTOR
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.tables import KeyedTable
 from ledgermend.storage.workspace import materialize, new_folder

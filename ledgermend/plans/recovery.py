@@ -11,9 +11,8 @@ from ledgermend.operators.envelope import build_requests, normalized_card_type,
 from ledgermend.operators.joins import attach, having_key, lacking_key
 from ledgermend.operators.lines import valid_requests
 from ledgermend.operators.responses import latest_call, manifest_entries
-from ledgermend.operators.selection import is_failed
-from ledgermend.plans.settlement import of_approved_runs
-from ledgermend.plans.staging import REHEARSAL, REHEARSAL_DECRYPTOR
+from ledgermend.operators.selection import is_failed, of_approved_runs
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR
 from ledgermend.schemas import FULL_PROFILE, POSTABLE, REQUEST_KEY
 from ledgermend.services import Service, rehearsal_posting
 from ledgermend.sources.tables import Tables

@@ -7,24 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgermend.operators.decryption import Decryptor
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
+from ledgermend.operators.envelope import RequestOptions
 from ledgermend.operators.joins import attach
 from ledgermend.operators.lines import classify_lines, is_valid
 from ledgermend.operators.selection import Criteria, eligible_payments
-from ledgermend.plans.audit_reports import write_report
+from ledgermend.plans.audit_reports import report_block
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR, rehearsal_run
 from ledgermend.plans.settlement import settle_confirmed
-from ledgermend.plans.staging import (
-    REHEARSAL,
-    REHEARSAL_DECRYPTOR,
-    RequestOptions,
-    rehearsal_run,
-    stage_run,
-)
-from ledgermend.schemas import FAILED, PAYMENT, SETTLED
+from ledgermend.plans.staging import stage_run
+from ledgermend.schemas import FAILED, SETTLED
 from ledgermend.services import Service, rehearsal_posting
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.runs import RunFolder
-from ledgermend.storage.sinks import run_together
-from ledgermend.storage.tables import StoredTable, empty_table
+from ledgermend.storage.sinks import run_together, write_lines
+from ledgermend.storage.tables import empty_table
 
 OUTCOME = {
     "request_id": "string",
@@ -84,11 +80,10 @@ def close_run(run: RunFolder, payments: DataFrame) -> DataFrame:
     """From the stored responses, write the audit report, the final script and a new snapshot."""
     responses = ResponseLog(run.spark, run.responses).read()
     manifest = run.read_manifest()
-    snapshot = StoredTable(run.spark, run.payment_snapshot, PAYMENT)
     confirmed, _ = run_together(
         run.spark,
-        lambda: settle_confirmed(payments, responses, manifest, snapshot, run.final_script),
-        lambda: write_report(responses, run.audit_report),
+        lambda: settle_confirmed(payments, responses, manifest, run),
+        lambda: write_lines(responses.select(report_block()), run.audit_report, replace=True),
     )
     answered = manifest.join(responses, "request_id")
     outcomes = attach(answered, confirmed.withColumn("new_status", F.lit(SETTLED)), ["payment_id"])

@@ -1,4 +1,4 @@
-"""Selections on their own: by SQL text from the configuration, and as a proposed update script."""
+"""Selecting the payments of a run by SQL text from the configuration."""
 
 from __future__ import annotations
 
@@ -7,15 +7,10 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgermend.functions.statements import update_statement
-from ledgermend.operators.selection import Criteria, eligible_payments, select_with_sql
-from ledgermend.plans.staging import rehearsal_run, write_script
+from ledgermend.operators.selection import Criteria, select_with_sql
 from ledgermend.schemas import POSTABLE
 from ledgermend.sources.tables import Tables
-from ledgermend.storage.runs import RunFolder
-from ledgermend.storage.workspace import materialize
 
 DEFAULT_QUERY = f"""
 SELECT DISTINCT {", ".join(POSTABLE)}
@@ -45,23 +40,9 @@ class ConfiguredQuery:
         return select_with_sql(tables, self.text, self.values)
 
 
-def propose_script(selection: DataFrame, run: RunFolder) -> DataFrame:
-    """Write the statement that would settle each selected row, and return ids and statements."""
-    payment_ids = materialize(selection.select("payment_id"))
-    if not payment_ids.isEmpty():
-        write_script(payment_ids, run.proposed_script)
-    return payment_ids.withColumn("statement", update_statement(F.col("payment_id")))
-
-
 def select_by_configured_query(
     spark: SparkSession, data_dir: str, query: ConfiguredQuery | None = None
 ) -> DataFrame:
     """Pick payments with SQL text; the default text picks what a full run would."""
     tables = Tables(spark, data_dir)
     return (query or ConfiguredQuery()).select(tables.payments, tables.rules)
-
-
-def write_update_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the script that would settle every eligible failed payment."""
-    tables = Tables(spark, data_dir)
-    return propose_script(eligible_payments(tables.payments, tables.rules), rehearsal_run(spark))

@@ -1,13 +1,10 @@
-"""Jobs that change payment statuses. Each writes a new snapshot and leaves the last one intact."""
+"""Bringing statuses up to date, from responses and from the status feed, and keeping history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.functions.http_status import is_rejected
-from ledgermend.functions.statements import settled_payment_id, update_statement
-from ledgermend.functions.text import is_approval, trimmed
 from ledgermend.operators.joins import attach, materialize_facts
 from ledgermend.operators.responses import confirmed_payments
 from ledgermend.operators.status import (
@@ -17,64 +14,33 @@ from ledgermend.operators.status import (
     status_periods,
     with_new_status,
 )
-from ledgermend.plans.staging import write_script
-from ledgermend.reports.run_audits import unconfirmed_settlements
-from ledgermend.schemas import FAILED, PAYMENT, SETTLED, STATUS
+from ledgermend.plans.rehearsal import rehearsal_run, rehearsal_snapshot
+from ledgermend.plans.update_scripts import script_for
+from ledgermend.schemas import STATUS
 from ledgermend.sources.tables import Tables
-from ledgermend.storage.sinks import run_together, write_table
+from ledgermend.storage.runs import RunFolder
+from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
-from ledgermend.storage.workspace import materialize, new_folder
-
-
-def of_approved_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that belong to a run which somebody approved."""
-    return rows.join(runs.where(is_approval("approval_answer")), "run_id", "left_semi")
+from ledgermend.storage.workspace import new_folder
 
 
 def settle_confirmed(
-    payments: DataFrame,
-    responses: DataFrame,
-    manifest: DataFrame,
-    snapshot: StoredTable,
-    script_path: str,
+    payments: DataFrame, responses: DataFrame, manifest: DataFrame, run: RunFolder
 ) -> DataFrame:
     """Settle the payments that the service accepted, and only those; returns their ids.
 
-    The script holds the same change as statements, for the database that the payments came from.
+    The run's folder gets the new snapshot, and the same change as a final script for the database
+    that the payments came from.
     """
     confirmed = materialize_facts(confirmed_payments(responses, manifest))
     run_together(
-        snapshot.spark,
-        lambda: snapshot.replace(settle(payments, confirmed)),
-        lambda: write_script(confirmed, script_path),
+        run.spark,
+        lambda: run.payment_snapshot().replace(settle(payments, confirmed)),
+        lambda: write_lines(script_for(confirmed), run.final_script, replace=True),
     )
     return confirmed
 
 
-def apply_scripts(
-    payments: DataFrame, script_lines: DataFrame, snapshot: StoredTable, quarantine_path: str
-) -> DataFrame:
-    """Do in one merge what update scripts would do line by line, and report on each id they name.
-
-    The text is matched and never executed, so a line that was edited by hand or holds other SQL
-    changes nothing and goes to the quarantine.
-    """
-    lines = script_lines.withColumn("payment_id", settled_payment_id("line_text"))
-    unusable = lines.where(F.isnull("payment_id") & (trimmed("line_text") != "")).drop("payment_id")
-    per_id = lines.groupBy("payment_id").agg(F.count("payment_id").alias("statements"))
-    named = materialize_facts(per_id.where("statements > 0"))
-    run_together(
-        snapshot.spark,
-        lambda: snapshot.replace(settle(payments, named)),
-        lambda: write_table(unusable, quarantine_path),
-    )
-    rows_per_id = payments.groupBy("payment_id").agg(
-        F.count("*").alias("matched_rows"),
-        F.count_if(~F.equal_null(STATUS, F.lit(SETTLED))).alias("changed_rows"),
-    )
-    return named.join(rows_per_id, "payment_id", "left").fillna(0)
-
-
 def merge_feed(
     payments: DataFrame, feed: DataFrame, snapshot: StoredTable, quarantine_path: str
 ) -> DataFrame:
@@ -98,33 +64,16 @@ def merge_feed(
     return merged
 
 
-def reopen_refused(unconfirmed: DataFrame, script_path: str) -> DataFrame:
-    """Write the script that takes back settlements whose last posting the service refused.
-
-    After a timeout or without any logged call the money may have arrived all the same, so those
-    of the `unconfirmed_settlements` are left for a person to look up.
-    """
-    refused = materialize(unconfirmed.where(is_rejected("last_status_code")))
-    write_script(refused, script_path, FAILED)
-    statement = update_statement(F.col("payment_id"), FAILED).alias("statement")
-    return refused.select("payment_id", "payment_amt", "last_status_code", statement)
-
-
 def write_status_history(feed: DataFrame, path: str) -> DataFrame:
     """Store each payment's status periods, which follow each other without gap or overlap."""
     return write_table(status_periods(feed).drop("first_change_id", "next_status"), path)
 
 
-def _rehearsal_outputs(spark: SparkSession, side_output: str) -> tuple[StoredTable, str]:
-    folder = new_folder(spark, "settlement")
-    return StoredTable(spark, f"{folder}/payment", PAYMENT), f"{folder}/{side_output}"
-
-
 def settle_confirmed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle what the response log confirms: every payment row with its old and new status."""
     tables = Tables(spark, data_dir)
-    outputs = _rehearsal_outputs(spark, "final_script")
-    confirmed = settle_confirmed(tables.payments, tables.responses, tables.manifest, *outputs)
+    run = rehearsal_run(spark)
+    confirmed = settle_confirmed(tables.payments, tables.responses, tables.manifest, run)
     return settle(tables.payments, confirmed).select(
         "payment_id",
         "old_status",
@@ -133,17 +82,10 @@ def settle_confirmed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_update_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the scripts of approved runs: per named id, its statements and the rows they touch."""
-    tables = Tables(spark, data_dir)
-    lines = of_approved_runs(tables.script_lines, tables.runs)
-    return apply_scripts(tables.payments, lines, *_rehearsal_outputs(spark, "quarantine"))
-
-
 def merge_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the payments up with the status feed: every row with the change that decides it."""
     tables = Tables(spark, data_dir)
-    outputs = _rehearsal_outputs(spark, "quarantine")
+    outputs = rehearsal_snapshot(spark), new_folder(spark, "quarantine")
     return merge_feed(tables.payments, tables.status_changes, *outputs).select(
         "payment_id", "old_status", F.col(STATUS).alias("new_status"), "change_id", "changed_at"
     )
@@ -153,12 +95,3 @@ def build_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the status feed into a history table with the start and end of every status."""
     feed = Tables(spark, data_dir).status_changes
     return write_status_history(feed, new_folder(spark, "history"))
-
-
-def write_reopening_script(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose putting back into error the payments that a script settled despite a refusal."""
-    tables = Tables(spark, data_dir)
-    unconfirmed = unconfirmed_settlements(
-        tables.payments, tables.script_lines, tables.manifest, tables.responses
-    )
-    return reopen_refused(unconfirmed, new_folder(spark, "reopening-script"))

@@ -10,5 +10,6 @@ WITH unposted AS (
 SELECT payment_id, attempts, last_response_id, last_status_code,
   CASE WHEN last_status_code <> 429 AND last_status_code NOT BETWEEN 500 AND 599 THEN 'review'
        WHEN attempts >= 3 THEN 'give_up' ELSE 'retry' END AS action,
-  CASE WHEN action = 'retry' THEN last_sent_at + to_hours((2 ** attempts)::BIGINT) END AS next_try_at
+  CASE WHEN action = 'retry' THEN last_sent_at + to_hours((2 ** attempts)::BIGINT) END
+    AS next_try_at
 FROM unposted

@@ -14,7 +14,8 @@ SELECT run_id, request_id, payment_id,
        ELSE 'not_due' END AS outcome,
   payment_amt,
   CASE WHEN outcome = 'rebuilt' AND run_profile = 'full'
-       THEN coalesce(upper(replace(card_type_cd, 'ß', 'ss')), '') ELSE card_type_cd END AS card_type,
+       THEN coalesce(upper(replace(card_type_cd, 'ß', 'ss')), '')
+       ELSE card_type_cd END AS card_type,
   CASE WHEN outcome = 'rebuilt' THEN coalesce(business_nm, first_nm, '.') END AS business_name,
   CASE WHEN outcome = 'rebuilt' THEN
     strftime(timezone('America/New_York', timezone('UTC', started_at)), '%Y-%m-%dT00:00:00')

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from datetime import datetime
+import dataclasses
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.functions.statements import update_statement
 from ledgermend.functions.text import numeric_id
-from ledgermend.functions.times import EASTERN, timestamp_literal
+from ledgermend.functions.times import timestamp_literal
 from ledgermend.operators.decryption import Decryptor
-from ledgermend.operators.envelope import build_requests, normalized_card_type, request_json
+from ledgermend.operators.envelope import (
+    RequestOptions,
+    build_requests,
+    normalized_card_type,
+    request_json,
+)
 from ledgermend.operators.joins import lacking_key
 from ledgermend.operators.ordering import number_rows
 from ledgermend.operators.selection import Criteria, eligible_payments, is_failed, recent_failures
-from ledgermend.schemas import MANIFEST, POSTABLE, SETTLED
-from ledgermend.services import rehearsal_decryption
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR, rehearsal_run
+from ledgermend.plans.update_scripts import script_for
+from ledgermend.schemas import MANIFEST, POSTABLE
 from ledgermend.sources.tables import Tables
 from ledgermend.sources.text_files import read_requests
 from ledgermend.storage.runs import RunFolder
@@ -25,28 +29,6 @@ from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
 from ledgermend.storage.workspace import new_folder
 
-FIRST_REQUEST_ID = 134255678
-
-
-@dataclass(frozen=True)
-class RequestOptions:
-    """What all requests of a run have in common. One instant keeps them on one process date."""
-
-    instant: datetime
-    origin_address: str
-    first_request_id: int = FIRST_REQUEST_ID
-    zone: str = EASTERN
-
-
-# A fixed clock and a documentation address make rehearsals repeatable.
-REHEARSAL = RequestOptions(instant=datetime(2025, 7, 1, 3, 30), origin_address="192.0.2.1")
-REHEARSAL_DECRYPTOR = Decryptor(rehearsal_decryption)
-
-
-def rehearsal_run(spark: SparkSession) -> RunFolder:
-    """A new run folder in the shared scratch space."""
-    return RunFolder(spark, new_folder(spark, "runs"), run_id=1)
-
 
 def stage_run(
     selection: DataFrame, run: RunFolder, options: RequestOptions, decryptor: Decryptor | None
@@ -61,7 +43,8 @@ def stage_run(
     Returns the staged requests as read back from the files: `payment_id`, the exact `payment_amt`
     and one column per request field.
     """
-    if run.state().is_sending:
+    state = run.state()
+    if state.is_sending:
         raise ValueError(f"run {run.run_id} has begun sending; staging again could shift its ids")
     selection = selection.toDF(*(name.lower() for name in selection.columns))
     checked = selection.withColumn("reject_reason", _reject_reason(selection.columns))
@@ -74,17 +57,19 @@ def stage_run(
     prepared = _full_profile(accepted, decryptor) if decryptor else accepted
     requests = build_requests(prepared, instant, options.origin_address, options.zone)
 
+    if state.is_staged:
+        run.record(is_staged=False)
     if row_count:
         lines = requests.select(request_json())
         rejects = numbered.where(F.isnotnull("reject_reason")).drop("position")
         writes = [
-            lambda: write_table(manifest, run.manifest),
-            lambda: write_lines(lines, run.requests),
-            lambda: write_table(rejects, run.rejects),
+            lambda: write_table(manifest, run.manifest, replace=True),
+            lambda: write_lines(lines, run.requests, replace=True),
+            lambda: write_table(rejects, run.rejects, replace=True),
         ]
         if decryptor and "payment_id" in selection.columns:
-            writes.append(lambda: write_script(numbered, run.proposed_script))
-        run.record(is_staged=False)
+            script = script_for(numbered)
+            writes.append(lambda: write_lines(script, run.proposed_script, replace=True))
         manifest, *_ = run_together(run.spark, *writes)
         run.record(is_staged=True, free_request_id=options.first_request_id + row_count)
         requests = read_requests(run.spark, [run.requests], dict(requests.dtypes))
@@ -97,12 +82,6 @@ def with_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:
     return joined.select("payment_id", "payment_amt", *requests.columns)
 
 
-def write_script(payments: DataFrame, path: str, status: str = SETTLED) -> None:
-    """Write one update statement per row that has a payment id, for a person to check and run."""
-    statements = payments.select(update_statement(F.col("payment_id"), status).alias("line"))
-    write_lines(statements.dropna(), path)
-
-
 def _reject_reason(columns: list[str]) -> Column:
     """Why a row can't become a request. An absent column is no reason, since it has a default."""
     checks = {
@@ -158,7 +137,8 @@ def stage_increment(
         F.zeroifnull(F.max("run_id")), F.zeroifnull(F.max(numeric_id(F.col("request_id"))))
     ).first()
     run = RunFolder(manifest.spark, runs_folder, last_run + 1)
-    onward = replace(options, first_request_id=max(options.first_request_id, last_request + 1))
+    first_request_id = max(options.first_request_id, last_request + 1)
+    onward = dataclasses.replace(options, first_request_id=first_request_id)
     staged = stage_run(lacking_key(selection, taken, ["payment_id"]), run, onward, decryptor)
     if not staged.isEmpty():
         manifest.append(run.read_manifest())

@@ -24,9 +24,6 @@ ACCOUNT_SKETCH = {"created_month": "date", SOURCE: "string", "sketch": "binary"}
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
-# Tokens are counted in this many independent sketches, so that no single task merges them all.
-TOKEN_SHARDS = 16
-
 
 def account_sketches(payments: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the accounts with failures, for each month and source."""
@@ -59,15 +56,19 @@ def latency_quantiles(
 def frequent_tokens(replies: DataFrame, share: float = 0.002) -> DataFrame:
     """All tokens with at least `share` of the calls, and none with less than half of that.
 
-    A frequent-items sketch with m counters errs by at most 3.5 / m of the calls, which here is
-    under a fifth of `share`. The cut lies midway between the two bounds.
+    Each partition fills a frequent-items sketch of its own and passes on its leaders, so no task
+    has to merge all sketches. A sketch's error and the calls of a token outside its leaders are
+    each under an eighth of `share`. The cut lies midway between the two bounds.
     """
     total = replies.count()
-    reported, counters = math.ceil(2 / share), math.ceil(20 / share)
+    leaders, counters = math.ceil(10 / share), math.ceil(24 / share)
     return (
-        replies.groupBy(F.pmod(F.hash("token"), F.lit(TOKEN_SHARDS)))
-        .agg(F.expr(f"approx_top_k(token, {reported}, {counters})").alias("leaders"))
-        .select(F.inline("leaders").alias("token", "estimated_calls"))
+        replies.select("token", F.spark_partition_id().alias("partition"))
+        .groupBy("partition")
+        .agg(F.expr(f"approx_top_k(token, {leaders}, {counters})").alias("leaders"))
+        .select(F.inline("leaders").alias("token", "calls"))
+        .groupBy("token")
+        .agg(F.sum("calls").alias("estimated_calls"))
         .where(F.col("estimated_calls") >= 0.75 * share * total)
         .withColumn("total_calls", F.lit(total).cast("bigint"))
     )

@@ -33,7 +33,8 @@ def related_payments(payments: DataFrame) -> DataFrame:
         .where("parent < highest")
         .drop("highest")
     )
-    members = connected_components(links_through(uses, ["key"], hubs)).toDF("payment_id", "group_id")
+    links = links_through(uses, ["key"], hubs)
+    members = connected_components(links).toDF("payment_id", "group_id")
     settled = payments.where(F.col(STATUS) == SETTLED).select("payment_id", STATUS).distinct()
     groups = (
         members.join(settled, "payment_id", "left")
@@ -64,7 +65,8 @@ def payer_clusters(
         .where(F.col("accounts").between(2, max_accounts_per_address))
         .drop("accounts")
     )
-    linked = connected_components(links_through(uses, ["address"], hubs)).toDF(ACCOUNT, "cluster_id")
+    links = links_through(uses, ["address"], hubs)
+    linked = connected_components(links).toDF(ACCOUNT, "cluster_id")
 
     def with_cluster(accounts: DataFrame) -> DataFrame:
         placed = attach(accounts, linked, [ACCOUNT])

@@ -5,7 +5,8 @@ WITH orphans AS (
   FROM ({{valid_lines}}) ANTI JOIN request_manifest USING (run_id, request_id)
 ), searched AS (
   SELECT *,
-    (SELECT list(DISTINCT payment_id) FROM payment WHERE vendor_payment_id = vendor_id) AS by_vendor,
+    (SELECT list(DISTINCT payment_id) FROM payment
+     WHERE vendor_payment_id = vendor_id) AS by_vendor,
     (SELECT list(DISTINCT payment_id) FROM payment
      WHERE billing_application_accnt_id = account AND order_no = order_id) AS by_order
   FROM orphans

@@ -45,11 +45,8 @@ def open_backlog(feed: DataFrame) -> DataFrame:
     )
     days = stretches.withColumn("backlog_date", F.explode(F.sequence("day", "last_quiet_day")))
     is_quiet = F.col("backlog_date") > F.col("day")
-    return days.select(
-        "backlog_date",
-        "open_payments",
-        *(F.when(is_quiet, 0).otherwise(F.col(flow)).alias(flow) for flow in ("entered", "cleared")),
-    )
+    moves = {flow: F.when(is_quiet, 0).otherwise(F.col(flow)) for flow in ("entered", "cleared")}
+    return days.withColumns(moves).select("backlog_date", "open_payments", *moves)
 
 
 def weekly_recoveries(feed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermend.schemas import Layout, ddl
 from ledgermend.sources.tables import LAYOUTS, Tables
@@ -37,7 +38,9 @@ def replay_in_order(log: DataFrame, arrival: str) -> DataFrame:
     """
     spark = log.sparkSession
     folder = new_folder(spark, "replay")
-    log.repartitionByRange(arrival).write.parquet(folder)
+    # Rows of one instant may be many; where they come from spreads them over files.
+    traced = log.withColumn("_origin", F.spark_partition_id())
+    traced.repartitionByRange(arrival, "_origin").drop("_origin").write.parquet(folder)
     files = Location(spark, folder).find("part-*")
     for second, file in enumerate(files, start=int(time.time()) - len(files)):
         Location(spark, file).set_modified(1000 * second)

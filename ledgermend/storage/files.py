@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +21,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match a glob pattern."""
         matches = self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
@@ -43,5 +43,15 @@ class Location:
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 
-    def _remove(self) -> None:
-        self._file_system.delete(self._hadoop_path, True)
+    def new_child(self, label: str) -> str:
+        """A path in this folder that nobody has used before."""
+        return f"{self.path}/{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """A new folder in this one, which is removed again when the block ends."""
+        child = Location(self._spark, self.new_child(label))
+        try:
+            yield child.path
+        finally:
+            self._file_system.delete(child._hadoop_path, True)

@@ -7,7 +7,9 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermend.schemas import PAYMENT
 from ledgermend.storage.files import Location
+from ledgermend.storage.tables import StoredTable
 
 _STATE_FILE = "state.json"
 
@@ -43,7 +45,6 @@ class RunFolder:
     responses = _part("responses")
     audit_report = _part("audit_report")
     final_script = _part("final_script")
-    payment_snapshot = _part("payment_snapshot")
 
     @classmethod
     def all_under(cls, spark: SparkSession, root: str) -> list[RunFolder]:
@@ -67,5 +68,9 @@ class RunFolder:
     def read_manifest(self) -> DataFrame:
         return self.spark.read.parquet(self.manifest)
 
+    def payment_snapshot(self) -> StoredTable:
+        """The payment table as it stands once the run is closed."""
+        return StoredTable(self.spark, f"{self.path}/payment_snapshot", PAYMENT)
+
     def _state_file(self) -> Location:
         return Location(self.spark, f"{self.path}/{_STATE_FILE}")

@@ -1,4 +1,8 @@
-"""Writers for text files and Parquet folders that a job replaces when it runs again."""
+"""Writers for text files and Parquet folders.
+
+A path that a caller names must be new. Only what a job keeps for one run, under a name of its own
+choosing, is replaced when that run is written again.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermend.storage.files import Location
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, replace: bool = False) -> None:
     """Write a single text column as lines."""
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite" if replace else "error").text(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write the rows as Parquet and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite" if replace else "error").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -49,7 +53,7 @@ def replace_runs(rows: DataFrame, path: str, runs: DataFrame) -> DataFrame:
         without_rows = runs.select("run_id").subtract(rows.select("run_id").distinct())
         nothing = rows.drop("run_id").limit(0)
         for emptied in without_rows.intersect(stored().select("run_id").distinct()).collect():
-            write_table(nothing, f"{path}/run_id={emptied.run_id}")
+            write_table(nothing, f"{path}/run_id={emptied.run_id}", replace=True)
     replace_partitions(rows, path, "run_id")
     return stored()
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,17 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nobody has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return Location(spark, shared_folder(spark)).new_child(label)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
     """A new folder for intermediate tables, removed when the block ends."""
-    folder = Location(spark, new_folder(spark, label))
-    try:
-        yield folder.path
-    finally:
-        folder._remove()
+    return Location(spark, shared_folder(spark)).temporary_child(label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

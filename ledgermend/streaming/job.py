@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermend.storage.workspace import scratch_folder
@@ -28,7 +29,7 @@ class StreamJob(ABC):
     its version, and a table that has this version already skips it.
     """
 
-    output_mode = "append"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -76,6 +77,22 @@ class StreamJob(ABC):
                 self.merge(landed, batch_id)
 
 
+def first_arrivals(feed: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. Needs update mode.
+
+    On a stream `dropDuplicates` sends all copies of a row to one task, whereas an aggregation folds
+    them before the shuffle. A row is new if its first and its latest batch are the same; the time
+    of a batch is in the checkpoint, so a replay sees the same. A watermark bounds the state.
+    """
+    return (
+        feed.withColumn("_batch", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings that the user has left open, just while a query starts and copies them."""

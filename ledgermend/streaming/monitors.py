@@ -26,7 +26,7 @@ from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import new_folder
-from ledgermend.streaming.job import StreamJob
+from ledgermend.streaming.job import StreamJob, first_arrivals
 
 # How far the order of a feed's rows may stray from the order of their arrival times.
 ARRIVAL_SLACK = "10 minutes"
@@ -52,12 +52,8 @@ class CallMonitor(StreamJob):
         """Add new calls to the job's table."""
 
     def plan(self, responses: DataFrame) -> DataFrame:
-        return (
-            responses.select(*CALL, as_instant(F.col("logged_at")).alias("arrival"))
-            .withWatermark("arrival", ARRIVAL_SLACK)
-            .dropDuplicates(["response_id", "arrival"])
-            .drop("arrival")
-        )
+        calls = responses.select(*CALL, as_instant(F.col("logged_at")).alias("arrival"))
+        return first_arrivals(calls.withWatermark("arrival", ARRIVAL_SLACK)).drop("arrival")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         is_late = F.col("logged_at") - F.col("sent_at") > interval(self.late_after)
@@ -93,7 +89,8 @@ class HealthMonitor(CallMonitor):
         self.windows.merge(news, self._combine, batch_id)
 
     def _combine(self, windows: DataFrame) -> DataFrame:
-        return windows.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in self._SUMS))
+        sums = (F.sum(name).alias(name) for name in self._SUMS)
+        return windows.groupBy("window_start").agg(*sums)
 
     def result(self) -> DataFrame:
         down = F.col("down")
@@ -166,6 +163,8 @@ class UnansweredAlerts(StreamJob):
     however many calls or copies it has. The alert is out when both feeds have passed the window.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str, allowed_hours: int = 4) -> None:
         super().__init__(spark, folder)
         self.allowed_hours = allowed_hours

@@ -11,16 +11,11 @@ from pyspark.sql import functions as F
 from ledgermend.functions.text import trimmed
 from ledgermend.operators.decryption import Decryptor
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
-from ledgermend.operators.envelope import FIELDS
+from ledgermend.operators.envelope import FIELDS, RequestOptions
 from ledgermend.operators.lines import UNKNOWN_ID, classify_lines
 from ledgermend.operators.selection import Criteria, eligible_rows
-from ledgermend.plans.staging import (
-    REHEARSAL,
-    REHEARSAL_DECRYPTOR,
-    RequestOptions,
-    stage_run,
-    with_manifest,
-)
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR
+from ledgermend.plans.staging import stage_run, with_manifest
 from ledgermend.schemas import POSTABLE, REQUEST_KEY, TEXT_LINE
 from ledgermend.services import Service, rehearsal_posting
 from ledgermend.sources.feeds import table_feed
@@ -30,13 +25,13 @@ from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import StoredTable, empty_table
 from ledgermend.storage.workspace import new_folder
-from ledgermend.streaming.job import StreamJob
+from ledgermend.streaming.job import StreamJob, first_arrivals
 
 
 class RequestStager(StreamJob):
     """Stages the eligible payments of each batch as a full run, to be approved and sent as usual.
 
-    A copy of a row may come at any time, so the state keeps a digest of every row ever staged.
+    A copy of a row may come at any time, so the state keeps every row that was ever staged.
     Batch n becomes run `first_run_id + n`, and request ids go on from run to run.
     """
 
@@ -58,9 +53,7 @@ class RequestStager(StreamJob):
         self.first_run_id = first_run_id
 
     def plan(self, payments: DataFrame) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*POSTABLE)), 256))
-        eligible = eligible_rows(payments, self.rules, self.criteria)
-        return eligible.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+        return first_arrivals(eligible_rows(payments, self.rules, self.criteria))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         run = RunFolder(self.spark, self.folder, self.first_run_id + batch_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.times import HOUR, epoch_micros, from_epoch_micros, interval
@@ -16,13 +16,13 @@ from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import materialize, new_folder
-from ledgermend.streaming.job import StreamJob
+from ledgermend.streaming.job import StreamJob, first_arrivals
 
 
 class SettlementTracker(StreamJob):
     """Keeps, per payment, whether any of its postings succeeded. A later failure undoes nothing.
 
-    A response may be logged again at any time, so the state keeps every response id.
+    A response may be logged again at any time, so the state remembers every call.
     """
 
     def __init__(self, spark: SparkSession, folder: str, manifest: DataFrame) -> None:
@@ -40,7 +40,7 @@ class SettlementTracker(StreamJob):
         self.unlinked = StoredTable(spark, f"{folder}/unlinked", unlinked)
 
     def plan(self, responses: DataFrame) -> DataFrame:
-        return responses.select(*self.unlinked.layout).dropDuplicates(["response_id"])
+        return first_arrivals(responses.select(*self.unlinked.layout))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         manifest = within_range(self.manifest, batch, "run_id")
@@ -133,22 +133,41 @@ class StuckPaymentAlerts(StreamJob):
         return effective_changes(feed)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        times = batch.select("changed_at").union(self.clock.read())
+        old_clock = self.clock.read(before=batch_id)
+        times = batch.select("changed_at").union(old_clock)
+        new_clock = times.agg(F.max("changed_at").alias("changed_at"))
         run_together(
             self.spark,
-            lambda: self.clock.replace(times.agg(F.max("changed_at").alias("changed_at")), batch_id),
+            lambda: self.clock.replace(new_clock, batch_id),
             lambda: self.changes.append(batch.sortWithinPartitions("payment_id"), batch_id),
         )
-        now = self.clock.read().select(epoch_micros(F.col("changed_at"))).first()[0]
-        is_overdue = F.col("failed_at") < from_epoch_micros(F.lit(now - self.limit))
+        was_overdue, is_overdue = self._overdue_by(old_clock), self._overdue_by(self.clock.read())
 
         history = batch.union(matching(self.changes.read(before=batch_id), batch, ["payment_id"]))
+        current = materialize(self._notable_stays(history, is_overdue))
+        former = self.stays.lookup(batch, ["payment_id"]).where(F.col("state") != self.DROPPED)
+        dropped = lacking_key(former, current, ["first_change_id"])
+        watched = self.stays.read().where(F.col("state") == self.WATCHED)
+        overtaken = lacking_key(watched.where(is_overdue & ~was_overdue), batch, ["payment_id"])
+        updates = current.union(dropped.withColumn("state", F.lit(self.DROPPED)))
+        updates = updates.union(overtaken.withColumn("state", F.lit(self.ALERT)))
+        self.stays.upsert(updates, batch_id)
+
+    def _overdue_by(self, clock: DataFrame) -> Column:
+        """Whether an open stay is too long by a clock, as a filter that reaches the files."""
+        now = clock.select(epoch_micros(F.col("changed_at"))).first()
+        if now is None:
+            return F.lit(False)
+        return F.col("failed_at") < from_epoch_micros(F.lit(now[0] - self.limit))
+
+    def _notable_stays(self, history: DataFrame, is_overdue: Column) -> DataFrame:
+        """The stays that are too long or still open."""
         state = (
             F.when(F.col("left_at") - F.col("failed_at") > interval(self.limit), self.ALERT)
             .when(F.col("is_current") & is_overdue, self.ALERT)
             .when(F.col("is_current"), self.WATCHED)
         )
-        current = materialize(
+        return (
             status_periods(history)
             .where(is_failed())
             .withColumnsRenamed({"valid_from": "failed_at", "valid_to": "left_at"})
@@ -156,16 +175,6 @@ class StuckPaymentAlerts(StreamJob):
             .dropna(subset="state")
             .select(*self.stays.layout)
         )
-        former = self.stays.lookup(batch, ["payment_id"]).where(F.col("state") != self.DROPPED)
-        dropped = lacking_key(former, current, ["first_change_id"])
-        watched = self.stays.read().where(is_overdue & (F.col("state") == self.WATCHED))
-        overtaken = lacking_key(watched, batch, ["payment_id"])
-        self.stays.upsert(
-            current.union(dropped.withColumn("state", F.lit(self.DROPPED))).union(
-                overtaken.withColumn("state", F.lit(self.ALERT))
-            ),
-            batch_id,
-        )
 
     def result(self) -> DataFrame:
         return self.stays.read().where(F.col("state") == self.ALERT).drop("state")

@@ -57,7 +57,8 @@ BODIES = [
 ]
 UNUSABLE_LINES = [
     *("", "\t\u3000", "\x1c", "null", "[1]", '"text"', '{"a":', "{'a':1}", '{"a":1,}', '{"a":NaN}'),
-    *('{"a":1} x', '{"a":1},0] x', '{"a":{"b":1,"b":2}}', '{"headerInfo":null}', '{"headerInfo":[]}'),
+    *('{"a":1} x', '{"a":1},0] x', '{"a":{"b":1,"b":2}}'),
+    *('{"headerInfo":null}', '{"headerInfo":[]}'),
 ]
 ODD_REQUESTS = [
     "{}",
@@ -66,7 +67,8 @@ ODD_REQUESTS = [
     '{"headerInfo":{"requestId":{"z":1, "a":[true]}},"requestInfo":{"paymentInfo":"x"}}',
 ]
 STAMPS = [
-    *("2025-03-09T03:00:00-04:00", "2025-03-08T21:30:00.5-05:00", "2025-03-09T02:30:00.000123+05:30"),
+    *("2025-03-09T03:00:00-04:00", "2025-03-08T21:30:00.5-05:00"),
+    "2025-03-09T02:30:00.000123+05:30",
     *("2025-02-30T00:00:00-05:00", "2025-03-09T03:00:00", "2025-03-09T03:00:00.1234567-04:00", 5),
 ]
 REPLIES = [
@@ -200,7 +202,8 @@ def _response(draw, response_id, payments):
 
 def _reply(draw, call_id):
     token = draw.choice(["hot"] * 10 + ["", "Hot", *map(str, range(20))])
-    return call_id, token, draw.choice([200, 200, 399, 400, None]), draw.choice(REPLIES), draw.time()
+    status_code = draw.choice([200, 200, 399, 400, None])
+    return call_id, token, status_code, draw.choice(REPLIES), draw.time()
 
 
 def _request(draw, request_id, row):
@@ -240,7 +243,8 @@ def _script_line(draw):
 
 
 def _report_block(draw, payments):
-    request = draw.choice([_request(draw, "100", draw.choice(payments))] * 8 + ODD_REQUESTS + ["[]"])
+    usual = _request(draw, "100", draw.choice(payments))
+    request = draw.choice([usual] * 8 + ODD_REQUESTS + ["[]"])
     body = draw.choice([{"result": "ok", "notes": []}, "Request:\n" + "-" * 50, "", None, [1]])
     lines = [
         "Request:",

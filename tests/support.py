@@ -71,8 +71,8 @@ def response(response_id, **changes):
 
 
 def request_text(request_id, **payment_info):
-    document = {"headerInfo": {"requestId": request_id}, "requestInfo": {"paymentInfo": payment_info}}
-    return json.dumps(document)
+    header = {"requestId": request_id}
+    return json.dumps({"headerInfo": header, "requestInfo": {"paymentInfo": payment_info}})
 
 
 def file_lines(texts, file_name="a", run_id=1):
@@ -142,9 +142,10 @@ def sql_rows(data_dir, sql):
 
 
 def assert_same_rows(result, expected):
-    """A DataFrame and an Arrow table hold the same rows, doubles to twelve digits."""
-    assert sorted(result.columns) == sorted(expected.column_names)
-    found, wanted = _bag(result.toArrow()), _bag(expected.select(result.columns))
+    """A DataFrame or Arrow table holds the rows of an Arrow table, doubles to twelve digits."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    assert sorted(table.column_names) == sorted(expected.column_names)
+    found, wanted = _bag(table), _bag(expected.select(table.column_names))
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 
 

@@ -25,7 +25,8 @@ limits = { threads = 2 }
 def configure(spark, tmp_path):
     """Writes a configuration over three due payments, with further sections, and gives its path."""
     payments = [payment(1), payment(2), payment(3), payment(4, billing_application_cd="X")]
-    write_tables(tmp_path, payment=payments, payment_process_rule_ref=[("PORTAL", "WEB", VENDOR_RULE)])
+    rules = [("PORTAL", "WEB", VENDOR_RULE)]
+    write_tables(tmp_path, payment=payments, payment_process_rule_ref=rules)
 
     def write(sections=""):
         folders = f'[folders]\ntables = "{tmp_path}"\noutput = "{tmp_path}/out"\n'

@@ -1,11 +1,11 @@
 """Every entry point against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from ledgermend.catalog import entry_points
-from ledgermend.operators import joins
 from ledgermend.operators.ordering import SMALL_GROUP_SETTING
 from tests.support import assert_matches_sql, settings
 
@@ -22,22 +22,53 @@ AS_IF_LARGE = {
 }
 
 
+def run_selected(request, spark, data_dir):
+    """The outcome of each entry point that a selected test wants from the requesting fixture.
+
+    On small tables a job is mostly planning on one thread, so several are run side by side.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return ENTRY_POINTS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(ENTRY_POINTS[name](spark, sample_dir), sample_dir, name)
+def test_on_the_sample_tables(on_sample, sample_dir, name):
+    assert_matches_sql(on_sample[name].result(), sample_dir, name)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(ENTRY_POINTS[name](spark, awkward_dir), awkward_dir, name)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    result = on_awkward[name].result()
+    assert len(result) > 0
+    assert_matches_sql(result, awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", ENTRY_POINTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = ENTRY_POINTS[name](spark, empty_dir)
+def test_on_empty_tables(on_empty, empty_dir, name):
+    result = on_empty[name].result()
     if name in STATED_IN_SQL:
         assert_matches_sql(result, empty_dir, name)
     else:
-        assert result.collect() == []
+        assert len(result) == 0

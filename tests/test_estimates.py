@@ -1,4 +1,4 @@
-"""Estimates against the exact answers, on the sample tables and on data far beyond their sketches."""
+"""Estimates against the exact answers, also on data that far outgrows their sketches."""
 
 from bisect import bisect_left, bisect_right
 
@@ -25,7 +25,8 @@ def test_affected_accounts(spark, data_dir):
         WHERE {STATUS} = '{FAILED}' AND {ACCOUNT} || {SOURCE} || payment_create_dt IS NOT NULL
         GROUP BY CUBE (1, 2)""",
     )
-    found = {row[:2]: row[2] for row in rows_of(estimates.approx_affected_accounts(spark, data_dir))}
+    estimated = rows_of(estimates.approx_affected_accounts(spark, data_dir))
+    found = {(month, source): accounts for month, source, accounts in estimated}
     assert len(found) == len(exact)
     for month, source, accounts in exact:
         assert found[month, source] == pytest.approx(accounts, rel=0.05, abs=2)
@@ -67,8 +68,8 @@ def test_latency_quantiles(spark, data_dir):
 
 
 def test_latency_quantiles_of_many_calls(spark):
-    columns = "id AS response_id", "least(id % 9, 2) AS run_id", "int(id * 7919 % 31000) AS elapsed_ms"
-    assert_quantiles_hold(spark.range(100_000).selectExpr(*columns))
+    calls = spark.range(100_000).selectExpr("id", "least(id % 9, 2)", "int(id * 7919 % 31000)")
+    assert_quantiles_hold(calls.toDF("response_id", "run_id", "elapsed_ms"))
 
 
 def assert_frequent_tokens_hold(replies):

@@ -25,12 +25,14 @@ def parsed(rows):
 
 
 def test_trimming_takes_unicode_white_space_and_nothing_else(spark):
-    cases = {"\u3000\t a b\xa0\x85\n": "a b", "\x1fa\u200b": "\x1fa\u200b", "\u2028": "", None: None}
+    cases = {"\u3000\t a b\xa0\x85\n": "a b", "\x1fa\u200b": "\x1fa\u200b"}
+    cases |= {"\u2028": "", None: None}
     assert_maps(spark, text.trimmed("x"), cases)
 
 
 def test_shapes_of_encrypted_values(spark):
-    neither = [None, "", "QQ=", "A===", "====", "QQ==QUJD", "ab-_", "a@b.c", "QUJD\n", "abc\n", "١٢"]
+    neither = [None, "", "QQ=", "A===", "====", "QQ==QUJD", "ab-_", "a@b.c"]
+    neither += ["QUJD\n", "abc\n", "١٢"]
     base64_only, hex_only = ["QUJD", "QUI=", "QQ==", "John", "0xff"], ["abc", "12345"]
     everything = [*neither, *base64_only, *hex_only, "deadBEEF"]
     for test, passing in [
@@ -93,8 +95,9 @@ def test_a_zoned_constant_is_turned_into_utc(spark):
 
 
 # Damaged JSON, made up for these tests.
-NOT_JSON = ["", " ", "{", '{"a":1} x', "1,2", "1]", '{"a":1},0] x', '{"a":1}{"a":2}', "{'a':1}", "01"]
-NOT_JSON += ["[NaN]", "[1,]", '{"a":{"b":1,"\\u0062":2}}', '"a\tb"', "\ufeff{}", "{} // note", '"a']
+NOT_JSON = ["", " ", "{", '{"a":1} x', "1,2", "1]", '{"a":1},0] x', '{"a":1}{"a":2}']
+NOT_JSON += ["{'a':1}", "01", "[NaN]", "[1,]"]
+NOT_JSON += ['{"a":{"b":1,"\\u0062":2}}', '"a\tb"', "\ufeff{}", "{} // note", '"a']
 
 
 def test_json_is_exactly_one_strict_value(spark):
@@ -129,8 +132,9 @@ def test_a_shape_keeps_keys_and_forgets_values(spark):
 
 
 def test_paths_are_found_at_any_depth(spark):
-    rows = frame(spark, {"x": "string"}, [('{"a":[[1,2],{"b":null}],"a[]":[]}',)])
+    rows = frame(spark, {"x": "string"}, [('{"a":[[1,2],{"b":null}],"a[]":[],"\\ud800":""}',)])
     assert rows_of(rows.select(F.inline(json_paths("x")))) == [
+        ("?", "string", 1),
         ("a", "array", 1),
         ("a[]", "array", 2),
         ("a[]", "object", 1),
@@ -162,6 +166,7 @@ def test_masking_touches_only_the_named_keys_that_hold_a_value(spark):
             ["a", "b"], '{"p":{"b":"***","a":"***","A":1,"n":100.0},"a":2}'
         ),
         '{"p":{"a":null}}': masked([], '{"p":{"a":null}}'),
+        '{"n":-1e999,"s":"Infinity"}': masked([], '{"n":-1e999,"s":"Infinity"}'),
         '{"p":["a"]}': masked([], '{"p":["a"]}'),
         **dict.fromkeys(["[]", '"a"', *NOT_JSON]),
     }

@@ -24,7 +24,8 @@ HELD_OUT_PAYMENTS = f"""
     GROUP BY payment_id HAVING min(payment_create_dt) >= '2025-05-01'"""
 HELD_OUT_CALLS = """
     SELECT DISTINCT response_id, status_code >= 400 FROM post_response
-    WHERE sent_at >= '2025-05-01' AND status_code // 100 IN (2, 4) AND status_code NOT IN (409, 429)"""
+    WHERE sent_at >= '2025-05-01' AND status_code // 100 IN (2, 4)
+      AND status_code NOT IN (409, 429)"""
 
 
 @pytest.fixture
@@ -77,7 +78,8 @@ def test_a_stored_model_scores_any_staged_text_without_training(spark, sample_di
     texts = ["not JSON", "{}", request_text("1", cardType="NEVER SEEN", paymentAmount="9")]
     texts.append(request_text("2", paymentAmount=1.0).replace("1.0", "1e999"))
     staged = risk.with_request_inputs(frame(spark, {"request": "string"}, list(zip(texts))))
-    scores = rows_of(risk.RiskModel.load(spark, str(tmp_path)).score(staged), "request", "probability")
+    stored = risk.RiskModel.load(spark, str(tmp_path))
+    scores = rows_of(stored.score(staged), "request", "probability")
     assert scores == rows_of(trained.score(staged), "request", "probability")
     assert [0 < probability < 1 for _, probability in scores] == [True] * len(texts)
 
@@ -93,7 +95,8 @@ def test_the_forecast_beats_last_months_mean(spark, large_dir):
     sources = sorted({source for source, day in actuals if day < FIRST_DAY})
     days = [FIRST_DAY + timedelta(days=n) for n in range(28)]
     found = rows_of(forecast.forecast_daily_failures(spark, large_dir))
-    assert [row[:3] for row in found] == [(s, day, actuals[s, day]) for s in sources for day in days]
+    expected = [(source, day, actuals[source, day]) for source in sources for day in days]
+    assert [row[:3] for row in found] == expected
     assert all(math.isfinite(estimate) and estimate >= 0 for *_, estimate in found)
 
     mean = {s: sum(actuals[s, day - timedelta(days=28)] for day in days) / 28 for s in sources}
@@ -120,11 +123,12 @@ def test_messages_of_one_cause_are_grouped_across_wording_format_and_language(sp
         return json.dumps({"errors": [{"message": message}]})
 
     # Made-up messages and names.
+    names = ("Azi", "Vel", "Tor")
     causes = [
         [(400, listed("amount is over the limit of 500.00")), (422, listed("montant refusé"))],
         [(400, listed("Card type is NOT accepted")), (400, "<p>this card type: not accepted</p>")],
         [(404, listed("account BA12 is not on file")), (404, "Konto BA77 unbekannt")],
-        [(400, listed(f"payer {name} does not match the holder")) for name in ("Azi", "Vel", "Tor")],
+        [(400, listed(f"payer {name} does not match the holder")) for name in names],
         [(503, "Ledger busy, lock 7 held"), (502, "<html><h1>502</h1></html>"), (500, "")],
         [(None, "Request failed: timeout"), (None, "Request failed: link dropped after 9 bytes")],
     ]
@@ -142,6 +146,7 @@ def test_messages_of_one_cause_are_grouped_across_wording_format_and_language(sp
 
 def test_every_failed_call_gets_a_cause(spark, awkward_dir):
     failed = "SELECT response_id FROM post_response WHERE status_code // 100 IS DISTINCT FROM 2"
-    found = rows_of(cluster_error_messages(spark, awkward_dir), "response_id", "cause_id", "cause_messages")
+    messages = cluster_error_messages(spark, awkward_dir)
+    found = rows_of(messages, "response_id", "cause_id", "cause_messages")
     assert {row[:1] for row in found} == set(sql_rows(awkward_dir, failed))
-    assert Counter(cause_id for _, cause_id, _ in found) == {cause: size for _, cause, size in found}
+    assert Counter(cause for _, cause, _ in found) == {cause: size for _, cause, size in found}

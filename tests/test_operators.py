@@ -88,7 +88,9 @@ def test_numbering_spreads_a_huge_group_of_copies(spark):
 
 def test_medians_are_exact(spark):
     draw = random.Random(2)
-    groups = {size: [Decimal(draw.randrange(-9, 30)) / 100 for _ in range(size)] for size in range(1, 9)}
+    groups = {
+        size: [Decimal(draw.randrange(-9, 30)) / 100 for _ in range(size)] for size in range(1, 9)
+    }
     groups[500] = [Decimal("9999999999999000.00") + Decimal(n) / 100 for n in range(500)]
     rows = [(key, value) for key, values in groups.items() for value in values]
     counts = frame(spark, {"key": "int", "x": "decimal(18,2)"}, rows).groupBy("key", "x").count()
@@ -153,13 +155,16 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
     assert "skew=true" not in plain
 
 
-def test_facts_are_broadcast_only_while_they_measure_small(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
-    rows = spark.range(100)
-    with settings(spark, NO_BROADCAST):
-        for length, is_small in ((1, True), (1000, False)):
-            facts = joins.materialize_facts(rows.withColumn("text", F.lit("x" * length)))
-            assert ("Broadcast" in final_plan(joins.attach(rows, facts, ["id"]))) == is_small
+@pytest.mark.parametrize(
+    ("limit", "text_length", "is_small"), [("10k", 1, True), ("10k", 1000, False), ("-1", 1, False)]
+)
+def test_facts_are_broadcast_only_if_they_measure_small(spark, limit, text_length, is_small):
+    rows = spark.range(10_000)
+    facts = rows.groupBy((F.col("id") % 100).alias("id")).agg(F.max(F.lit("x" * text_length)))
+    never_later = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, **never_later}):
+        joined = joins.attach(rows, joins.materialize_facts(facts.toDF("id", "text")), ["id"])
+        assert ("Broadcast" in final_plan(joined)) == is_small
 
 
 def test_a_bloom_table_grows_without_missing_a_key(spark, tmp_path):

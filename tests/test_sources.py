@@ -37,7 +37,8 @@ def test_a_missing_folder_is_an_error(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def recent_payments(spark):
-    sparse_ids = [-(2**62), *range(10**10, 10**10 + 300), *range(4 * 10**15, 4 * 10**15 + 100), 2**62]
+    dense_ids = [*range(10**10, 10**10 + 300), *range(4 * 10**15, 4 * 10**15 + 100)]
+    sparse_ids = [-(2**62), *dense_ids, 2**62]
     odd_values = {
         "business_nm": "Zoë 😀 '\"\r\n" * 4000,
         "first_nm": "",

@@ -12,14 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgermend.operators.decryption import Decryptor
 from ledgermend.operators.selection import Criteria, eligible_payments
-from ledgermend.plans.selection import ConfiguredQuery, propose_script
-from ledgermend.plans.staging import (
-    REHEARSAL,
-    REHEARSAL_DECRYPTOR,
-    export_requests,
-    stage_increment,
-    stage_run,
-)
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR
+from ledgermend.plans.selection import ConfiguredQuery
+from ledgermend.plans.staging import export_requests, stage_increment, stage_run
+from ledgermend.plans.update_scripts import propose_script
 from ledgermend.schemas import MANIFEST, POSTABLE
 from ledgermend.services import Reply, rehearsal_decryption
 from ledgermend.storage.runs import RunFolder
@@ -131,6 +127,12 @@ def test_exporting_again_replaces_the_runs_files(spark, run):
     assert not Path(run.proposed_script).exists()
 
 
+def test_staging_nothing_withdraws_what_the_run_had_staged(run):
+    stage(run, payment(1))
+    stage(run)
+    assert not run.state().is_staged
+
+
 def test_proposing_again_replaces_the_script(spark, run):
     for ids in ([1, 2], [3]):
         propose_script(payments_frame(spark, *map(payment, ids)), run)
@@ -141,7 +143,7 @@ def test_a_selection_needs_no_particular_column(spark, run):
     selection = frame(spark, {"LAST_NM": "string"}, [(None,)])
     staged = stage_run(selection, run, REHEARSAL, REHEARSAL_DECRYPTOR).first()
     assert (staged.payment_id, staged.customer_last_name, staged.customer_email) == (None,) * 3
-    assert (staged.customer_first_name, staged.convenience_fee_amount, staged.card_type) == ("",) * 3
+    assert staged.customer_first_name == staged.convenience_fee_amount == staged.card_type == ""
     assert (staged.payment_amount, staged.billing_application_cd) == (0.0, "ENS")
     assert staged.business_name == "."
 
@@ -197,7 +199,8 @@ def test_a_failed_decryption_keeps_the_value_and_the_cache_saves_calls(spark):
         replies = {"aaaa": '{"decrypted":null,"data":"x"}', "bbbb": '{"data":"abcd"}', "cccc": "{}"}
         return Reply(200, replies[json.loads(call.body)["data"]])
 
-    cache = frame(spark, {"token": "string", "plain_value": "string"}, [("eeee", "e"), ("ffff", "f")])
+    known = [("eeee", "e"), ("ffff", "f")]
+    cache = frame(spark, {"token": "string", "plain_value": "string"}, known)
     rows = spark.range(1).select(F.explode(F.lit([letter * 4 for letter in "abcde"])).alias("x"))
     assert rows_of(Decryptor(service, cache=cache).resolve(rows, "x")) == [
         ("aaaa", None, "resolved"),

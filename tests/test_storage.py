@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermend.storage.sinks import run_together
+from ledgermend.storage.sinks import run_together, write_table
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import new_folder, scratch_folder, shared_folder
 from tests.support import frame, rows_of
@@ -47,6 +47,13 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path):
     assert rows_of(table.lookup(wanted)) == [(1, "d"), (3, "i")]
 
 
+def test_a_folder_that_the_caller_names_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "keep.txt").write_text("mine")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "keep.txt").exists()
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     with scratch_folder(spark, "x") as folder:

@@ -6,25 +6,21 @@ from datetime import date
 
 import pytest
 
-from ledgermend.operators.lines import SLICE_BYTES, in_file_order, number_lines
+from ledgermend.operators.lines import SLICE_BYTES
 from ledgermend.plans import audit_reports
 from ledgermend.plans.audit_reports import import_reports, write_audit_report, write_run_reports
 from ledgermend.plans.emails import DecryptCache
 from ledgermend.plans.request_files import load_requests, triage
-from ledgermend.plans.response_log import PERSONAL_KEYS, archive_redacted_responses, archive_responses
-from ledgermend.plans.settlement import apply_scripts, merge_feed, settle_confirmed
-from ledgermend.schemas import (
-    FAILED,
-    MANIFEST,
-    PAYMENT,
-    RESPONSE,
-    SETTLED,
-    STATUS,
-    STATUS_CHANGE,
-    TEXT_LINE,
+from ledgermend.plans.response_log import (
+    PERSONAL_KEYS,
+    archive_redacted_responses,
+    archive_responses,
 )
+from ledgermend.plans.settlement import merge_feed, settle_confirmed
+from ledgermend.plans.update_scripts import apply_scripts
+from ledgermend.schemas import FAILED, MANIFEST, RESPONSE, SETTLED, STATUS, STATUS_CHANGE, TEXT_LINE
 from ledgermend.sources.tables import Tables
-from ledgermend.storage.tables import StoredTable
+from ledgermend.storage.runs import RunFolder
 from tests.awkward_tables import SETTLING
 from tests.support import (
     T0,
@@ -49,40 +45,43 @@ def lines_frame(spark, texts, **place):
 
 
 @pytest.fixture
-def snapshot(spark, tmp_path):
-    table = StoredTable(spark, tmp_path / "payment", PAYMENT)
+def run(spark, tmp_path):
+    return RunFolder(spark, str(tmp_path), 1)
+
+
+@pytest.fixture
+def snapshot(spark, run):
     rows = payment(1), payment(1), payment(1, payment_status_cd=None), payment(2)
-    table.replace(payments_frame(spark, *rows))
-    return table
+    run.payment_snapshot().replace(payments_frame(spark, *rows))
+    return run.payment_snapshot()
 
 
 def assert_settles_the_first_payment_idempotently(snapshot, job):
+    """The job gets the snapshot's rows and the number of the attempt."""
     others = rows_of(snapshot.read().drop(STATUS))
-    for _ in range(2):
-        job(snapshot.read())
+    for attempt in range(2):
+        job(snapshot.read(), attempt)
         assert rows_of(snapshot.read(), "payment_id", STATUS) == [(1, SETTLED)] * 3 + [(2, FAILED)]
         assert rows_of(snapshot.read().drop(STATUS)) == others
 
 
-def test_settling_confirmed_payments(spark, snapshot, tmp_path):
+def test_settling_confirmed_payments(spark, run, snapshot):
     log = frame(spark, RESPONSE, [response(1), response(1), response(2, run_id=2)])
     manifest = frame(spark, MANIFEST, [(1, "1", 1, T0), (1, "1", 1, T0), (1, "2", 2, T0)])
-    script = f"{tmp_path}/script"
     assert_settles_the_first_payment_idempotently(
-        snapshot, lambda payments: settle_confirmed(payments, log, manifest, snapshot, script)
+        snapshot, lambda payments, _: settle_confirmed(payments, log, manifest, run)
     )
-    assert lines_in(script) == [SETTLING.format(1)]
+    assert lines_in(run.final_script) == [SETTLING.format(1)]
 
 
 def test_applying_scripts(spark, snapshot, tmp_path):
     # A made-up attempt to settle every payment at once.
     tampered = SETTLING.format("2' OR 'a' = 'a")
     lines = lines_frame(spark, [SETTLING.format("01"), " ", tampered])
-    quarantine = f"{tmp_path}/quarantine"
     assert_settles_the_first_payment_idempotently(
-        snapshot, lambda payments: apply_scripts(payments, lines, snapshot, quarantine)
+        snapshot, lambda payments, no: apply_scripts(payments, lines, snapshot, f"{tmp_path}/{no}")
     )
-    assert values_of(spark.read.parquet(quarantine), "line_text") == [tampered]
+    assert values_of(spark.read.parquet(f"{tmp_path}/0"), "line_text") == [tampered]
 
 
 def test_merging_the_feed(spark, snapshot, tmp_path):
@@ -92,11 +91,11 @@ def test_merging_the_feed(spark, snapshot, tmp_path):
         *[(3, 2, None, None, T0, T0)] * 2,
         (4, 99, SETTLED, None, T0, T0),
     ]
-    feed, quarantine = frame(spark, STATUS_CHANGE, changes), f"{tmp_path}/quarantine"
+    feed = frame(spark, STATUS_CHANGE, changes)
     assert_settles_the_first_payment_idempotently(
-        snapshot, lambda payments: merge_feed(payments, feed, snapshot, quarantine)
+        snapshot, lambda payments, no: merge_feed(payments, feed, snapshot, f"{tmp_path}/{no}")
     )
-    set_aside = rows_of(spark.read.parquet(quarantine), "change_id", "reason")
+    set_aside = rows_of(spark.read.parquet(f"{tmp_path}/0"), "change_id", "reason")
     assert set_aside == [(3, "no_status"), (4, "unknown_payment")]
 
 
@@ -149,7 +148,7 @@ def test_a_block_without_end_is_quarantined_whole_but_in_pieces(spark, tmp_path,
 
 def test_triage_writes_clean_files_and_keeps_the_rest_raw(spark, tmp_path):
     lines = lines_frame(spark, [' {"extra": [1.50]}\t', " {broken ", ""])
-    triage(number_lines(in_file_order(lines)), tmp_path)
+    triage(lines, tmp_path)
     assert lines_in(tmp_path / "valid") == ['{"extra": [1.50]}']
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").drop("run_id")) == [
         ("a", 2, "malformed", " {broken "),
@@ -200,7 +199,7 @@ def test_a_later_archive_load_adds_late_rows_and_touches_no_file(spark, tmp_path
     assert len(list(path.rglob("part-*"))) == len(files) + 1
 
 
-def test_the_cache_is_the_same_for_any_split_order_and_repeat_of_loads(spark, awkward_dir, tmp_path):
+def test_the_cache_ignores_the_split_order_and_repeats_of_loads(spark, awkward_dir, tmp_path):
     replies = Tables(spark, awkward_dir).decrypt_replies
     call_ids = values_of(replies, "call_id")
     random.Random(1).shuffle(call_ids)

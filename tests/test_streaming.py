@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgermend.crosscheck import expected_sql
-from ledgermend.plans.staging import REHEARSAL, REHEARSAL_DECRYPTOR
+from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR
 from ledgermend.schemas import FAILED, MANIFEST, RESPONSE, SETTLED, STATUS_CHANGE
 from ledgermend.sources.feeds import BATCH_BYTES_SETTING, watch_folder
 from ledgermend.sources.tables import LAYOUTS, Tables
@@ -123,8 +123,9 @@ def test_replaying(awkward_dir, feed_with_crash, tmp_path_factory):
     sent = sorted((call.key, call.body) for call in service.calls())
     assert sent == rows_of(job.result(), "call_key", "request")
     unsent = (
-        f"SELECT file_name, byte_offset, run_id, line_text, line_class "
-        f"FROM ({expected_sql('classified_lines')}) WHERE coalesce(request_id, 'unknown') = 'unknown'"
+        "SELECT file_name, byte_offset, run_id, line_text, line_class "
+        f"FROM ({expected_sql('classified_lines')}) "
+        "WHERE coalesce(request_id, 'unknown') = 'unknown'"
     )
     assert_same_rows(job.quarantine.read(), run_sql(awkward_dir, unsent))
 
@@ -156,7 +157,9 @@ def test_jobs_on_the_status_feed(awkward_dir, feed_with_crash, job_type, name):
 def test_call_monitors(awkward_dir, feed_with_crash, job_type, name):
     job, _ = feed_with_crash(job_type, post_response="logged_at")
     assert_matches_sql(job.result(), awkward_dir, name)
-    late = "SELECT DISTINCT response_id FROM post_response WHERE logged_at > sent_at + INTERVAL 1 DAY"
+    late = (
+        "SELECT DISTINCT response_id FROM post_response WHERE logged_at > sent_at + INTERVAL 1 DAY"
+    )
     assert rows_of(job.late.read(), "response_id") == sorted(sql_rows(awkward_dir, late))
 
 
