@@ -3,13 +3,13 @@
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014). Both steps are an aggregation and a join, so a node with
 very many neighbours is never gathered in one task, and long chains shrink geometrically. Between
-the steps each task also shortcuts the links within each of its Arrow batches, which saves passes.
+the steps each task also shortcuts the links within chunks of bounded size, which saves passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,9 @@ from ledgermend.operators.joins import attach
 from ledgermend.storage.sinks import write_table
 from ledgermend.storage.workspace import materialize, scratch_folder
 
+# Arrow batches hold 10,000 rows unless the session says otherwise.
+_BATCHES_PER_CHUNK = 25
+
 
 def links_through(members: DataFrame, shared: Sequence[str], hubs: DataFrame) -> DataFrame:
     """Link every `node` that has a shared value to that value's `parent` in `hubs`.
@@ -68,10 +71,11 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node straight to the lowest node that it reaches within its own batch."""
-    for batch in batches:
-        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-        left, right = (pc.index_in(end, nodes).to_numpy() for end in batch.columns)
+    """Link each node straight to the lowest node that it reaches within its own chunk of links."""
+    for chunk in batched(batches, _BATCHES_PER_CHUNK):
+        links = pa.concat_batches(chunk)
+        nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
+        left, right = (pc.index_in(end, nodes).to_numpy() for end in links.columns)
         root = np.arange(len(nodes))
         while (root[left] != root[right]).any():
             ends = root[left], root[right]
@@ -79,4 +83,4 @@ def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while (root != root[root]).any():
                 root = root[root]
         children = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch([nodes.take(children), nodes.take(root[children])], batch.schema)
+        yield pa.record_batch([nodes.take(children), nodes.take(root[children])], links.schema)

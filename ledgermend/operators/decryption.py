@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_values import json_has, json_string, json_text, with_json
 from ledgermend.functions.text import looks_encrypted
 from ledgermend.operators.dispatch import DECRYPTION_LIMITS, Limits, call_service
-from ledgermend.operators.joins import attach, having_key, lacking_key, materialize_facts
+from ledgermend.operators.joins import attach, broadcast_if_small, having_key, lacking_key
 from ledgermend.services import Service
+from ledgermend.storage.workspace import materialize
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
@@ -23,25 +25,17 @@ def read_replies(replies: DataFrame) -> DataFrame:
     """
     usable_body = F.when(F.col("status_code") < 400, F.col("reply_body"))
 
-    def member(key: str) -> Column:
-        return F.struct(
-            json_text("reply", "reply_body", f"$.{key}").alias("value"),
-            F.lit(key).alias("taken_from"),
-            json_string("reply", f"$.{key}").alias("plain_value"),
-        )
+    def of_answer(read: Callable[[str], Column]) -> Column:
+        preferred = F.when(json_has("reply", "$.decrypted"), read("decrypted"))
+        return preferred.when(json_has("reply", "$.data"), read("data"))
 
-    token = F.struct(
-        F.col("token").alias("value"),
-        F.lit("token").alias("taken_from"),
-        F.lit(None).alias("plain_value"),
-    )
-    answer = (
-        F.when(json_has("reply", "$.decrypted"), member("decrypted"))
-        .when(json_has("reply", "$.data"), member("data"))
-        .otherwise(token)
+    value = of_answer(lambda key: json_text("reply", "reply_body", f"$.{key}"))
+    return with_json(replies, "reply", usable_body).select(
+        *replies.columns,
+        value.otherwise(F.col("token")).alias("value"),
+        of_answer(F.lit).otherwise("token").alias("taken_from"),
+        of_answer(lambda key: json_string("reply", f"$.{key}")).alias("plain_value"),
     )
-    parsed = with_json(replies, "reply", usable_body)
-    return parsed.withColumn("answer", answer).select(*replies.columns, "answer.*")
 
 
 @dataclass(frozen=True)
@@ -59,7 +53,7 @@ class Decryptor:
         it cannot decrypt is kept as it is.
         """
         tokens = rows.select(F.col(column).alias("token")).where(looks_encrypted("token"))
-        answers = materialize_facts(self._answers(tokens.distinct())).select(
+        answers = broadcast_if_small(materialize(self._answers(tokens.distinct()))).select(
             F.col("token").alias(column), F.struct("value").alias("_answer")
         )
         is_resolved = F.isnotnull("_answer")

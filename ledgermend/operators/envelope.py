@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.functions.json_values import json_at, json_number, json_string, with_column_once
+from ledgermend.functions.json_values import json_at, json_number, json_string
 from ledgermend.functions.times import EASTERN, process_date_text, zoned_iso_text
 
 
@@ -148,8 +148,8 @@ def with_payment_fields(rows: DataFrame, document: str) -> DataFrame:
     """Add `typed_field` for all payment fields, which one pass over the object finds together."""
     members = ", ".join(f"{field.key} variant" for field in PAYMENT_FIELDS)
     found = F.try_variant_get(document, ".".join(["$", *PAYMENT_PARENTS]), f"struct<{members}>")
-    fields = {field.name: _typed(F.col(f"_found.{field.key}"), field) for field in PAYMENT_FIELDS}
-    return with_column_once(rows, "_found", found).withColumns(fields).drop("_found")
+    raw = rows.select("*", F.inline(F.array(found)).alias(*(each.name for each in PAYMENT_FIELDS)))
+    return raw.withColumns({each.name: _typed(F.col(each.name), each) for each in PAYMENT_FIELDS})
 
 
 def _typed(value: Column, field: Field) -> Column:

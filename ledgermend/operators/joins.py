@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.storage.workspace import materialize
-
 # What a row takes in memory for each field and for itself, apart from the bytes of its texts.
 _FIELD_BYTES = 16
 
@@ -35,17 +33,16 @@ def attach(
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def materialize_facts(facts: DataFrame) -> DataFrame:
-    """Store flat facts and measure them; within the session's limit, mark them for broadcast.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure flat, materialized rows, and mark them for broadcast if the session's limit allows.
 
     Spark itself learns the size of computed rows only when it is already shuffling both sides. For
     a join to a wide table, knowing it beforehand saves that table's shuffle.
     """
-    stored = materialize(facts)
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in facts.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * (1 + len(facts.columns))))
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(_FIELD_BYTES * (1 + len(stored.columns))))
     size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= _broadcast_limit(facts.sparkSession) else stored
+    return F.broadcast(stored) if size <= _broadcast_limit(stored.sparkSession) else stored
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

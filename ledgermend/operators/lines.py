@@ -23,9 +23,9 @@ def in_file_order(lines: DataFrame) -> OrderedGroups:
     return OrderedGroups.sliced_by(lines, ["file_name"], ["byte_offset"], slice_no)
 
 
-def number_lines(files: OrderedGroups) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Add `line_no`, which counts all lines of a file from 1."""
-    counted = files.annotate(line_no=sum_before(F.lit(1))).rows
+    counted = in_file_order(lines).annotate(line_no=sum_before(F.lit(1))).rows
     return counted.withColumn("line_no", F.col("line_no") + 1)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.operators.joins import attach, materialize_facts
+from ledgermend.operators.joins import attach, broadcast_if_small
 from ledgermend.operators.responses import confirmed_payments
 from ledgermend.operators.status import (
     change,
@@ -21,7 +21,7 @@ from ledgermend.sources.tables import Tables
 from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
-from ledgermend.storage.workspace import new_folder
+from ledgermend.storage.workspace import materialize, new_folder
 
 
 def settle_confirmed(
@@ -32,10 +32,10 @@ def settle_confirmed(
     The run's folder gets the new snapshot, and the same change as a final script for the database
     that the payments came from.
     """
-    confirmed = materialize_facts(confirmed_payments(responses, manifest))
+    confirmed = materialize(confirmed_payments(responses, manifest))
     run_together(
         run.spark,
-        lambda: run.payment_snapshot().replace(settle(payments, confirmed)),
+        lambda: run.payment_snapshot().replace(settle(payments, broadcast_if_small(confirmed))),
         lambda: write_lines(script_for(confirmed), run.final_script, replace=True),
     )
     return confirmed
@@ -51,7 +51,7 @@ def merge_feed(
     """
     last_changes = effective_changes(feed).groupBy("payment_id").agg(F.max(change()).alias("last"))
     updates = last_changes.select("payment_id", "last.*").withColumnRenamed(STATUS, "new_status")
-    merged = with_new_status(payments, materialize_facts(updates))
+    merged = with_new_status(payments, broadcast_if_small(materialize(updates)))
 
     known = payments.select("payment_id", F.lit(True).alias("is_known")).distinct()
     reason = F.when(F.isnull(STATUS), "no_status").when(F.isnull("is_known"), "unknown_payment")

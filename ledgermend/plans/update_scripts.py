@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.http_status import is_rejected
 from ledgermend.functions.statements import settled_payment_id, update_statement
 from ledgermend.functions.text import trimmed
-from ledgermend.operators.joins import attach, materialize_facts
+from ledgermend.operators.joins import attach, broadcast_if_small
 from ledgermend.operators.selection import eligible_payments, of_approved_runs
 from ledgermend.operators.status import settle
 from ledgermend.plans.rehearsal import rehearsal_run, rehearsal_snapshot
@@ -22,8 +22,6 @@ from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
 from ledgermend.storage.workspace import materialize, new_folder
 
-_SCRIPT_EFFECTS = ("statements", "matched_rows", "changed_rows")
-
 
 def script_for(payments: DataFrame, status: str = SETTLED) -> DataFrame:
     """One `statement` per row that has a payment id, for a person to check and run."""
@@ -50,25 +48,22 @@ def apply_scripts(
     lines = script_lines.withColumn("payment_id", settled_payment_id("line_text"))
     unusable = lines.where(F.isnull("payment_id") & (trimmed("line_text") != "")).drop("payment_id")
     per_id = lines.groupBy("payment_id").agg(F.count("payment_id").alias("statements"))
-    named = materialize_facts(per_id.where("statements > 0"))
+    named = materialize(per_id.where("statements > 0"))
+    named_ids = broadcast_if_small(named.select("payment_id"))
     run_together(
         snapshot.spark,
-        lambda: snapshot.replace(settle(payments, named)),
+        lambda: snapshot.replace(settle(payments, named_ids)),
         lambda: write_table(unusable, quarantine_path),
     )
     rows_per_id = (
-        attach(payments, named, ["payment_id"], "left_semi")
+        attach(payments, named_ids, ["payment_id"], "left_semi")
         .groupBy("payment_id")
         .agg(
             F.count("*").alias("matched_rows"),
             F.count_if(~F.equal_null(STATUS, F.lit(SETTLED))).alias("changed_rows"),
         )
     )
-    return (
-        named.unionByName(rows_per_id, allowMissingColumns=True)
-        .groupBy("payment_id")
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _SCRIPT_EFFECTS))
-    )
+    return named.join(rows_per_id, "payment_id", "left").fillna(0)
 
 
 def reopen_refused(unconfirmed: DataFrame, script_path: str) -> DataFrame:

@@ -52,7 +52,10 @@ def payer_clusters(
     An address that more accounts use than a payer plausibly has is a placeholder, such as a
     no-reply address, and says nothing about who pays.
     """
-    rows = payments.where(F.isnotnull(ACCOUNT))
+    failed_id = F.when(is_failed(), F.col("payment_id")).alias("failed_id")
+    rows = materialize(
+        payments.where(F.isnotnull(ACCOUNT)).select(ACCOUNT, "email_adrs", failed_id).distinct()
+    )
     emails = decryptor.decrypt(rows.select(ACCOUNT, "email_adrs"))
     uses = materialize(
         emails.where(F.col("email_adrs").contains("@"))
@@ -72,13 +75,15 @@ def payer_clusters(
         placed = attach(accounts, linked, [ACCOUNT])
         return placed.withColumn("cluster_id", F.coalesce("cluster_id", ACCOUNT))
 
-    failed_id = F.when(is_failed(), F.col("payment_id")).alias("failed_id")
-    failures = with_cluster(rows.select(ACCOUNT, failed_id).distinct())
-    clusters = failures.groupBy("cluster_id").agg(
-        F.count_distinct(ACCOUNT).alias("cluster_size"),
-        F.count_distinct("failed_id").alias("cluster_failed_payments"),
+    accounts = materialize(with_cluster(rows.select(ACCOUNT).distinct()))
+    sizes = accounts.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    failures = (
+        with_cluster(rows.dropna(subset="failed_id"))
+        .groupBy("cluster_id")
+        .agg(F.count_distinct("failed_id").alias("cluster_failed_payments"))
     )
-    return attach(with_cluster(rows.select(ACCOUNT).distinct()), clusters, ["cluster_id"], "inner")
+    clusters = sizes.join(failures, "cluster_id", "left").fillna(0)
+    return attach(accounts, clusters, ["cluster_id"], "inner")
 
 
 def group_related_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_documents import json_paths
 from ledgermend.functions.json_values import json_is_filled, json_shape
 from ledgermend.operators.envelope import field_path, typed_field
-from ledgermend.operators.joins import attach, lacking_key
+from ledgermend.operators.joins import attach, having_key, lacking_key
 from ledgermend.operators.lines import (
     BAD_SHAPE,
     BLANK,
@@ -21,6 +21,7 @@ from ledgermend.operators.responses import with_payment_id
 from ledgermend.operators.selection import is_failed
 from ledgermend.schemas import ACCOUNT, REQUEST_KEY
 from ledgermend.sources.tables import Tables
+from ledgermend.storage.workspace import materialize
 
 _LINE_KEY = ["file_name", "byte_offset"]
 
@@ -93,17 +94,17 @@ def link_orphans(lines: DataFrame, manifest: DataFrame, payments: DataFrame) ->
         for column, field in (by_vendor | by_order).items()
     )
     requests = valid_requests(lines).select(*_LINE_KEY, *REQUEST_KEY, *clues)
-    orphans = lacking_key(requests, manifest, REQUEST_KEY)
+    linked = orphans = materialize(lacking_key(requests, manifest, REQUEST_KEY))
     for method, key in (("vendor_id", list(by_vendor)), ("account_order", list(by_order))):
         match = F.struct(
             F.lit(method).alias("matched_by"),
             F.count("*").alias("candidates"),
             F.when(F.count("*") == 1, F.min("payment_id")).alias("payment_id"),
         )
-        matches = payments.select(*key, "payment_id").distinct().groupBy(*key)
-        orphans = attach(orphans, matches.agg(match.alias(method)), key)
+        candidates = having_key(payments.select(*key, "payment_id").dropna(), orphans, key)
+        linked = attach(linked, candidates.distinct().groupBy(*key).agg(match.alias(method)), key)
     return (
-        orphans.withColumn("match", F.coalesce("vendor_id", "account_order"))
+        linked.withColumn("match", F.coalesce("vendor_id", "account_order"))
         .select(*_LINE_KEY, "match.*")
         .fillna({"matched_by": "none", "candidates": 0})
     )

@@ -55,7 +55,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write)
         )
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with _unless_set(self.spark, _state_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -93,6 +93,14 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
     )
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every partition commits its state in every batch, so one machine gets one per core."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_SETTINGS
+    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings that the user has left open, just while a query starts and copies them."""

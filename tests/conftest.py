@@ -14,7 +14,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second try, as it would on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),

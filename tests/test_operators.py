@@ -25,6 +25,7 @@ from ledgermend.operators.ordering import (
     sum_before,
 )
 from ledgermend.reports.duplicate_charges import duplicate_charges
+from ledgermend.storage.workspace import materialize
 from tests.support import (
     at,
     final_plan,
@@ -117,7 +118,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
                 reached += neighbours[node]
 
     table = frame(spark, {"node": "bigint", "parent": "bigint"}, links)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+    small_chunks = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_chunks):
         assert rows_of(connected_components(table)) == sorted(expected.items())
 
 
@@ -163,8 +168,8 @@ def test_facts_are_broadcast_only_if_they_measure_small(spark, limit, text_lengt
     facts = rows.groupBy((F.col("id") % 100).alias("id")).agg(F.max(F.lit("x" * text_length)))
     never_later = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, **never_later}):
-        joined = joins.attach(rows, joins.materialize_facts(facts.toDF("id", "text")), ["id"])
-        assert ("Broadcast" in final_plan(joined)) == is_small
+        sized = joins.broadcast_if_small(materialize(facts.toDF("id", "text")))
+        assert ("Broadcast" in final_plan(joins.attach(rows, sized, ["id"]))) == is_small
 
 
 def test_a_bloom_table_grows_without_missing_a_key(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import re
 
-from ledgermend.operators.lines import in_file_order, number_lines, valid_requests
+from ledgermend.operators.lines import number_lines, valid_requests
 from ledgermend.operators.selection import eligible_payments
 from ledgermend.plans.selection import select_by_configured_query
 from ledgermend.reports import backlog, eligibility, run_audits
@@ -36,7 +36,7 @@ def test_a_line_is_parsed_once_and_inside_the_jvm(spark, sample_dir):
 
 
 def test_no_task_orders_a_whole_file(spark, sample_dir):
-    plan = final_plan(number_lines(in_file_order(Tables(spark, sample_dir).request_lines)))
+    plan = final_plan(number_lines(Tables(spark, sample_dir).request_lines))
     (by_offset,) = re.findall(r"windowspecdefinition\((.*?), byte_offset#\w+ ASC", plan)
     assert "_slice" in by_offset
 

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ledgermend.operators.lines import number_lines
 from ledgermend.plans.extraction import extract_payments
 from ledgermend.schemas import PAYMENT
 from ledgermend.sources.database import Database, sql_name
 from ledgermend.sources.text_files import read_lines
 from ledgermend.storage.tables import StoredTable
-from tests.support import payment, payments_frame, rows_of, settings, values_of
+from tests.support import file_lines, payment, payments_frame, rows_of, settings, values_of
 
 CUT_OFF = datetime(2025, 2, 1)
 
@@ -26,13 +27,17 @@ def test_lines_are_numbered_through_splits_line_ends_and_compression(spark, tmp_
     (tmp_path / "windows.jsonl").write_bytes("\r\n".join([*texts, ""]).encode())
     (tmp_path / "packed.jsonl.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        found = rows_of(read_lines(spark, tmp_path))
-    assert [row[1:] for row in found] == list(enumerate(texts, start=1)) * 3
+        found = rows_of(number_lines(read_lines(spark, tmp_path, run_id=1)))
+    expected = [
+        (line["byte_offset"], 1, line["line_text"], line_no)
+        for line_no, line in enumerate(file_lines(texts), start=1)
+    ]
+    assert [row[1:] for row in found] == expected * 3
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_lines(spark, tmp_path / "missing")
+        read_lines(spark, tmp_path / "missing", run_id=1)
 
 
 @pytest.fixture(scope="module")
