@@ -67,8 +67,8 @@ def error_causes(
         .select("response_id", "status_code", F.posexplode("messages").alias("place", "message"))
         .withColumns({"words": _words("message"), "status_kind": status_kind})
     )
-    variants = materialize(_with_wordings(messages, glossary))
-    wordings = variants.groupBy(*_WORDING).agg(
+    lists = materialize(_with_wordings(messages, glossary))
+    wordings = lists.groupBy(*_WORDING).agg(
         F.sum("count").alias("count"), F.min("example").alias("example")
     )
     clustered = materialize(_clustered(wordings, max_causes, min_likeness))
@@ -76,7 +76,7 @@ def error_causes(
         F.max(F.struct("count", "example"))["example"].alias("cause_example"),
         F.sum("count").alias("cause_messages"),
     )
-    labelled = attach(variants, clustered.drop("count").join(causes, "cause_id"), _WORDING)
+    labelled = attach(lists, clustered.drop("count").join(causes, "cause_id"), _WORDING)
     return attach(messages, labelled, ["words", "status_kind"]).select(
         "response_id",
         (F.col("place") + 1).alias("message_no"),
@@ -101,23 +101,23 @@ def _with_wordings(messages: DataFrame, glossary: Mapping[str, tuple[str, ...]])
     terms = F.array_except(translated, F.split(F.lit(fillers), " "))
     # A digest stands for the list while its words are rows, lest each of them carry the whole list.
     digest = F.sha2(F.concat_ws(" ", "status_kind", "words"), 256)
-    variants = materialize(
+    lists = materialize(
         messages.groupBy("words", "status_kind").agg(
-            F.count("*").alias("count"), F.min("message").alias("example"), digest.alias("variant")
+            F.count("*").alias("count"), F.min("message").alias("example"), digest.alias("digest")
         )
     )
-    uses = variants.select("variant", "count", F.posexplode_outer(terms).alias("place", "word"))
+    uses = lists.select("digest", "count", F.posexplode_outer(terms).alias("place", "word"))
     frequencies = uses.groupBy("word").agg(F.sum("count").alias("frequency"))
     described = (
         attach(uses, frequencies, ["word"])
-        .groupBy("variant")
+        .groupBy("digest")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", "word", "frequency"))).alias("uses"),
             F.median("frequency").alias("typical"),
         )
     )
     telling = F.filter("uses", lambda use: use["frequency"] * VALUE_RARITY > F.col("typical"))
-    return variants.join(described.select("variant", telling["word"].alias("wording")), "variant")
+    return lists.join(described.select("digest", telling["word"].alias("wording")), "digest")
 
 
 def _with_features(wordings: DataFrame) -> DataFrame:

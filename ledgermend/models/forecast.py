@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermend.operators.joins import having_key
+from ledgermend.operators.joins import pick
 from ledgermend.operators.status import ever_failed
 from ledgermend.schemas import SOURCE
 from ledgermend.sources.tables import Tables
@@ -25,7 +25,7 @@ def daily_failures(payments: DataFrame, feed: DataFrame) -> DataFrame:
     """The distinct payments that ever failed, as `actual`, by source and `day` of creation."""
     day = F.col("payment_create_dt").cast("date").alias("day")
     created = payments.select("payment_id", SOURCE, day).dropna()
-    failed = having_key(created, ever_failed(payments, feed), ["payment_id"])
+    failed = pick(created, ever_failed(payments, feed), ["payment_id"])
     return failed.groupBy(SOURCE, "day").agg(F.count_distinct("payment_id").alias("actual"))
 
 

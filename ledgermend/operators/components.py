@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.storage.sinks import write_table
 from ledgermend.storage.workspace import materialize, scratch_folder
 
@@ -30,8 +30,8 @@ def links_through(members: DataFrame, shared: Sequence[str], hubs: DataFrame) ->
 
     A value shared by n nodes gives n - 1 links rather than all pairs.
     """
-    linked = attach(members, hubs, shared, "inner").where(F.col("node") != F.col("parent"))
-    return linked.select("node", "parent").distinct()
+    linked = look_up(members, materialize(hubs), shared, "inner")
+    return linked.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

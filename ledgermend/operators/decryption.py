@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_values import json_has, json_string, json_text, with_json
 from ledgermend.functions.text import looks_encrypted
 from ledgermend.operators.dispatch import DECRYPTION_LIMITS, Limits, call_service
-from ledgermend.operators.joins import attach, broadcast_if_small, having_key, lacking_key
+from ledgermend.operators.joins import having_key, lacking_key, look_up
 from ledgermend.services import Service
 from ledgermend.storage.workspace import materialize
 
@@ -53,20 +53,22 @@ class Decryptor:
         it cannot decrypt is kept as it is.
         """
         tokens = rows.select(F.col(column).alias("token")).where(looks_encrypted("token"))
-        answers = broadcast_if_small(materialize(self._answers(tokens.distinct()))).select(
-            F.col("token").alias(column), F.struct("value").alias("_answer")
+        answers = materialize(self._answers(tokens.distinct())).select(
+            F.col("token").alias(column),
+            F.col("value").alias("_answer"),
+            F.lit(True).alias("_is_resolved"),
         )
-        is_resolved = F.isnotnull("_answer")
-        email = F.when(is_resolved, F.col("_answer.value")).otherwise(F.col(column))
+        is_resolved = F.col("_is_resolved")
+        email = F.when(is_resolved, F.col("_answer")).otherwise(F.col(column))
         resolution = (
             F.when(is_resolved, "resolved")
             .when(looks_encrypted(column), "unresolved")
             .otherwise("plain")
         )
         return (
-            attach(rows, answers, [column])
+            look_up(rows, answers, [column])
             .withColumns({"customer_email": email, "resolution": resolution})
-            .drop("_answer")
+            .drop("_answer", "_is_resolved")
         )
 
     def decrypt(self, rows: DataFrame, column: str = "email_adrs") -> DataFrame:

@@ -1,15 +1,52 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Except in a semi join the other side, the facts, has one row per key, so no join multiplies rows.
+`look_up` is for rows that come straight from storage, and salts their hot keys itself. `attach` is
+for rows in the middle of a plan, which it would be costly to measure, and leaves that to Spark.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.storage.workspace import materialize
+from ledgermend.tuning import BROADCAST_BYTES, PIECES_PER_TASK, task_share
+
 # What a row takes in memory for each field and for itself, apart from the bytes of its texts.
 _FIELD_BYTES = 16
+# Hot keys are recognised from about this many probes per task.
+_PROBES_PER_TASK = 200
+
+
+def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join stored rows to stored facts. Both may be read more than once.
+
+    Facts that measure small are broadcast, and the rows are not shuffled at all. Otherwise the rows
+    of each hot key are spread over as many salts as they need, and only that key's fact is copied.
+    Keys are weighed in rows, because a flood of copies compresses too well to stand out in bytes.
+    """
+    if _size_in_memory(facts) <= BROADCAST_BYTES.of(facts.sparkSession):
+        return attach(rows, F.broadcast(facts), keys, how)
+    if rows.isStreaming:
+        return attach(rows, facts, keys, how)
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = attach(side, hot_keys, keys, nulls_match=True)
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def pick(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in `others`: `having_key` by way of `look_up`."""
+    return look_up(rows, materialize(others.select(*keys).distinct()), keys, "left_semi")
 
 
 def attach(
@@ -19,12 +56,10 @@ def attach(
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join rows with any skew to `facts`, which has at most one row per key.
+    """Join rows to facts lazily, in a way that lets adaptive execution split a hot key.
 
-    Spark broadcasts the facts if they turn out small, and otherwise adaptive execution splits the
-    partition of a hot key over many tasks. It only does that when the join has shuffles of its own,
-    which is not so next to an aggregation by the same key. Null-safe equality partitions by a
-    derived key and so always gives the join its own shuffles.
+    It only does that when the join has shuffles of its own, which is not so next to an aggregation
+    by the same key. Null-safe equality partitions by a derived key, and so always has them.
     """
     if not nulls_match:
         facts = facts.dropna(subset=list(keys))
@@ -33,25 +68,6 @@ def attach(
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure flat, materialized rows, and mark them for broadcast if the session's limit allows.
-
-    Spark itself learns the size of computed rows only when it is already shuffling both sides. For
-    a join to a wide table, knowing it beforehand saves that table's shuffle.
-    """
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string")
-    row_bytes = sum(texts, F.lit(_FIELD_BYTES * (1 + len(stored.columns))))
-    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= _broadcast_limit(stored.sparkSession) else stored
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for automatic broadcasts in bytes; negative if they are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def having_key(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`. A key with a null never does."""
     return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
@@ -75,3 +91,23 @@ def within_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a long history that share a key with a small batch."""
     return having_key(within_range(stored, batch, keys[0]), batch, keys)
+
+
+def _size_in_memory(facts: DataFrame) -> int:
+    """Bytes, for rows of numbers, times, texts and arrays of texts."""
+    texts = [name for name, sql_type in facts.dtypes if "string" in sql_type]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (1 + len(facts.columns))
+    return facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than a task's share, with their number of salts.
+
+    There are thus no more of them than tasks. A wrong estimate costs time, never a row.
+    """
+    share = task_share(rows.sparkSession, rows.count())
+    fraction = min(1.0, _PROBES_PER_TASK / share)
+    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
+    shares = F.col("count") / (fraction * share)
+    salts = F.ceil(PIECES_PER_TASK * shares).cast("int").alias("_salts")
+    return materialize(counts.where(shares > 1).select(*keys, salts))

@@ -16,14 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermend.storage.workspace import materialize
-
-# A group of up to this many rows is never worth slicing.
-SMALL_GROUP_SETTING = "spark.ledgermend.smallGroupRows"
-SMALL_GROUP_ROWS = 10_000
+from ledgermend.tuning import PIECES_PER_TASK, task_share
 
 SLICE = "_slice"
-# Slices reach the window's tasks by hash, which is even only if each task gets several.
-_SLICES_PER_TASK = 4
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -147,13 +142,10 @@ class OrderedGroups:
 
 def _slices_needed(rows: DataFrame, keys: Sequence[str]) -> int:
     """How many slices to cut: none, unless a group is larger than a task's even share."""
-    settings = rows.sparkSession.conf
-    small = int(settings.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*keys).count()
     largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    share = max(small, total / tasks)
-    return 0 if largest <= share else math.ceil(_SLICES_PER_TASK * total / share)
+    share = task_share(rows.sparkSession, total)
+    return 0 if largest <= share else math.ceil(PIECES_PER_TASK * total / share)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -51,7 +51,7 @@ def calls_per_payment(calls: DataFrame) -> DataFrame:
 
 def confirmed_payments(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """The distinct ids of payments that the service accepted at least once."""
-    accepted = responses.where(is_posted()).select(*REQUEST_KEY)
+    accepted = responses.where(is_posted()).select(*REQUEST_KEY).distinct()
     return with_payment_id(accepted, manifest).select("payment_id").distinct()
 
 

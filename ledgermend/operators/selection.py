@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.text import is_approval
 from ledgermend.functions.times import timestamp_literal
+from ledgermend.operators.joins import look_up
 from ledgermend.schemas import FAILED, POSTABLE, ROUTE, STATUS, VENDOR_RULE
 
 
@@ -54,8 +55,7 @@ def eligible_rows(
 ) -> DataFrame:
     """Recent failures that have a vendor id and a rule. The payments may be a stream."""
     with_vendor_id = recent_failures(payments, criteria).where(F.isnotnull("vendor_payment_id"))
-    allowed = with_vendor_id.join(allowed_routes(rules, criteria), list(ROUTE), "left_semi")
-    return allowed.select(*POSTABLE)
+    return look_up(with_vendor_id, allowed_routes(rules, criteria), ROUTE, "left_semi")
 
 
 def eligible_payments(
@@ -67,7 +67,8 @@ def eligible_payments(
 
 def of_approved_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to a run which somebody approved."""
-    return rows.join(runs.where(is_approval("approval_answer")), "run_id", "left_semi")
+    approved = runs.where(is_approval("approval_answer")).select("run_id")
+    return look_up(rows, approved, ["run_id"], "left_semi")
 
 
 def select_with_sql(

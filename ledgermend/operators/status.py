@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import look_up
 from ledgermend.operators.ordering import (
     OrderedGroups,
     max_before,
@@ -21,16 +21,16 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 
 def with_new_status(payments: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give every row of a payment its `new_status` from `updates`, which has one row per id.
+    """Give every row of a payment its `new_status` from stored `updates`, one per id.
 
     The former status is kept as `old_status`, and the other columns of the updates are added.
     """
     statuses = {"old_status": F.col(STATUS), STATUS: F.coalesce("new_status", STATUS)}
-    return attach(payments, updates, ["payment_id"]).withColumns(statuses).drop("new_status")
+    return look_up(payments, updates, ["payment_id"]).withColumns(statuses).drop("new_status")
 
 
 def settle(payments: DataFrame, payment_ids: DataFrame) -> DataFrame:
-    """Settle every row of the payments with these distinct ids, whatever its status was."""
+    """Settle every row of the payments with these stored ids, whatever its status was."""
     updates = payment_ids.select("payment_id", F.lit(SETTLED).alias("new_status"))
     return with_new_status(payments, updates)
 

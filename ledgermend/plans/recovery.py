@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.operators.decryption import Decryptor
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
 from ledgermend.operators.envelope import build_requests, normalized_card_type, request_json
-from ledgermend.operators.joins import attach, having_key, lacking_key
+from ledgermend.operators.joins import attach, lacking_key, pick
 from ledgermend.operators.lines import valid_requests
 from ledgermend.operators.responses import latest_call, manifest_entries
 from ledgermend.operators.selection import is_failed, of_approved_runs
@@ -68,7 +68,7 @@ def rebuild_requests(
     due = payments.where(is_failed() & F.isnotnull("payment_amt")).select(*POSTABLE)
     details = F.struct(*(name for name in POSTABLE if name != "payment_id"))
     versions = (
-        having_key(due, lost, ["payment_id"])
+        pick(due, lost, ["payment_id"])
         .distinct()
         .groupBy("payment_id")
         .agg(F.count("*").alias("versions"), F.min(details).alias("payment"))

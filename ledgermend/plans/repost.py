@@ -62,11 +62,7 @@ def send_run(run: RunFolder, posting: Service, limits: Limits = POSTING_LIMITS)
 
     A damaged line fails the job before the first call.
     """
-    state = run.state()
-    if not state.is_staged:
-        raise ValueError(f"run {run.run_id} is not staged")
-    if not state.is_sending:
-        run.record(is_sending=True)
+    run.begin_sending()
     lines = run.spark.read.text(run.requests).select(
         F.lit(run.run_id).cast("bigint").alias("run_id"), F.col("value").alias("line_text")
     )

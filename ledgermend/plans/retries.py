@@ -9,7 +9,7 @@ from ledgermend.functions.http_status import is_down, is_posted, is_transient
 from ledgermend.functions.text import ID_DIGITS, fully_matches
 from ledgermend.functions.times import HOUR, interval
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
-from ledgermend.operators.joins import having_key
+from ledgermend.operators.joins import having_key, look_up
 from ledgermend.operators.responses import calls_per_payment, each_call, linked_calls
 from ledgermend.operators.selection import is_failed
 from ledgermend.schemas import REQUEST_KEY
@@ -55,7 +55,7 @@ def queue_retries(
 
     is_retry = F.col("action") == "retry"
     last_calls = queue.where(is_retry).select(F.col("last_response_id").alias("response_id"))
-    requests = each_call(having_key(responses, last_calls, ["response_id"]), "request")
+    requests = each_call(look_up(responses, last_calls, ["response_id"], "left_semi"), "request")
     # In JSON a raw line break can only be white space, so this keeps each request on one line.
     lines = requests.select(F.translate("request", "\r\n", "  "))
     run_together(

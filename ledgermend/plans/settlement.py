@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.operators.joins import attach, broadcast_if_small
+from ledgermend.operators.joins import look_up
 from ledgermend.operators.responses import confirmed_payments
 from ledgermend.operators.status import (
     change,
@@ -35,7 +35,7 @@ def settle_confirmed(
     confirmed = materialize(confirmed_payments(responses, manifest))
     run_together(
         run.spark,
-        lambda: run.payment_snapshot().replace(settle(payments, broadcast_if_small(confirmed))),
+        lambda: run.payment_snapshot().replace(settle(payments, confirmed)),
         lambda: write_lines(script_for(confirmed), run.final_script, replace=True),
     )
     return confirmed
@@ -51,19 +51,24 @@ def merge_feed(
     """
     last_changes = effective_changes(feed).groupBy("payment_id").agg(F.max(change()).alias("last"))
     updates = last_changes.select("payment_id", "last.*").withColumnRenamed(STATUS, "new_status")
-    merged = with_new_status(payments, broadcast_if_small(materialize(updates)))
+    merged = with_new_status(payments, materialize(updates))
 
-    known = payments.select("payment_id", F.lit(True).alias("is_known")).distinct()
-    reason = F.when(F.isnull(STATUS), "no_status").when(F.isnull("is_known"), "unknown_payment")
-    checked = attach(feed, known, ["payment_id"]).select(*feed.columns, reason.alias("reason"))
     run_together(
         snapshot.spark,
         lambda: snapshot.replace(merged),
-        lambda: write_table(checked.dropna(subset="reason").distinct(), quarantine_path),
+        lambda: write_table(_unusable_changes(feed, payments), quarantine_path),
     )
     return merged
 
 
+def _unusable_changes(feed: DataFrame, payments: DataFrame) -> DataFrame:
+    in_feed, known = (table.select("payment_id").distinct() for table in (feed, payments))
+    unknown = materialize(in_feed.join(known, "payment_id", "left_anti"))
+    checked = look_up(feed, unknown.withColumn("reason", F.lit("unknown_payment")), ["payment_id"])
+    reason = F.when(F.isnull(STATUS), "no_status").otherwise(F.col("reason"))
+    return checked.withColumn("reason", reason).dropna(subset="reason").distinct()
+
+
 def write_status_history(feed: DataFrame, path: str) -> DataFrame:
     """Store each payment's status periods, which follow each other without gap or overlap."""
     return write_table(status_periods(feed).drop("first_change_id", "next_status"), path)

@@ -27,7 +27,7 @@ from ledgermend.sources.text_files import read_requests
 from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
-from ledgermend.storage.workspace import new_folder
+from ledgermend.storage.workspace import materialize, new_folder
 
 
 def stage_run(
@@ -43,37 +43,31 @@ def stage_run(
     Returns the staged requests as read back from the files: `payment_id`, the exact `payment_amt`
     and one column per request field.
     """
-    state = run.state()
-    if state.is_sending:
-        raise ValueError(f"run {run.run_id} has begun sending; staging again could shift its ids")
+    run.begin_staging()
     selection = selection.toDF(*(name.lower() for name in selection.columns))
-    checked = selection.withColumn("reject_reason", _reject_reason(selection.columns))
-    # Nulls sort first, so the rejects come last and leave no gaps among the ids.
-    numbered, row_count = number_rows(checked, ["reject_reason", *selection.columns], "position")
-    request_id = (F.col("position") + options.first_request_id).cast("string")
-    accepted = numbered.where(F.isnull("reject_reason")).withColumn("request_id", request_id)
+    checked = materialize(selection.withColumn("reject_reason", _reject_reason(selection.columns)))
+    is_rejected = F.isnotnull("reject_reason")
+    numbered, request_count = number_rows(checked.where(~is_rejected), selection.columns, "_place")
+    request_id = (F.col("_place") + options.first_request_id).cast("string")
+    accepted = numbered.withColumn("request_id", request_id)
     instant = timestamp_literal(options.instant)
     manifest = _manifest(accepted, run, instant)
     prepared = _full_profile(accepted, decryptor) if decryptor else accepted
     requests = build_requests(prepared, instant, options.origin_address, options.zone)
-
-    if state.is_staged:
-        run.record(is_staged=False)
-    if row_count:
-        lines = requests.select(request_json())
-        rejects = numbered.where(F.isnotnull("reject_reason")).drop("position")
-        writes = [
-            lambda: write_table(manifest, run.manifest, replace=True),
-            lambda: write_lines(lines, run.requests, replace=True),
-            lambda: write_table(rejects, run.rejects, replace=True),
-        ]
-        if decryptor and "payment_id" in selection.columns:
-            script = script_for(numbered)
-            writes.append(lambda: write_lines(script, run.proposed_script, replace=True))
-        manifest, *_ = run_together(run.spark, *writes)
-        run.record(is_staged=True, free_request_id=options.first_request_id + row_count)
-        requests = read_requests(run.spark, [run.requests], dict(requests.dtypes))
-    return with_manifest(requests, manifest)
+    if request_count == 0 and checked.isEmpty():
+        return with_manifest(requests, manifest)
+
+    writes = [
+        lambda: write_table(manifest, run.manifest, replace=True),
+        lambda: write_lines(requests.select(request_json()), run.requests, replace=True),
+        lambda: write_table(checked.where(is_rejected), run.rejects, replace=True),
+    ]
+    if decryptor and "payment_id" in selection.columns:
+        writes.append(lambda: write_lines(script_for(checked), run.proposed_script, replace=True))
+    stored_manifest, *_ = run_together(run.spark, *writes)
+    run.finish_staging(next_request_id=options.first_request_id + request_count)
+    stored_requests = read_requests(run.spark, [run.requests], dict(requests.dtypes))
+    return with_manifest(stored_requests, stored_manifest)
 
 
 def with_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:

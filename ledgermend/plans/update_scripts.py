@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.http_status import is_rejected
 from ledgermend.functions.statements import settled_payment_id, update_statement
 from ledgermend.functions.text import trimmed
-from ledgermend.operators.joins import attach, broadcast_if_small
+from ledgermend.operators.joins import look_up
 from ledgermend.operators.selection import eligible_payments, of_approved_runs
 from ledgermend.operators.status import settle
 from ledgermend.plans.rehearsal import rehearsal_run, rehearsal_snapshot
@@ -49,14 +49,13 @@ def apply_scripts(
     unusable = lines.where(F.isnull("payment_id") & (trimmed("line_text") != "")).drop("payment_id")
     per_id = lines.groupBy("payment_id").agg(F.count("payment_id").alias("statements"))
     named = materialize(per_id.where("statements > 0"))
-    named_ids = broadcast_if_small(named.select("payment_id"))
     run_together(
         snapshot.spark,
-        lambda: snapshot.replace(settle(payments, named_ids)),
+        lambda: snapshot.replace(settle(payments, named)),
         lambda: write_table(unusable, quarantine_path),
     )
     rows_per_id = (
-        attach(payments, named_ids, ["payment_id"], "left_semi")
+        look_up(payments, named, ["payment_id"], "left_semi")
         .groupBy("payment_id")
         .agg(
             F.count("*").alias("matched_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.numbers import money_sum
 from ledgermend.operators.copies import without_copies
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import look_up
 from ledgermend.operators.selection import Criteria, allowed_routes, eligible_payments, is_failed
 from ledgermend.schemas import ACCOUNT, ROUTE, STATUS, VENDOR_RULE
 from ledgermend.sources.tables import Tables
@@ -18,9 +18,7 @@ def ineligibility_reasons(
 ) -> DataFrame:
     """For each distinct failed row, the first filter of a full run that it fails, if any."""
     routes = allowed_routes(rules, criteria).distinct().withColumn("has_rule", F.lit(True))
-    tested = ("billing_application_cd", "payment_create_dt", "vendor_payment_id", *ROUTE)
-    failed = payments.where(F.col(STATUS) == criteria.status)
-    failed = without_copies(failed, "payment_id", "payment_amt", *tested)
+    failed = look_up(payments.where(F.col(STATUS) == criteria.status), routes, ROUTE)
     is_billed_here = criteria.is_billed_here().eqNullSafe(True)
     is_recent = criteria.is_recent().eqNullSafe(True)
     reason = (
@@ -31,12 +29,9 @@ def ineligibility_reasons(
         .when(F.isnull("payment_amt"), "no_amount")
         .otherwise("eligible")
     )
-    return attach(failed, routes, ROUTE).select(
-        "payment_id",
-        "payment_amt",
-        reason.alias("reason"),
-        (is_billed_here & is_recent & F.isnotnull("payment_amt")).alias("in_basic_export"),
-    )
+    in_basic_export = is_billed_here & is_recent & F.isnotnull("payment_amt")
+    verdicts = {"reason": reason, "in_basic_export": in_basic_export}
+    return without_copies(failed.withColumns(verdicts), "payment_id", "payment_amt", *verdicts)
 
 
 def rule_coverage(payments: DataFrame, rules: DataFrame, rule: str = VENDOR_RULE) -> DataFrame:

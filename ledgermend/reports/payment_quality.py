@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.operators.copies import without_copies
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.medians import exact_medians
 from ledgermend.operators.selection import is_failed
 from ledgermend.schemas import ACCOUNT, POSTABLE
@@ -51,13 +51,13 @@ def column_profile(table: DataFrame) -> DataFrame:
 def conflicting_payments(payments: DataFrame) -> DataFrame:
     """Ids with several rows, how many versions these are, and the columns in which they differ."""
     rows_per_id = payments.groupBy("payment_id").agg(F.count("*").alias("row_count"))
-    repeated = attach(payments, rows_per_id.where("row_count > 1"), ["payment_id"], "inner")
+    repeated = materialize(rows_per_id.where("row_count > 1"))
 
     def name_if_differing(name: str) -> Column:
         # Inside a struct a null is a value like any other.
         return F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
 
-    versions = repeated.distinct()
+    versions = look_up(payments, repeated, ["payment_id"], "inner").distinct()
     compared = versions.groupBy("payment_id", "row_count").agg(
         F.count("*").alias("version_count"),
         F.concat_ws(",", *map(name_if_differing, payments.columns)).alias("differing_columns"),
@@ -85,7 +85,7 @@ def unusual_amounts(payments: DataFrame, min_history: int = 8, deviations: int =
     deviation = F.abs(F.col("payment_amt") - F.col("median_amt"))
     centred = [ACCOUNT, "median_amt"]
     distances = (
-        attach(amounts, medians, [ACCOUNT], "inner")
+        look_up(amounts, medians, [ACCOUNT], "inner")
         .groupBy(*centred, deviation.alias("deviation"))
         .agg(F.sum("count").alias("count"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_documents import json_paths
 from ledgermend.functions.json_values import json_is_filled, json_shape
 from ledgermend.operators.envelope import field_path, typed_field
-from ledgermend.operators.joins import attach, having_key, lacking_key
+from ledgermend.operators.joins import attach, lacking_key, look_up, pick
 from ledgermend.operators.lines import (
     BAD_SHAPE,
     BLANK,
@@ -33,7 +33,7 @@ def load_counts(lines: DataFrame) -> DataFrame:
     """
     line_class = F.col("line_class")
     bad_offset = F.when(line_class.isin(MALFORMED, BAD_SHAPE), F.col("byte_offset"))
-    files = (
+    files = materialize(
         classify_lines(lines)
         .groupBy("file_name")
         .agg(
@@ -47,7 +47,7 @@ def load_counts(lines: DataFrame) -> DataFrame:
     )
     is_up_to_first_bad = F.col("byte_offset") <= F.col("first_bad_offset")
     return (
-        attach(lines.select(*_LINE_KEY), files, ["file_name"], "inner")
+        look_up(lines.select(*_LINE_KEY), files, ["file_name"], "inner")
         .groupBy(*files.columns)
         .agg(F.sum(is_up_to_first_bad.cast("int")).alias("first_bad_line"))
         .withColumn("sendable", F.col("valid_lines") > 0)
@@ -101,7 +101,7 @@ def link_orphans(lines: DataFrame, manifest: DataFrame, payments: DataFrame) ->
             F.count("*").alias("candidates"),
             F.when(F.count("*") == 1, F.min("payment_id")).alias("payment_id"),
         )
-        candidates = having_key(payments.select(*key, "payment_id").dropna(), orphans, key)
+        candidates = pick(payments.select(*key, "payment_id").dropna(), orphans, key)
         linked = attach(linked, candidates.distinct().groupBy(*key).agg(match.alias(method)), key)
     return (
         linked.withColumn("match", F.coalesce("vendor_id", "account_order"))

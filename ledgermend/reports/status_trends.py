@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.times import HOUR, epoch_micros
-from ledgermend.operators.joins import having_key
+from ledgermend.operators.joins import pick
 from ledgermend.operators.medians import exact_medians
 from ledgermend.operators.ordering import OrderedGroups, max_before, min_after
 from ledgermend.operators.responses import linked_calls
@@ -104,7 +104,7 @@ def statuses_when_sent(responses: DataFrame, manifest: DataFrame, feed: DataFram
     )
     known_at = F.greatest("changed_at", "received_at")
     appearances = F.stack(F.lit(2), "changed_at", F.lit(False), known_at, F.lit(True))
-    changes = having_key(effective_changes(feed, "received_at"), calls, ["payment_id"]).select(
+    changes = pick(effective_changes(feed, "received_at"), calls, ["payment_id"]).select(
         "payment_id",
         appearances.alias("at", "has_arrived"),
         F.lit(False).alias("is_call"),

@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     # Joins leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Requests compress tenfold and are costly to parse, so even few shuffled bytes deserve a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stream plans the same dozens of stages in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Checkpoints can hold decrypted addresses, and a stream makes new ones with every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every column expression costs more than planning the query.

@@ -11,17 +11,13 @@ from ledgermend.schemas import Layout, ddl
 from ledgermend.sources.tables import LAYOUTS, Tables
 from ledgermend.storage.files import Location
 from ledgermend.storage.workspace import new_folder
-
-# The most file data in one micro-batch. A backlog is worked off in as many batches as it takes.
-BATCH_BYTES_SETTING = "spark.ledgermend.batchBytes"
-BATCH_BYTES = 16 << 30
+from ledgermend.tuning import BATCH_BYTES
 
 
 def watch_folder(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The rows of the Parquet files in a folder, oldest file first, and of those yet to come."""
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    reader = spark.readStream.schema(ddl(layout)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(str(path))
+    reader = spark.readStream.schema(ddl(layout))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(str(path))
 
 
 def table_feed(tables: Tables, name: str) -> DataFrame:

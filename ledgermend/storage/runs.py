@@ -16,14 +16,11 @@ _STATE_FILE = "state.json"
 
 @dataclass(frozen=True)
 class RunState:
-    """How far a run has come. Its files may be relied on only while it `is_staged`.
-
-    All its request ids are below `free_request_id`.
-    """
+    """How far a run has come. Its files may be relied on only while it `is_staged`."""
 
     is_staged: bool = False
     is_sending: bool = False
-    free_request_id: int | None = None
+    next_request_id: int | None = None
 
 
 def _part(name: str) -> property:
@@ -62,8 +59,23 @@ class RunFolder:
         record = self._state_file()
         return RunState(**json.loads((record.exists() and record.read_text()) or "{}"))
 
-    def record(self, **changes: bool | int) -> None:
-        self._state_file().write_text(json.dumps(asdict(replace(self.state(), **changes))))
+    def begin_staging(self) -> None:
+        """Withdraw what is staged. Once a run is being sent, its request ids must not shift."""
+        state = self.state()
+        if state.is_sending:
+            raise ValueError(f"run {self.run_id} has begun sending and cannot be staged again")
+        if state.is_staged:
+            self._record(RunState())
+
+    def finish_staging(self, next_request_id: int) -> None:
+        self._record(RunState(is_staged=True, next_request_id=next_request_id))
+
+    def begin_sending(self) -> None:
+        state = self.state()
+        if not state.is_staged:
+            raise ValueError(f"run {self.run_id} is not staged")
+        if not state.is_sending:
+            self._record(replace(state, is_sending=True))
 
     def read_manifest(self) -> DataFrame:
         return self.spark.read.parquet(self.manifest)
@@ -72,5 +84,8 @@ class RunFolder:
         """The payment table as it stands once the run is closed."""
         return StoredTable(self.spark, f"{self.path}/payment_snapshot", PAYMENT)
 
+    def _record(self, state: RunState) -> None:
+        self._state_file().write_text(json.dumps(asdict(state)))
+
     def _state_file(self) -> Location:
         return Location(self.spark, f"{self.path}/{_STATE_FILE}")

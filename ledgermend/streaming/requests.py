@@ -61,7 +61,7 @@ class RequestStager(StreamJob):
             return
         options = RequestOptions(datetime.now(UTC), self.origin_address)
         if earlier := self.runs():
-            options = replace(options, first_request_id=earlier[-1].state().free_request_id)
+            options = replace(options, first_request_id=earlier[-1].state().next_request_id)
         stage_run(batch, run, options, self.decryptor)
 
     def runs(self) -> list[RunFolder]:

@@ -136,10 +136,11 @@ class StuckPaymentAlerts(StreamJob):
         old_clock = self.clock.read(before=batch_id)
         times = batch.select("changed_at").union(old_clock)
         new_clock = times.agg(F.max("changed_at").alias("changed_at"))
+        new_changes = batch.distinct().sortWithinPartitions("payment_id")
         run_together(
             self.spark,
             lambda: self.clock.replace(new_clock, batch_id),
-            lambda: self.changes.append(batch.sortWithinPartitions("payment_id"), batch_id),
+            lambda: self.changes.append(new_changes, batch_id),
         )
         was_overdue, is_overdue = self._overdue_by(old_clock), self._overdue_by(self.clock.read())
 

@@ -6,7 +6,7 @@ from importlib.resources import files
 import pytest
 
 from ledgermend.catalog import entry_points
-from ledgermend.operators.ordering import SMALL_GROUP_SETTING
+from ledgermend.tuning import BROADCAST_BYTES, SMALL_GROUP_ROWS
 from tests.support import assert_matches_sql, settings
 
 ENTRY_POINTS = entry_points()
@@ -14,7 +14,8 @@ STATED_IN_SQL = sorted({file.stem for file in files("ledgermend").rglob("*.sql")
 
 # Conditions under which small tables take the paths that large ones do, in a zone other than UTC.
 AS_IF_LARGE = {
-    SMALL_GROUP_SETTING: "0",
+    SMALL_GROUP_ROWS.key: "0",
+    BROADCAST_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",

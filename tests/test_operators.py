@@ -1,6 +1,7 @@
 """The general operators, against brute force and with one key that holds most rows."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -15,7 +16,6 @@ from ledgermend.operators.copies import without_copies
 from ledgermend.operators.medians import exact_medians
 from ledgermend.operators.ordering import (
     SLICE,
-    SMALL_GROUP_SETTING,
     OrderedGroups,
     max_before,
     min_after,
@@ -25,7 +25,7 @@ from ledgermend.operators.ordering import (
     sum_before,
 )
 from ledgermend.reports.duplicate_charges import duplicate_charges
-from ledgermend.storage.workspace import materialize
+from ledgermend.tuning import BROADCAST_BYTES, SMALL_GROUP_ROWS
 from tests.support import (
     at,
     final_plan,
@@ -47,7 +47,7 @@ def test_running_aggregates_are_the_same_sliced_or_not(spark, small_group):
     rows.append(("lone", 0, None))
     table = frame(spark, {"key": "string", "place": "int", "x": "int"}, rows + rows[:50])
     x = F.col("x")
-    with settings(spark, {SMALL_GROUP_SETTING: small_group}):
+    with settings(spark, {SMALL_GROUP_ROWS.key: small_group}):
         groups = OrderedGroups.of(table, ["key"], ["place"], distinct=True)
     assert (SLICE in groups.frame.columns) == (small_group == "0")
     found = groups.annotate(
@@ -95,7 +95,7 @@ def test_medians_are_exact(spark):
     groups[500] = [Decimal("9999999999999000.00") + Decimal(n) / 100 for n in range(500)]
     rows = [(key, value) for key, values in groups.items() for value in values]
     counts = frame(spark, {"key": "int", "x": "decimal(18,2)"}, rows).groupBy("key", "x").count()
-    with settings(spark, {SMALL_GROUP_SETTING: "0"}):
+    with settings(spark, {SMALL_GROUP_ROWS.key: "0"}):
         found = rows_of(exact_medians(counts, ["key"], "x", "median"))
     assert found == [(size, statistics.median(values), size) for size, values in groups.items()]
 
@@ -160,16 +160,24 @@ def test_a_hot_key_is_split_even_between_aggregations_by_that_key(spark):
     assert "skew=true" not in plain
 
 
-@pytest.mark.parametrize(
-    ("limit", "text_length", "is_small"), [("10k", 1, True), ("10k", 1000, False), ("-1", 1, False)]
-)
-def test_facts_are_broadcast_only_if_they_measure_small(spark, limit, text_length, is_small):
-    rows = spark.range(10_000)
-    facts = rows.groupBy((F.col("id") % 100).alias("id")).agg(F.max(F.lit("x" * text_length)))
-    never_later = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit, **never_later}):
-        sized = joins.broadcast_if_small(materialize(facts.toDF("id", "text")))
-        assert ("Broadcast" in final_plan(joins.attach(rows, sized, ["id"]))) == is_small
+@pytest.mark.parametrize(("text_length", "join"), [(1, "BroadcastHash"), (1000, "SortMerge")])
+def test_facts_are_broadcast_only_if_they_measure_small(spark, text_length, join):
+    facts = spark.range(100).withColumn("text", F.lit("x" * text_length))
+    with settings(spark, {**NO_BROADCAST, BROADCAST_BYTES.key: "10000"}):
+        plan = final_plan(joins.look_up(spark.range(1000), facts, ["id"]))
+    assert re.findall(r"(\w+)Join .*_fact_id", plan) == [join]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_nulls_and_changes_no_row(spark, how):
+    key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END").alias("key")
+    rows = spark.range(60_000, numPartitions=32).select(key)
+    facts = spark.range(0, 60_000, 2).selectExpr("id AS key", "-id AS fact")
+    unaided = {**NO_BROADCAST, BROADCAST_BYTES.key: "0", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = joins.look_up(rows, facts, ["key"], how)
+        assert max(Counter(values_of(joined, F.spark_partition_id())).values()) < 15_000
+        assert rows_of(joined) == rows_of(rows.join(facts, "key", how))
 
 
 def test_a_bloom_table_grows_without_missing_a_key(spark, tmp_path):
@@ -199,6 +207,6 @@ def test_duplicate_charges_agree_with_comparing_all_pairs(spark, ids):
         payment(payment_id, masked_payment_accnt_no=card, payment_create_dt=at(seconds=second))
         for payment_id, card, second in charges
     )
-    with settings(spark, {SMALL_GROUP_SETTING: "0"}):
+    with settings(spark, {SMALL_GROUP_ROWS.key: "0"}):
         found = rows_of(duplicate_charges(payments_frame(spark, *rows)))
     assert found == [(own, len(others), min(others)) for own, others in sorted(earlier.items())]

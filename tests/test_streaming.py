@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 from ledgermend.crosscheck import expected_sql
 from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR
 from ledgermend.schemas import FAILED, MANIFEST, RESPONSE, SETTLED, STATUS_CHANGE
-from ledgermend.sources.feeds import BATCH_BYTES_SETTING, watch_folder
+from ledgermend.sources.feeds import watch_folder
 from ledgermend.sources.tables import LAYOUTS, Tables
 from ledgermend.streaming import monitors
 from ledgermend.streaming.monitors import HealthMonitor, SessionMonitor, UnansweredAlerts
 from ledgermend.streaming.requests import RequestReplayer, RequestStager, stream_stage_requests
 from ledgermend.streaming.statuses import SettlementTracker, StatusTracker, StuckPaymentAlerts
+from ledgermend.tuning import BATCH_BYTES
 from tests.support import (
     T0,
     Recorder,
@@ -174,7 +175,7 @@ def test_unanswered_requests(awkward_dir, feed_with_crash):
 @pytest.mark.parametrize("name", ["stream_response_health", "stream_unanswered_requests"])
 def test_a_backfill_in_many_batches_loses_no_row_to_the_watermark(spark, awkward_dir, name):
     one_file_per_batch = {
-        BATCH_BYTES_SETTING: "1",
+        BATCH_BYTES.key: "1",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
