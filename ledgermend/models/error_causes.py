@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.http_status import is_posted, is_rejected, outcome
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.responses import each_call, with_error_messages
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.workspace import materialize
@@ -50,6 +50,7 @@ VALUE_RARITY = 5
 TEXT_SHARE_OF_REFUSALS, TEXT_SHARE_OF_FAULTS = 0.8, 0.25
 HASHED_TERMS = 1 << 11
 
+_WORDS = ["words", "status_kind"]
 _WORDING = ["wording", "status_kind"]
 
 
@@ -76,8 +77,9 @@ def error_causes(
         F.max(F.struct("count", "example"))["example"].alias("cause_example"),
         F.sum("count").alias("cause_messages"),
     )
-    labelled = attach(lists, clustered.drop("count").join(causes, "cause_id"), _WORDING)
-    return attach(messages, labelled, ["words", "status_kind"]).select(
+    labelled = attach(lists, attach(clustered, causes, ["cause_id"]), _WORDING)
+    labels = materialize(labelled.select(*_WORDS, *causes.columns))
+    return look_up(messages, labels, _WORDS).select(
         "response_id",
         (F.col("place") + 1).alias("message_no"),
         "status_code",
@@ -102,7 +104,7 @@ def _with_wordings(messages: DataFrame, glossary: Mapping[str, tuple[str, ...]])
     # A digest stands for the list while its words are rows, lest each of them carry the whole list.
     digest = F.sha2(F.concat_ws(" ", "status_kind", "words"), 256)
     lists = materialize(
-        messages.groupBy("words", "status_kind").agg(
+        messages.groupBy(*_WORDS).agg(
             F.count("*").alias("count"), F.min("message").alias("example"), digest.alias("digest")
         )
     )

@@ -18,7 +18,7 @@ from ledgermend.functions.json_values import with_json
 from ledgermend.functions.text import ascii_lower
 from ledgermend.functions.times import timestamp_literal
 from ledgermend.operators.envelope import FIELDS, typed_field
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.responses import each_call
 from ledgermend.operators.status import ever_failed
 from ledgermend.schemas import ACCOUNT, ROUTE
@@ -61,7 +61,7 @@ class RiskModel:
 
     @classmethod
     def train(cls, cases: DataFrame, label: str, path: str) -> RiskModel:
-        """Learn from rows with the `INPUTS` and a boolean label, and store the model at a path."""
+        """Learn from stored rows with the `INPUTS` and a boolean label, and save the model."""
         cases = cases.select(*INPUTS, F.col(label).cast("int").alias("label"))
         total, positives = cases.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
         rate = (positives + 1) / (total + 2)
@@ -74,7 +74,7 @@ class RiskModel:
         others = {"cases": F.col("cases") - 1, "excess": F.col("excess") - excess}
         # One blank case of each class keeps the fit defined however few cases there are.
         blanks = cases.sparkSession.range(2, numPartitions=1).toDF("label")
-        examples = attach(cases, accounts, [ACCOUNT]).withColumns(others)
+        examples = look_up(cases, accounts, [ACCOUNT]).withColumns(others)
         # Equal cases are fitted as one with a weight, so the iterations don't read the whole data.
         features = _features()
         cells = materialize(

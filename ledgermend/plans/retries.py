@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +87,16 @@ def send_with_retries(
     posting: Service,
     max_attempts: int = MAX_ATTEMPTS,
     limits: Limits = POSTING_LIMITS,
+    pause_seconds: float = 0,
 ) -> DataFrame:
     """Send each request again while the service is down for it; returns how each one ended.
 
     Every attempt is stored before the next is derived from it, so a restart with the same log
-    carries on where it stopped.
+    carries on where it stopped. The pause before the second attempt doubles with each further one.
     """
     for attempt in range(1, max_attempts + 1):
+        if attempt > 1 and pause_seconds and not requests.isEmpty():
+            time.sleep(pause_seconds * 2 ** (attempt - 2))
         log.send(requests, posting, limits, attempt)
         faults = log.read().where((F.col("attempt") == attempt) & is_down())
         requests = faults.select(*REQUEST_KEY, "request", "call_key")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.times import SECOND, epoch_micros
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.ordering import (
     OrderedGroups,
     min_after,
@@ -78,8 +78,8 @@ def _charges_with_company(payments: DataFrame, window: int) -> DataFrame:
     )
     placed = _in_both_spans(charges, "at", window)
     is_shared = (F.min("payment_id") != F.max("payment_id")).alias("is_shared")
-    shared_spans = placed.groupBy(*_SPAN).agg(is_shared).where("is_shared")
-    return attach(placed, shared_spans, _SPAN, "left_semi").select(charges.columns).distinct()
+    shared_spans = materialize(placed.groupBy(*_SPAN).agg(is_shared).where("is_shared"))
+    return look_up(placed, shared_spans, _SPAN, "left_semi").select(charges.columns).distinct()
 
 
 def _sweep(charges: DataFrame, window: int) -> DataFrame:

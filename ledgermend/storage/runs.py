@@ -55,7 +55,7 @@ class RunFolder:
         return f"{self.root}/run-{self.run_id}"
 
     def state(self) -> RunState:
-        """The recorded state. A record that is missing or was cut short means not staged."""
+        """The recorded state; not staged if there is no record, or a stop left it empty."""
         record = self._state_file()
         return RunState(**json.loads((record.exists() and record.read_text()) or "{}"))
 

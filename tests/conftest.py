@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         # A task gets a second try, as it would on a cluster.
         "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -30,6 +29,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("ledgermend-tests", settings)
     session.sparkContext.setLogLevel("OFF")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(scratch / "checkpoints"))
     return session
 
 

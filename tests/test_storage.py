@@ -1,11 +1,11 @@
 """Stored tables and sinks, above all when a write stops or comes twice."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermend.storage.files import Location
 from ledgermend.storage.sinks import run_together, write_table
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import new_folder, scratch_folder, shared_folder
@@ -55,10 +55,12 @@ def test_a_folder_that_the_caller_names_is_never_overwritten(spark, tmp_path):
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert new_folder(spark, "x").startswith(shared)
     with scratch_folder(spark, "x") as folder:
         spark.range(1).write.parquet(folder)
-    assert not Path(folder).exists()
+        assert Location(spark, folder).exists()
+    assert not Location(spark, folder).exists()
 
 
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
