@@ -106,7 +106,7 @@ def unusual_amounts(payments: DataFrame, min_history: int = 8, deviations: int =
 
 def profile_payment_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every column of the payment table."""
-    return column_profile(Tables(spark, data_dir).payments)
+    return column_profile(Tables(spark, data_dir).read("payment", spread=True))
 
 
 def find_conflicting_payments(spark: SparkSession, data_dir: str) -> DataFrame:

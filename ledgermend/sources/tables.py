@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend import schemas
 from ledgermend.schemas import Layout, ddl
+from ledgermend.storage.files import Location
 
 LAYOUTS: dict[str, Layout] = {
     "payment": schemas.PAYMENT,
@@ -22,9 +23,12 @@ LAYOUTS: dict[str, Layout] = {
     "audit_report_line": schemas.TEXT_LINE,
 }
 
+# Spark reads no less than 4 MiB in a task, whereas this much Parquet is work enough for a parser.
+_SPLIT_BYTES, _COSTLY_TASK_BYTES = 4 << 20, 128 << 10
 
-def _table(name: str) -> property:
-    return property(lambda tables: tables.read(name), doc=f"The table `{name}`.")
+
+def _table(name: str, spread: bool = False) -> property:
+    return property(lambda tables: tables.read(name, spread), doc=f"The table `{name}`.")
 
 
 @dataclass(frozen=True)
@@ -41,12 +45,18 @@ class Tables:
     manifest = _table("request_manifest")
     responses = _table("post_response")
     decrypt_replies = _table("decrypt_reply")
-    request_lines = _table("request_line")
+    request_lines = _table("request_line", spread=True)
     script_lines = _table("update_script_line")
     report_lines = _table("audit_report_line")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(LAYOUTS[name])).parquet(self.path(name))
+    def read(self, name: str, spread: bool = False) -> DataFrame:
+        """A table. `spread` deals a small one out to idle cores, for costly work per row."""
+        table = self.spark.read.schema(ddl(LAYOUTS[name])).parquet(self.path(name))
+        if not spread:
+            return table
+        size = Location(self.spark, self.path(name)).size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _COSTLY_TASK_BYTES)
+        return table.repartition(tasks) if tasks > 2 * (size // _SPLIT_BYTES + 1) else table
