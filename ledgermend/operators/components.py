@@ -39,8 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select("node", "parent")
     with scratch_folder(links.sparkSession, "components") as folder:
         for step in count():
-            nearby = links.hint("rebalance", "parent").sortWithinPartitions("parent")
-            links = write_table(nearby.mapInArrow(_shortcut, links.schema), f"{folder}/{step}")
+            links = write_table(_shortened(links), f"{folder}/{step}")
             if _are_stars(links):
                 break
             links = _small_star(write_table(_large_star(links), f"{folder}/{step}-large"))
@@ -48,18 +47,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(links.select(members, F.col("parent").alias("component")).distinct())
 
 
+def lowest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For the nodes 0, 1, ... of a graph that one task holds, the lowest node that each reaches."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link from its parent on to that parent's own lowest parent."""
+    """Move every stored link from its parent on to that parent's own lowest parent."""
     lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
-    moved = attach(links.withColumnRenamed("parent", "via"), lowest, ["via"])
+    moved = look_up(links.withColumnRenamed("parent", "via"), materialize(lowest), ["via"])
     return moved.select("node", F.coalesce("lowest", "via").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node, and each of its other parents, to its lowest parent."""
+    """Link every node of the stored links, and each of its other parents, to its lowest parent."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    relinked = attach(links, lowest, ["node"])
+    relinked = look_up(links, materialize(lowest), ["node"])
     return relinked.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
@@ -70,17 +80,18 @@ def _are_stars(links: DataFrame) -> bool:
     return with_roots.groupBy("node").agg(is_torn).where("is_torn").isEmpty()
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Bring the links of a parent together, a large star in several ranges, and shortcut them."""
+    nearby = materialize(links).repartitionByRange("parent", "node")
+    return nearby.sortWithinPartitions("parent").mapInArrow(_shortcut, links.schema)
+
+
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the lowest node that it reaches within its own chunk of links."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
         links = pa.concat_batches(chunk)
         nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
         left, right = (pc.index_in(end, nodes).to_numpy() for end in links.columns)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            ends = root[left], root[right]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root != root[root]).any():
-                root = root[root]
+        root = lowest_reachable(left, right, len(nodes))
         children = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch([nodes.take(children), nodes.take(root[children])], links.schema)

@@ -11,6 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
 from ledgermend.storage.workspace import materialize
 from ledgermend.tuning import BROADCAST_BYTES, PIECES_PER_TASK, task_share
@@ -21,7 +30,13 @@ _FIELD_BYTES = 16
 _PROBES_PER_TASK = 200
 
 
-def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
     """Join stored rows to stored facts. Both may be read more than once.
 
     Facts that measure small are broadcast, and the rows are not shuffled at all. Otherwise the rows
@@ -29,9 +44,9 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
     Keys are weighed in rows, because a flood of copies compresses too well to stand out in bytes.
     """
     if _size_in_memory(facts) <= BROADCAST_BYTES.of(facts.sparkSession):
-        return attach(rows, F.broadcast(facts), keys, how)
+        return attach(rows, F.broadcast(facts), keys, how, nulls_match)
     if rows.isStreaming:
-        return attach(rows, facts, keys, how)
+        return attach(rows, facts, keys, how, nulls_match)
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -41,7 +56,7 @@ def look_up(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "
 
     spread = salted(rows, F.spark_partition_id() % salts)
     copied = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return attach(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return attach(spread, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def pick(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,12 +109,25 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def _size_in_memory(facts: DataFrame) -> int:
-    """Bytes, for rows of numbers, times, texts and arrays of texts."""
-    texts = [name for name, sql_type in facts.dtypes if "string" in sql_type]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _FIELD_BYTES * (1 + len(facts.columns))
+    row_bytes = _bytes_of(F.struct("*"), facts.schema)
     return facts.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
+def _bytes_of(value: Column, sql_type: DataType) -> Column:
+    """What a value takes in memory, with everything that is nested in it."""
+    content = F.lit(0).cast("long")
+    if isinstance(sql_type, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(sql_type, StructType):
+        content = sum((_bytes_of(value[each.name], each.dataType) for each in sql_type), content)
+    elif isinstance(sql_type, ArrayType):
+        element_type = sql_type.elementType
+        content = F.aggregate(value, content, lambda size, x: size + _bytes_of(x, element_type))
+    elif isinstance(sql_type, MapType | VariantType):
+        content = F.octet_length(F.to_json(value))
+    return F.zeroifnull(content) + _FIELD_BYTES
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than a task's share, with their number of salts.
 

@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend.storage.files import Location
+from ledgermend.storage.sinks import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +34,11 @@ def scratch_folder(spark: SparkSession, label: str) -> AbstractContextManager[st
     return Location(spark, shared_folder(spark)).temporary_child(label)
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Keep the rows as Parquet in the shared folder, for steps that each read a few columns."""
+    return write_table(rows, new_folder(rows.sparkSession, label))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, so that nothing recomputes them."""
     shared_folder(rows.sparkSession)
