@@ -189,8 +189,8 @@ def _host_votes(scored: DataFrame, model: TextModel) -> DataFrame:
     hosts = joined = store(hosts.withColumns(levels), "host-votes")
     for level in levels:
         votes = hosts.groupBy(level).agg(summed("votes").alias(f"{level}_votes"))
-        joined = look_up(joined, store(votes, f"{level}-votes"), [level])
-    return store(joined.drop("domain", "corpus"), "priors")
+        joined = store(look_up(joined, store(votes, f"{level}-votes"), [level]), "priors")
+    return joined.drop("domain", "corpus")
 
 
 def _judged(scored: DataFrame, hosts: DataFrame, model: TextModel, policy: Policy) -> DataFrame:
@@ -242,8 +242,9 @@ def _normalised(weights: Column) -> Column:
 
 
 def _likeliest(posterior: Column, model: TextModel) -> Column:
+    """The first language with the highest posterior; the last one, `und`, if that is null."""
     place = F.array_position(posterior, F.array_max(posterior)).cast("int")
-    return F.coalesce(F.element_at(F.lit(model.languages), place), F.lit(UNDETERMINED))
+    return F.element_at(F.lit(model.languages), F.coalesce(place, F.lit(len(model.languages))))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
