@@ -49,11 +49,12 @@ class Record:
         if not self.headers.get("content-length", "").isdecimal():
             raise ValueError(f"the record at byte {offset} has no length")
         self.length = int(self.headers["content-length"])
+        self.was_read = False
         self._stream = stream
 
     def content(self) -> tuple[str | None, bytes]:
         """The HTTP head, if the block is an HTTP message, and the payload as it was transferred."""
-        block = self._stream.read(self.length)
+        block, self.was_read = self._stream.read(self.length), True
         if len(block) < self.length:
             raise ValueError(f"the record at byte {self.offset} is cut short")
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
@@ -73,8 +74,10 @@ def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
             position += len(opening) - len(opening.lstrip(b"\r\n"))
         elif opening.startswith(_GZIP_MAGIC):
             member = _GzipMember(file)
-            yield Record(io.BufferedReader(member, _HEADER_BYTES), position)
-            stated = _stated_size(opening)
+            record = Record(io.BufferedReader(member, _HEADER_BYTES), position)
+            yield record
+            # A block that was used is inflated to the end, where gzip verifies its checksum.
+            stated = None if record.was_read else _stated_size(opening)
             position = position + stated if stated else member.end()
         else:
             record = Record(file, position)
