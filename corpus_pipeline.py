@@ -37,7 +37,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and `n_chars` counted anew; null for a null text."""
+    """Keep every row, with secrets redacted and `n_chars` counted anew; null for a null text."""
     redacted = redact_secrets(docs, SecretTagger.fit(planted_examples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
