@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend import schemas
 from ledgermend.schemas import Layout, ddl
-from ledgermend.storage.files import Location
+from ledgermend.tuning import PARSE_TASKS
 
 LAYOUTS: dict[str, Layout] = {
     "payment": schemas.PAYMENT,
@@ -23,9 +23,6 @@ LAYOUTS: dict[str, Layout] = {
     "audit_report_line": schemas.TEXT_LINE,
 }
 
-# Spark reads no less than 4 MiB in a task, whereas this much Parquet is work enough for a parser.
-_SPLIT_BYTES, _COSTLY_TASK_BYTES = 4 << 20, 128 << 10
-
 
 def _table(name: str, spread: bool = False) -> property:
     return property(lambda tables: tables.read(name, spread), doc=f"The table `{name}`.")
@@ -53,10 +50,7 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """A table. `spread` deals a small one out to idle cores, for costly work per row."""
+        """A table. `spread` marks one that is costly to parse, to which `PARSE_TASKS` applies."""
         table = self.spark.read.schema(ddl(LAYOUTS[name])).parquet(self.path(name))
-        if not spread:
-            return table
-        size = Location(self.spark, self.path(name)).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _COSTLY_TASK_BYTES)
-        return table.repartition(tasks) if tasks > 2 * (size // _SPLIT_BYTES + 1) else table
+        tasks = PARSE_TASKS.of(self.spark) if spread else 0
+        return table.repartition(tasks) if tasks else table

@@ -25,10 +25,6 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def find(self, pattern: str) -> list[str]:
         """Sorted paths below this folder that match a glob pattern."""
         matches = self._file_system.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
@@ -48,6 +44,13 @@ class Location:
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        """Write a new file that appears whole or not at all."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+            raise FileExistsError(self.path)
+
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 

@@ -1,13 +1,15 @@
 """Parquet tables whose writes are all-or-nothing, for clusters without a table format.
 
-Each write goes to a new folder, `<version>-<full|delta>-<random>`, and counts once Spark has put
-its `_SUCCESS` file there. Readers take the last full folder and the deltas after it, so a stopped
-write is never seen. Nothing is changed or deleted. A table has one writer at a time.
+Each write goes to a new folder, and counts once a numbered record under `_commits` lists it. The
+last record names all folders that make up the table, so a stopped write is never seen and no reader
+has to list the table's past. Nothing is changed or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -18,7 +20,9 @@ from ledgermend.operators.joins import matching
 from ledgermend.schemas import Layout, ddl
 from ledgermend.storage.files import Location
 
-_VERSION = "_version"
+_VERSION, _PARTITION = "_version", "partition_no"
+# Version 0.1 kept no records. Its response logs must not pass for empty ones.
+_UNRECORDED_COMMIT = "*-{full,delta}-" + "?" * 12
 
 
 def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -28,11 +32,12 @@ def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class Commit(NamedTuple):
-    """One completed write."""
+    """One completed write, or at a `level` above 0 the merger of several."""
 
     version: int
-    is_full: bool
     folder: str
+    partitions: list[int] | None = None
+    level: int = 0
 
 
 class StoredTable:
@@ -40,12 +45,28 @@ class StoredTable:
 
     A write may name its `version`, such as a micro-batch id. If the table has reached that version
     already, the write is skipped, which makes a replayed batch harmless.
+
+    `partition` is a SQL expression for a whole number, never null, by which `near` skips files; it
+    must stay the same for the table's life. Whenever `merge_after` commits of one level have piled
+    up they are merged into one of the next, so n appends leave about log n folders to read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    # Whether a write first brings each partition's rows together, which makes for fewer files.
+    gathers_partitions = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        partition: str | None = None,
+        merge_after: int | None = 8,
+    ) -> None:
         self.spark = spark
         self.path = str(path)
         self.layout = layout
+        self.partition = partition
+        self.merge_after = merge_after
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -53,46 +74,113 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had before a version."""
-        folders = [commit.folder for commit in self.commits(before)]
-        if not folders:
-            return empty_table(self.spark, self.layout)
-        return self.spark.read.schema(ddl(self.layout)).parquet(*folders)
+        return self._scan([commit.folder for commit in self.commits(before)])
+
+    def near(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only of the partitions into which any of these rows would fall."""
+        commits = self.commits(before)
+        if not commits or any(commit.partitions is None for commit in commits):
+            return self._scan([commit.folder for commit in commits])
+        touched = {number for (number,) in rows.selectExpr(self.partition).distinct().collect()}
+        return self._scan(
+            [
+                f"{commit.folder}/{_PARTITION}={number}"
+                for commit in commits
+                for number in touched.intersection(commit.partitions)
+            ]
+        )
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        self._commit(rows.select(*self.layout), version, is_full=False)
+        live = self.commits()
+        if added := self._write_next(live, rows, version, "delta"):
+            self._record([*live, added])
+            self._merge([*live, added])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        self._commit(rows.select(*self.layout), version, is_full=True)
+        if added := self._write_next(self.commits(), rows, version, "full"):
+            self._record([added])
 
     def next_version(self) -> int:
-        return max((commit.version + 1 for commit in self.commits()), default=0)
+        return _version_after(self.commits())
 
     def commits(self, before: int | None = None) -> list[Commit]:
         """The completed writes that make up the table, oldest first."""
-        live: list[Commit] = []
-        for marker in Location(self.spark, self.path).find("*-{full,delta}-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            commit = Commit(int(version), kind == "full", folder)
-            if before is None or commit.version < before:
-                if commit.is_full:
-                    live.clear()
-                live.append(commit)
-        return live
-
-    def _commit(self, rows: DataFrame, version: int | None, is_full: bool) -> None:
-        upcoming = self.next_version()
+        records = self._count_records()
+        if not records and Location(self.spark, self.path).find(_UNRECORDED_COMMIT):
+            raise ValueError(f"{self.path} was written by version 0.1; copy it to a new table")
+        for number in reversed(range(records)):
+            live = [Commit(**each) for each in json.loads(self._record_file(number).read_text())]
+            if before is None or live[-1].version < before:
+                return live
+        return []
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.layout)
+        reader = self.spark.read.schema(ddl(self.layout)).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _write_next(
+        self, live: list[Commit], rows: DataFrame, version: int | None, kind: str
+    ) -> Commit | None:
+        upcoming = _version_after(live)
         version = upcoming if version is None else version
-        if version >= upcoming:
-            kind = "full" if is_full else "delta"
-            rows.write.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:12]}")
+        return self._write(rows, version, kind) if version >= upcoming else None
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> Commit:
+        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        target, rows = f"{self.path}/{folder}", rows.select(*self.layout)
+        if self.partition is None:
+            rows.write.parquet(target)
+            return Commit(version, folder)
+        placed = rows.withColumn(_PARTITION, F.expr(self.partition))
+        if self.gathers_partitions or kind == "merged":
+            placed = placed.hint("rebalance", _PARTITION)
+        placed.write.parquet(target, partitionBy=_PARTITION)
+        written = Location(self.spark, target).find(f"{_PARTITION}=*")
+        return Commit(version, folder, [int(path.rpartition("=")[2]) for path in written])
+
+    def _merge(self, live: list[Commit]) -> None:
+        """Merge the newest commits while there are enough of one level. The rows stay the same."""
+        while self.merge_after:
+            newest = live[-1]
+            peers = [commit.folder for commit in live if commit.level == newest.level]
+            if len(peers) < self.merge_after:
+                return
+            rows = self._scan(peers) if self.partition else self._scan(peers).hint("rebalance")
+            merged = self._write(rows, newest.version, "merged")._replace(level=newest.level + 1)
+            live = [*(commit for commit in live if commit.folder not in peers), merged]
+            self._record(live)
+
+    def _record(self, live: list[Commit]) -> None:
+        listing = json.dumps([commit._asdict() for commit in live])
+        self._record_file(self._count_records()).create_text(listing)
+
+    def _record_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_commits/{number:012d}.json")
+
+    def _count_records(self) -> int:
+        """Records are numbered without gaps, so their end is found by doubling and halving."""
+
+        def is_missing(number: int) -> bool:
+            return not self._record_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=is_missing)
+
+
+def _version_after(live: list[Commit]) -> int:
+    return live[-1].version + 1 if live else 0
 
 
 class KeyedTable:
     """A table in which a write replaces all rows of the keys that it holds.
 
     A write stores only its own rows, so its cost follows the batch and not the table. Readers keep
-    the newest version of each key, and every `compact_after` writes are folded into one.
+    the newest version of each key, and every `compact_after` writes are folded into one. A
+    `partition`, as for `StoredTable`, must follow from the keys by which rows are looked up.
     """
 
     def __init__(
@@ -102,11 +190,13 @@ class KeyedTable:
         layout: Layout,
         keys: Sequence[str],
         compact_after: int = 100,
+        partition: str | None = None,
     ) -> None:
         self.layout = layout
         self.keys = list(keys)
         self._compact_after = compact_after
-        self._versions = StoredTable(spark, path, {**layout, _VERSION: "bigint"})
+        versioned = {**layout, _VERSION: "bigint"}
+        self._versions = StoredTable(spark, path, versioned, partition, merge_after=None)
 
     def read(self) -> DataFrame:
         return self._newest(self._versions.read())
@@ -115,7 +205,7 @@ class KeyedTable:
         """The stored rows that share the key, or the named part of it, with a wanted row."""
         if not self._versions.exists():
             return self.read()
-        return self._newest(matching(self._versions.read(), wanted, keys or self.keys))
+        return self._newest(matching(self._versions.near(wanted), wanted, keys or self.keys))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         version = self._versions.next_version() if version is None else version

@@ -23,6 +23,10 @@ BROADCAST_BYTES = Setting("spark.ledgermend.broadcastBytes", 32 << 20)
 SMALL_GROUP_ROWS = Setting("spark.ledgermend.smallGroupRows", 10_000)
 # The most file data in one micro-batch. A backlog is worked off in as many batches as it takes.
 BATCH_BYTES = Setting("spark.ledgermend.batchBytes", 16 << 30)
+# If set, request lines are dealt out to so many tasks, which helps with a few small files.
+PARSE_TASKS = Setting("spark.ledgermend.parseTasks", 0)
+# If set, a new stream gets so many state partitions. Each commits in every batch.
+STATE_PARTITIONS = Setting("spark.ledgermend.statePartitions", 0)
 
 # The pieces of a hot group reach tasks by hash, which is even only if each task gets several.
 PIECES_PER_TASK = 4

@@ -9,7 +9,7 @@ from ledgermend.storage.files import Location
 from ledgermend.storage.sinks import run_together, write_table
 from ledgermend.storage.tables import KeyedTable, StoredTable
 from ledgermend.storage.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, settings, stopping_at, values_of
 
 LAYOUT = {"key": "bigint", "value": "string"}
 
@@ -73,3 +73,34 @@ def test_an_error_in_one_of_several_actions_is_raised(spark):
     assert run_together(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_commits_do_not_depend_on_hadoops_success_file(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, LAYOUT)
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.append(frame(spark, LAYOUT, [(1, "x")]))
+    assert not list(tmp_path.rglob("_SUCCESS"))
+    assert rows_of(table.read()) == [(1, "x")]
+
+
+def test_a_table_without_commit_records_does_not_pass_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "000000000000-delta-0123456789ab").mkdir()
+    with pytest.raises(ValueError, match="version 0.1"):
+        StoredTable(spark, tmp_path, LAYOUT).read()
+
+
+def test_many_appends_leave_few_files_to_read_and_a_stopped_merge_does_no_harm(
+    spark, tmp_path, monkeypatch
+):
+    table = StoredTable(spark, tmp_path, LAYOUT, partition="key % 2", merge_after=3)
+    wanted = frame(spark, LAYOUT, [(0, None)])
+    for version in range(14):
+        batch = frame(spark, LAYOUT, [(2 * version, "even"), (2 * version + 1, "odd")])
+        if version == 5:
+            with stopping_at(monkeypatch, StoredTable, "_record", call_no=2):
+                table.append(batch, version)
+        table.append(batch, version)
+        assert len(table.near(wanted).inputFiles()) <= 4
+    assert values_of(table.near(wanted), "key") == list(range(0, 28, 2))
+    assert values_of(table.read(), "key") == list(range(28))
+    assert values_of(table.read(before=9), "key") == list(range(18))
