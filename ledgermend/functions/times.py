@@ -54,11 +54,6 @@ def floor_time(utc: Column, step_micros: int) -> Column:
     return utc - interval(F.pmod(epoch_micros(utc), F.lit(step_micros)))
 
 
-def as_instant(utc: Column) -> Column:
-    """The same moment as a zoned `timestamp`, the only type that can carry a watermark."""
-    return F.timestamp_micros(epoch_micros(utc))
-
-
 def zoned_iso_text(utc: Column, zone: str = EASTERN) -> Column:
     """ISO 8601 wall time with its offset; the six-digit fraction is left out when it is zero."""
     local = _wall_time(utc, zone)

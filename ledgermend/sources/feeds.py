@@ -29,7 +29,7 @@ def table_feed(tables: Tables, name: str) -> DataFrame:
 def replay_in_order(log: DataFrame, arrival: str) -> DataFrame:
     """A stored log as a stream in the order of its arrival column.
 
-    Jobs with a watermark need this for a backfill, since the files of a table have no such order.
+    A backfill then touches one stretch of time per batch; the files of a table have no such order.
     The log is sorted into files, which are then dated in the order in which they are to be read.
     """
     spark = log.sparkSession

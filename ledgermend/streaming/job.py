@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermend.storage.workspace import scratch_folder
+from ledgermend.tuning import STATE_PARTITIONS
 
 # State is kept on disk, so that it is not limited by the executors' memory.
 STATE_SETTINGS = {
@@ -55,7 +56,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write)
         )
-        with _unless_set(self.spark, _state_settings(self.spark)):
+        with _applied(self.spark, _state_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
     On a stream `dropDuplicates` sends all copies of a row to one task, whereas an aggregation folds
     them before the shuffle. A row is new if its first and its latest batch are the same; the time
-    of a batch is in the checkpoint, so a replay sees the same. A watermark bounds the state.
+    of a batch is in the checkpoint, so a replay sees the same.
     """
     return (
         feed.withColumn("_batch", F.current_timestamp())
@@ -94,21 +95,24 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Every partition commits its state in every batch, so one machine gets one per core."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return STATE_SETTINGS
-    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    """Those of `STATE_SETTINGS` that the user has left open, and the number of partitions."""
+    settings = {key: STATE_SETTINGS[key] for key in STATE_SETTINGS if not spark.conf.get(key, None)}
+    if partitions := STATE_PARTITIONS.of(spark):
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings that the user has left open, just while a query starts and copies them."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings just while a query starts and copies them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in missing:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

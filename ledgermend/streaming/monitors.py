@@ -1,6 +1,7 @@
 """Live views of the sending: the service's health, bursts of calls, and requests left waiting.
 
-These jobs read their feeds in order of arrival and use a watermark, so their state is bounded.
+No job here has a watermark, which would drop a row that is delivered out of order. What they must
+remember lies in partitioned tables, of which a batch reads the parts that its own rows touch.
 """
 
 from __future__ import annotations
@@ -8,28 +9,19 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.http_status import is_down, is_posted, is_rejected
-from ledgermend.functions.times import (
-    HOUR,
-    MINUTE,
-    as_instant,
-    floor_time,
-    interval,
-    timestamp_literal,
-)
+from ledgermend.functions.times import HOUR, MINUTE, floor_time, interval, timestamp_literal
+from ledgermend.operators.joins import lacking_key, look_up, within_range
 from ledgermend.schemas import MANIFEST, REQUEST_KEY, RESPONSE
 from ledgermend.sources.feeds import replay_in_order, watch_folder
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.sinks import run_together
 from ledgermend.storage.tables import KeyedTable, StoredTable
-from ledgermend.storage.workspace import new_folder
-from ledgermend.streaming.job import StreamJob, first_arrivals
-
-# How far the order of a feed's rows may stray from the order of their arrival times.
-ARRIVAL_SLACK = "10 minutes"
+from ledgermend.storage.workspace import materialize, new_folder
+from ledgermend.streaming.job import StreamJob
 
 # A logged call without its two long texts, which no monitor reads.
 CALL = {name: RESPONSE[name] for name in RESPONSE if name not in ("request", "response_body")}
@@ -38,29 +30,32 @@ CALL = {name: RESPONSE[name] for name in RESPONSE if name not in ("request", "re
 class CallMonitor(StreamJob):
     """A job on the calls that were logged in time, once each. Late ones are set aside.
 
-    The watermark follows `logged_at`. On `sent_at`, one sender with a clock that runs ahead would
-    advance it and make Spark drop everybody else's calls without a trace.
+    The copies of a call share its `logged_at`, so they are sought only in the batch's own times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self.late_after = late_after_hours * HOUR
         self.late = StoredTable(spark, f"{folder}/late", CALL)
+        seen = {name: CALL[name] for name in ("response_id", "logged_at")}
+        self.seen = StoredTable(spark, f"{folder}/seen", seen, "unix_date(date(logged_at)) div 7")
 
     @abstractmethod
     def count(self, calls: DataFrame, batch_id: int) -> None:
         """Add new calls to the job's table."""
 
     def plan(self, responses: DataFrame) -> DataFrame:
-        calls = responses.select(*CALL, as_instant(F.col("logged_at")).alias("arrival"))
-        return first_arrivals(calls.withWatermark("arrival", ARRIVAL_SLACK)).drop("arrival")
+        return responses.select(*CALL)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        seen = within_range(self.seen.near(batch, before=batch_id), batch, "logged_at")
+        calls = materialize(lacking_key(batch.distinct(), seen, ["response_id"]))
         is_late = F.col("logged_at") - F.col("sent_at") > interval(self.late_after)
         run_together(
             self.spark,
-            lambda: self.late.append(batch.where(is_late), batch_id),
-            lambda: self.count(batch.where(~is_late), batch_id),
+            lambda: self.seen.append(calls, batch_id),
+            lambda: self.late.append(calls.where(is_late), batch_id),
+            lambda: self.count(calls.where(~is_late), batch_id),
         )
 
 
@@ -157,10 +152,9 @@ class SessionMonitor(CallMonitor):
 class UnansweredAlerts(StreamJob):
     """Alerts once on each staged request for which no call is logged within the allowed hours.
 
-    Both feeds go into one aggregation over sliding windows that are an hour longer than allowed.
-    A request is judged in the window in whose first hour it was staged, for which the last call of
-    that hour and the first call after it are enough. The state is thus a few values per request,
-    however many calls or copies it has. The alert is out when both feeds have passed the window.
+    A request waits until a call answers it or the response log's own clock passes its due time. If
+    a timely call is delivered after that, the alert is `withdrawn`, so the result does not depend
+    on the order of delivery.
     """
 
     output_mode = "append"
@@ -168,55 +162,64 @@ class UnansweredAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, allowed_hours: int = 4) -> None:
         super().__init__(spark, folder)
         self.allowed_hours = allowed_hours
-        alert = {**MANIFEST, "due_at": "timestamp_ntz"}
-        self.alerts = StoredTable(spark, f"{folder}/alerts", alert)
-        self.heartbeats = StoredTable(spark, f"{folder}/heartbeats", {"arrival": "timestamp"})
+        request = {**MANIFEST, "due_at": "timestamp_ntz"}
+        call = {name: CALL[name] for name in (*REQUEST_KEY, "logged_at")}
+        moment = {"logged_at": CALL["logged_at"]}
+        self.waiting = StoredTable(spark, f"{folder}/waiting", request)
+        self.alerts = StoredTable(spark, f"{folder}/alerts", request, "run_id")
+        self.withdrawn = StoredTable(spark, f"{folder}/withdrawn", request)
+        self.calls = StoredTable(spark, f"{folder}/calls", call, "run_id")
+        self.clock = StoredTable(spark, f"{folder}/clock", moment)
+        self.heartbeats = StoredTable(spark, f"{folder}/heartbeats", moment, merge_after=None)
 
     def declare_complete(self, until: datetime) -> None:
-        """Tell the job that it has been given all rows of both feeds up to a time.
+        """Tell the job that it has been given all calls up to a time.
 
-        A silent feed moves no watermark, and a silent response log is the very case to alert on.
+        A silent response log moves no clock, and is the very case to alert on.
         """
-        arrival = as_instant(timestamp_literal(until)).alias("arrival")
-        self.heartbeats.append(self.spark.range(1, numPartitions=1).select(arrival))
+        moment = timestamp_literal(until).alias("logged_at")
+        self.heartbeats.append(self.spark.range(1, numPartitions=1).select(moment))
 
     def plan(self, manifest: DataFrame, responses: DataFrame) -> DataFrame:
-        heartbeats = watch_folder(self.spark, f"{self.heartbeats.path}/*", self.heartbeats.layout)
-
-        def timed(feed: DataFrame, arrival: str) -> DataFrame:
-            rows = feed.withColumn("arrival", as_instant(F.col(arrival)))
-            beating = rows.unionByName(heartbeats, allowMissingColumns=True)
-            return beating.withWatermark("arrival", ARRIVAL_SLACK)
-
-        staged = timed(manifest.select(*MANIFEST), "staged_at")
-        calls = timed(responses.select(*REQUEST_KEY, "logged_at"), "logged_at")
-        events = staged.unionByName(calls, allowMissingColumns=True).withColumn(
-            "window", F.window("arrival", f"{self.allowed_hours + 1} hours", "1 hour")
+        beats = watch_folder(self.spark, f"{self.heartbeats.path}/*-delta-*", self.clock.layout)
+        due_at = F.col("staged_at") + interval(self.allowed_hours * HOUR)
+        return (
+            manifest.select(*MANIFEST, due_at.alias("due_at"))
+            .unionByName(responses.select(*self.calls.layout), allowMissingColumns=True)
+            .unionByName(beats, allowMissingColumns=True)
         )
-        in_first_hour = F.unix_micros("arrival") - F.unix_micros("window.start") < HOUR
 
-        def only(condition: Column, column: str) -> Column:
-            return F.when(condition, F.col(column))
-
-        requests = (
-            events.where(in_first_hour | F.isnotnull("logged_at"))
-            .groupBy("window", *REQUEST_KEY)
-            .agg(
-                F.max("payment_id").alias("payment_id"),
-                F.max("staged_at").alias("staged_at"),
-                F.max(only(in_first_hour, "logged_at")).alias("last_early_call"),
-                F.min(only(~in_first_hour, "logged_at")).alias("first_later_call"),
-            )
-            .withColumn("due_at", F.col("staged_at") + interval(self.allowed_hours * HOUR))
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        calls = batch.select(*self.calls.layout).dropna()
+        times = batch.select("logged_at").union(self.clock.read(before=batch_id))
+        run_together(
+            self.spark,
+            lambda: self.calls.append(calls, batch_id),
+            lambda: self.clock.replace(times.agg(F.max("logged_at").alias("logged_at")), batch_id),
+        )
+        staged = batch.select(*self.waiting.layout).dropna()
+        alerted = self.alerts.near(batch, before=batch_id)
+        pending = staged.union(self.waiting.read(before=batch_id)).distinct()
+        pending = materialize(lacking_key(pending, alerted, REQUEST_KEY))
+        # Only a request that is new here can have been answered by a call of an earlier batch.
+        answers = calls.union(self.calls.near(staged, before=batch_id))
+        unanswered = materialize(pending.subtract(self._answered(pending, answers)))
+        is_overdue = F.equal_null(F.col("due_at") < self.clock.read().scalar(), F.lit(True))
+        run_together(
+            self.spark,
+            lambda: self.alerts.append(unanswered.where(is_overdue), batch_id),
+            lambda: self.waiting.replace(unanswered.where(~is_overdue), batch_id),
+            lambda: self.withdrawn.append(self._answered(alerted, calls), batch_id),
         )
-        is_answered = F.expr("last_early_call >= staged_at OR first_later_call <= due_at")
-        return requests.where(F.isnotnull("staged_at") & ~is_answered.eqNullSafe(True))
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
+    @staticmethod
+    def _answered(requests: DataFrame, calls: DataFrame) -> DataFrame:
+        met = look_up(calls, requests, REQUEST_KEY, "inner")
+        in_time = met.where("logged_at BETWEEN staged_at AND due_at")
+        return in_time.select(requests.columns).distinct()
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return lacking_key(self.alerts.read(), self.withdrawn.read(), REQUEST_KEY)
 
 
 def _call_feed(tables: Tables) -> DataFrame:

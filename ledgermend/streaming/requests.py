@@ -60,8 +60,10 @@ class RequestStager(StreamJob):
         if run.state().is_staged:
             return
         options = RequestOptions(datetime.now(UTC), self.origin_address)
-        if earlier := self.runs():
-            options = replace(options, first_request_id=earlier[-1].state().next_request_id)
+        earlier_ids = reversed(range(self.first_run_id, run.run_id))
+        states = (replace(run, run_id=run_id).state() for run_id in earlier_ids)
+        if last := next((state for state in states if state.is_staged), None):
+            options = replace(options, first_request_id=last.next_request_id)
         stage_run(batch, run, options, self.decryptor)
 
     def runs(self) -> list[RunFolder]:

@@ -113,21 +113,27 @@ class StuckPaymentAlerts(StreamJob):
     A late change can split, join or end stays, so the stays of a batch's payments are worked out
     anew from their stored changes. Open stays that are still short are kept as `watched`, and turn
     into alerts when the clock passes them, without any change of their own.
+
+    Changes and stays are stored in `buckets` by payment, and a batch reads only the buckets that it
+    touches. Their number should exceed the payments of a usual batch, and is fixed for a folder.
     """
 
     WATCHED, ALERT, DROPPED = "watched", "alert", "dropped"
 
-    def __init__(self, spark: SparkSession, folder: str, limit_hours: int = 7 * 24) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, limit_hours: int = 7 * 24, buckets: int = 32
+    ) -> None:
         super().__init__(spark, folder)
         self.limit = limit_hours * HOUR
         changes = {name: STATUS_CHANGE[name] for name in ("payment_id", *CHANGE_ORDER, STATUS)}
-        self.changes = StoredTable(spark, f"{folder}/changes", changes)
+        bucket = f"pmod(xxhash64(payment_id), {buckets:d})"
+        self.changes = StoredTable(spark, f"{folder}/changes", changes, bucket)
         self.clock = StoredTable(spark, f"{folder}/clock", {"changed_at": "timestamp_ntz"})
         # The first change alone identifies a stay. With the other two in the key, filters on them
         # reach the files.
         key = {"first_change_id": "bigint", "payment_id": "bigint", "failed_at": "timestamp_ntz"}
         stay = {**key, "left_at": "timestamp_ntz", "next_status": "string", "state": "string"}
-        self.stays = KeyedTable(spark, f"{folder}/stays", stay, list(key))
+        self.stays = KeyedTable(spark, f"{folder}/stays", stay, list(key), partition=bucket)
 
     def plan(self, feed: DataFrame) -> DataFrame:
         return effective_changes(feed)
@@ -136,15 +142,15 @@ class StuckPaymentAlerts(StreamJob):
         old_clock = self.clock.read(before=batch_id)
         times = batch.select("changed_at").union(old_clock)
         new_clock = times.agg(F.max("changed_at").alias("changed_at"))
-        new_changes = batch.distinct().sortWithinPartitions("payment_id")
         run_together(
             self.spark,
             lambda: self.clock.replace(new_clock, batch_id),
-            lambda: self.changes.append(new_changes, batch_id),
+            lambda: self.changes.append(batch.distinct(), batch_id),
         )
         was_overdue, is_overdue = self._overdue_by(old_clock), self._overdue_by(self.clock.read())
 
-        history = batch.union(matching(self.changes.read(before=batch_id), batch, ["payment_id"]))
+        earlier = self.changes.near(batch, before=batch_id)
+        history = batch.union(matching(earlier, batch, ["payment_id"]))
         current = materialize(self._notable_stays(history, is_overdue))
         former = self.stays.lookup(batch, ["payment_id"]).where(F.col("state") != self.DROPPED)
         dropped = lacking_key(former, current, ["first_change_id"])

@@ -173,7 +173,7 @@ def test_unanswered_requests(awkward_dir, feed_with_crash):
 
 
 @pytest.mark.parametrize("name", ["stream_response_health", "stream_unanswered_requests"])
-def test_a_backfill_in_many_batches_loses_no_row_to_the_watermark(spark, awkward_dir, name):
+def test_a_backfill_in_many_batches_loses_no_row(spark, awkward_dir, name):
     one_file_per_batch = {
         BATCH_BYTES.key: "1",
         "spark.sql.shuffle.partitions": "4",
@@ -219,3 +219,25 @@ def test_an_alert_is_raised_by_the_clock_then_corrected_and_withdrawn(spark, tmp
         assert alerts_after(5, 1, "Pending", at(days=1)) == []
     finally:
         query.stop()
+
+
+def test_a_call_delivered_an_hour_out_of_order_is_counted_once(spark, tmp_path):
+    calls = Inbox(spark, tmp_path / "calls", RESPONSE)
+    job = SessionMonitor(spark, tmp_path / "job")
+    for delivery in ([response(2, sent_at=at(hours=1))], [response(1)] * 2, [response(1)]):
+        calls.deliver_rows(*delivery)
+        job.catch_up(calls.feed)
+    assert rows_of(job.result(), "first_sent_at", "calls") == [(T0, 1), (at(hours=1), 1)]
+
+
+def test_rows_out_of_order_raise_and_withdraw_alerts(spark, tmp_path):
+    staged, calls = Inbox(spark, tmp_path / "a", MANIFEST), Inbox(spark, tmp_path / "b", RESPONSE)
+    job = UnansweredAlerts(spark, tmp_path / "job")
+    calls.deliver_rows(response(1), response(9, sent_at=at(days=3)))
+    assert job.catch_up(staged.feed, calls.feed).isEmpty()
+    staged.deliver_rows(*[(1, str(n), n, T0) for n in (1, 2, 3)])
+    assert values_of(job.catch_up(staged.feed, calls.feed), "payment_id") == [2, 3]
+    staged.deliver_rows((1, "3", 3, T0))
+    calls.deliver_rows(response(2, sent_at=at(hours=4)), response(3, sent_at=at(hours=5)))
+    assert values_of(job.catch_up(staged.feed, calls.feed), "payment_id") == [3]
+    assert values_of(job.alerts.read(), "payment_id") == [2, 3]
