@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 _END_MARK = uuid.uuid4().hex
 
+# The limits of Spark's JSON parser, and a size of text from which a variant may overflow.
+_MAX_DEPTH, _MAX_NUMBER, _MAX_KEY, _MAX_STRING = 1_000, 1_000, 50_000, 20_000_000
+_MAX_BYTES = 32 << 20
+_CHARACTER = r'(?:[^"\\]|\\.)'
+
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     """Add the variant column `name`: the parsed text, or null where the text is not JSON.
@@ -20,13 +25,37 @@ def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array whose second element is a mark that no input can know: the mark is
     found in that place only if the text was exactly one value.
+
+    A text that may have been refused only for one of the parser's limits fails the job, since null
+    would pass a valid request off as a malformed one.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_one_value = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    value = F.when(is_one_value, json_at(name, "$[0]"))
+    too_much = F.raise_error("a JSON text is too long or too deeply nested for Spark's parser")
+    value = F.when(is_one_value, json_at(name, "$[0]")).when(_exceeds_a_limit(text), too_much)
     return with_column_once(with_column_once(rows, name, pair), name, value)
 
 
+def _exceeds_a_limit(text: Column | str) -> Column:
+    """Whether a text has JSON's characters and paired brackets, but more than the parser takes."""
+    bare = F.regexp_replace(text, f'"{_CHARACTER}*+"', "")
+    brackets = F.translate(F.regexp_replace(bare, r"[^\[\]{}]++", ""), "{}", "[]")
+    looks_whole = bare.rlike(r"\A(?:[\s\[\]{}:,\d.eE+-]++|true|false|null)*+\z") & (
+        2 * F.length(F.replace(brackets, F.lit("]"))) == F.length(brackets)
+    )
+    # Without its shallow parts, only a deep document still has many brackets.
+    shallow_levels = 16
+    deep = F.regexp_replace(brackets, r"(?:\[" * shallow_levels + r"\])*+" * shallow_levels, "")
+    fitting = rf'"{_CHARACTER}{{0,{_MAX_KEY}}}+"|"{_CHARACTER}{{0,{_MAX_STRING}}}+"(?!\s*+:)'
+    is_excessive = (
+        (F.length(deep) >= 2 * (_MAX_DEPTH - shallow_levels))
+        | bare.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{_MAX_NUMBER + 1}}}")
+        | F.rlike(text, F.lit(rf'\A(?:[^"]++|{fitting})*+"'))
+        | (F.octet_length(text) > _MAX_BYTES)
+    )
+    return (F.octet_length(text) > _MAX_NUMBER) & looks_whole & is_excessive
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 

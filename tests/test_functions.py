@@ -202,3 +202,28 @@ def test_a_text_key_cannot_break_out_of_its_statement(spark):
 def test_statements_are_read_back_only_for_numeric_keys(spark):
     cases = {"42": 42, "007": 7, "9" * 18: int("9" * 18), "9" * 19: None, "-1": None, "": None}
     assert_maps(spark, settled_payment_id(update_statement(F.col("x"))), cases)
+
+
+def test_masking_keeps_every_digit_of_a_number(spark):
+    document = '{"fee":1234567890123456.78,"n":[-0,1E+2,2.50]}'
+    expected = {"masked_keys": [], "document": document}
+    assert_maps(spark, masked_json("x", [], ["a"]), {document: expected})
+
+
+@pytest.mark.parametrize(
+    ("template", "filling", "times"),
+    [('["%s"]', "x", 21_000_000), ('{"%s": 1}', "k", 60_000), ("[%s]", "7", 1_100)],
+    ids=["string", "key", "number"],
+)
+def test_json_beyond_the_parsers_limits_is_not_called_malformed(spark, template, filling, times):
+    rows = frame(spark, {"x": "string"}, [(template % (filling * times),)])
+    with pytest.raises(Exception, match="too long or too deeply nested"):
+        parsed(rows).where("doc IS NULL").count()
+
+
+def test_deep_json_fails_loudly_while_long_damaged_json_is_just_malformed(spark):
+    deep = '{"a":[' * 550 + "]}" * 550
+    with pytest.raises(Exception, match="too long or too deeply nested"):
+        parsed(frame(spark, {"x": "string"}, [(deep,)])).where("doc IS NULL").count()
+    damaged = [deep[:-1], "[" + '{"a":[1]},' * 5_000 + "]", json.dumps(["7" * 90_000])[:-1] + ",]"]
+    assert_maps(spark, F.isnull("doc"), dict.fromkeys(damaged, True), prepare=parsed)

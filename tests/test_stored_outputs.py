@@ -207,3 +207,11 @@ def test_the_cache_ignores_the_split_order_and_repeats_of_loads(spark, awkward_d
     for load in (call_ids[120:], call_ids[:70], call_ids[50:130], call_ids[120:]):
         cache.load(replies.where(replies.call_id.isin(load)))
     assert_matches_sql(cache.read(), awkward_dir, "upsert_decrypt_cache")
+
+
+def test_a_well_formed_block_is_never_called_incomplete_for_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(audit_reports, "MAX_BLOCK_BYTES", 200)
+    body = ["Response Body: [", *["  1,"] * 60, "  1", "]"]
+    lines = lines_frame(spark, ["Request:", "{}", "Response:", "Status Code: 200", *body, "-" * 50])
+    with pytest.raises(ValueError, match="block 1 of a is too large"):
+        import_reports(lines, f"{tmp_path}/good", f"{tmp_path}/bad")
