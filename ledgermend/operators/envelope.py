@@ -83,7 +83,7 @@ def build_requests(
     instant: Column,
     origin_address: str,
     zone: str = EASTERN,
-    keep: Sequence[str] = (),
+    keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """One column per request field, from rows with a `request_id` and any of the payment columns.
 

@@ -31,7 +31,8 @@ def with_new_status(payments: DataFrame, updates: DataFrame) -> DataFrame:
 
 def settle(payments: DataFrame, payment_ids: DataFrame) -> DataFrame:
     """Settle every row of the payments with these stored ids, whatever its status was."""
-    updates = payment_ids.select("payment_id", F.lit(SETTLED).alias("new_status"))
+    payment_id = F.col("payment_id").try_cast(payments.schema["payment_id"].dataType)
+    updates = payment_ids.select(payment_id, F.lit(SETTLED).alias("new_status"))
     return with_new_status(payments, updates)
 
 

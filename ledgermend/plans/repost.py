@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermend.functions.text import numeric_id
 from ledgermend.operators.decryption import Decryptor
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
 from ledgermend.operators.envelope import RequestOptions
 from ledgermend.operators.joins import attach
-from ledgermend.operators.lines import classify_lines, is_valid
+from ledgermend.operators.lines import classify_lines
 from ledgermend.operators.selection import Criteria, eligible_payments
 from ledgermend.plans.audit_reports import report_block
 from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR, rehearsal_run
 from ledgermend.plans.settlement import settle_confirmed
 from ledgermend.plans.staging import stage_run
-from ledgermend.schemas import FAILED, SETTLED
+from ledgermend.schemas import FAILED, REQUEST_KEY, SETTLED
 from ledgermend.services import Service, rehearsal_posting
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together, write_lines
 from ledgermend.storage.tables import empty_table
+from ledgermend.storage.workspace import materialize
 
 OUTCOME = {
     "request_id": "string",
@@ -60,15 +62,21 @@ def repost(
 def send_run(run: RunFolder, posting: Service, limits: Limits = POSTING_LIMITS) -> None:
     """Post the request files of a staged run, so that what was approved is what goes out.
 
-    A damaged line fails the job before the first call.
+    The job fails before the first call unless the files hold each request of the manifest exactly
+    once, and nothing else.
     """
     run.begin_sending()
     lines = run.spark.read.text(run.requests).select(
         F.lit(run.run_id).cast("bigint").alias("run_id"), F.col("value").alias("line_text")
     )
-    damaged = F.raise_error(f"a request file of run {run.run_id} is damaged")
-    request = F.when(is_valid(), F.col("request")).otherwise(damaged).alias("request")
-    requests = classify_lines(lines).select("run_id", "request_id", request, request_call_key())
+    classified = classify_lines(lines)
+    requests = materialize(classified.select(*REQUEST_KEY, "request", request_call_key()))
+    # A line that is not valid has no id, and so cancels no entry of the manifest.
+    filed = requests.select("request_id", F.lit(1).alias("surplus"))
+    listed = run.read_manifest().select("request_id", F.lit(-1))
+    balance = filed.union(listed).groupBy("request_id").agg(F.sum("surplus").alias("surplus"))
+    if not balance.where("surplus != 0").isEmpty():
+        raise ValueError(f"a request file of run {run.run_id} is damaged")
     ResponseLog(run.spark, run.responses).send(requests, posting, limits)
 
 
@@ -76,13 +84,15 @@ def close_run(run: RunFolder, payments: DataFrame) -> DataFrame:
     """From the stored responses, write the audit report, the final script and a new snapshot."""
     responses = ResponseLog(run.spark, run.responses).read()
     manifest = run.read_manifest()
-    confirmed, _ = run_together(
+    report = responses.orderBy(numeric_id(F.col("request_id"))).select(report_block())
+    settlement, _ = run_together(
         run.spark,
         lambda: settle_confirmed(payments, responses, manifest, run),
-        lambda: write_lines(responses.select(report_block()), run.audit_report, replace=True),
+        lambda: write_lines(report, run.audit_report, replace=True),
     )
     answered = manifest.join(responses, "request_id")
-    outcomes = attach(answered, confirmed.withColumn("new_status", F.lit(SETTLED)), ["payment_id"])
+    settled = settlement.confirmed.withColumn("new_status", F.lit(SETTLED))
+    outcomes = attach(answered, settled, ["payment_id"])
     return outcomes.select(*OUTCOME).fillna({"new_status": FAILED})
 
 

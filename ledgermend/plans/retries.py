@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,13 @@ from ledgermend.functions.http_status import is_down, is_posted, is_transient
 from ledgermend.functions.text import ID_DIGITS, fully_matches
 from ledgermend.functions.times import HOUR, interval
 from ledgermend.operators.dispatch import POSTING_LIMITS, Limits, ResponseLog, request_call_key
-from ledgermend.operators.joins import having_key, look_up
+from ledgermend.operators.joins import having_key, lacking_key, look_up
 from ledgermend.operators.responses import calls_per_payment, each_call, linked_calls
 from ledgermend.operators.selection import is_failed
 from ledgermend.schemas import REQUEST_KEY
 from ledgermend.services import Service, rehearsal_posting
 from ledgermend.sources.tables import Tables
-from ledgermend.storage.sinks import run_together, write_lines, write_table
+from ledgermend.storage.sinks import run_together, write_table
 from ledgermend.storage.workspace import materialize, new_folder
 
 MAX_ATTEMPTS = 3
@@ -34,7 +35,8 @@ def queue_retries(
 
     After a passing fault it is to retry, with a wait that doubles with each attempt, until the
     attempts are used up and it is to give up. A refusal needs a review. The latest requests of the
-    retries go to `requests`, ready for a replay, and all other payments to `manual_work`.
+    retries go to `requests/run_id=<run>`, from where a replay logs them under their own runs and
+    sends them under their old keys. All other payments go to `manual_work`.
     """
     unposted = calls_per_payment(linked_calls(responses, manifest)).where(F.isnull("settled_at"))
     attempts = F.col("responses")
@@ -57,12 +59,13 @@ def queue_retries(
 
     is_retry = F.col("action") == "retry"
     last_calls = queue.where(is_retry).select(F.col("last_response_id").alias("response_id"))
-    requests = each_call(look_up(responses, last_calls, ["response_id"], "left_semi"), "request")
+    retried = look_up(responses, last_calls, ["response_id"], "left_semi")
+    requests = each_call(retried, "run_id", "request")
     # In JSON a raw line break can only be white space, so this keeps each request on one line.
-    lines = requests.select(F.translate("request", "\r\n", "  "))
+    lines = requests.select("run_id", F.translate("request", "\r\n", "  "))
     run_together(
         responses.sparkSession,
-        lambda: write_lines(lines, f"{output_folder}/requests"),
+        lambda: lines.write.partitionBy("run_id").text(f"{output_folder}/requests"),
         lambda: write_table(queue.where(~is_retry), f"{output_folder}/manual_work"),
     )
     return queue
@@ -93,23 +96,24 @@ def send_with_retries(
 
     Every attempt is stored before the next is derived from it, so a restart with the same log
     carries on where it stopped. The pause before the second attempt doubles with each further one.
+    Whatever else the log holds, only these requests are sent, and none that has a final answer.
     """
+    due = materialize(requests)
     for attempt in range(1, max_attempts + 1):
-        if attempt > 1 and pause_seconds and not requests.isEmpty():
+        unsettled = lacking_key(due, log.near(due).where(~is_down()), ["call_key"])
+        if unsettled.isEmpty():
+            break
+        if attempt > 1 and pause_seconds:
             time.sleep(pause_seconds * 2 ** (attempt - 2))
-        log.send(requests, posting, limits, attempt)
-        faults = log.read().where((F.col("attempt") == attempt) & is_down())
-        requests = faults.select(*REQUEST_KEY, "request", "call_key")
-    outcome = F.when(is_posted(), "posted").when(is_down(), "exhausted").otherwise("rejected")
-    return (
-        log.read()
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.max("attempt").alias("attempts"),
-            F.max_by("status_code", "attempt").alias("status_code"),
-        )
-        .withColumn("outcome", outcome)
+        log.send(unsettled, posting, limits, attempt)
+    is_refused = F.col("status_code") == HTTPStatus.BAD_REQUEST.value
+    outcome = F.when(is_posted(), "posted").when(is_refused, "rejected").otherwise("exhausted")
+    weight = F.struct(is_posted(), "attempt", "sent_at")
+    attempts = log.near(due).groupBy(*REQUEST_KEY)
+    endings = attempts.agg(
+        F.max("attempt").alias("attempts"), F.max_by("status_code", weight).alias("status_code")
     )
+    return having_key(endings, due, REQUEST_KEY).withColumn("outcome", outcome)
 
 
 def build_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +26,29 @@ from ledgermend.storage.tables import StoredTable
 from ledgermend.storage.workspace import materialize, new_folder
 
 
+class Settlement(NamedTuple):
+    """The ids that the service accepted, and all payment rows with new and `old_status`."""
+
+    confirmed: DataFrame
+    payments: DataFrame
+
+
 def settle_confirmed(
     payments: DataFrame, responses: DataFrame, manifest: DataFrame, run: RunFolder
-) -> DataFrame:
-    """Settle the payments that the service accepted, and only those; returns their ids.
+) -> Settlement:
+    """Settle the payments that the service accepted, and only those.
 
     The run's folder gets the new snapshot, and the same change as a final script for the database
     that the payments came from.
     """
     confirmed = materialize(confirmed_payments(responses, manifest))
+    settled = settle(payments, confirmed)
     run_together(
         run.spark,
-        lambda: run.payment_snapshot().replace(settle(payments, confirmed)),
+        lambda: run.payment_snapshot().replace(settled),
         lambda: write_lines(script_for(confirmed), run.final_script, replace=True),
     )
-    return confirmed
+    return Settlement(confirmed, settled)
 
 
 def merge_feed(
@@ -78,8 +88,8 @@ def settle_confirmed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settle what the response log confirms: every payment row with its old and new status."""
     tables = Tables(spark, data_dir)
     run = rehearsal_run(spark)
-    confirmed = settle_confirmed(tables.payments, tables.responses, tables.manifest, run)
-    return settle(tables.payments, confirmed).select(
+    settlement = settle_confirmed(tables.payments, tables.responses, tables.manifest, run)
+    return settlement.payments.select(
         "payment_id",
         "old_status",
         F.col(STATUS).alias("new_status"),

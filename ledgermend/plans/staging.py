@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from ledgermend.plans.rehearsal import REHEARSAL, REHEARSAL_DECRYPTOR, rehearsal
 from ledgermend.plans.update_scripts import script_for
 from ledgermend.schemas import MANIFEST, POSTABLE
 from ledgermend.sources.tables import Tables
-from ledgermend.sources.text_files import read_requests
 from ledgermend.storage.runs import RunFolder
 from ledgermend.storage.sinks import run_together, write_lines, write_table
 from ledgermend.storage.tables import StoredTable
@@ -40,8 +40,7 @@ def stage_run(
     is a full run, which also decrypts e-mails, normalises card types and proposes an update script;
     without one it is a basic export. An empty selection writes nothing.
 
-    Returns the staged requests as read back from the files: `payment_id`, the exact `payment_amt`
-    and one column per request field.
+    Returns the staged requests: `payment_id`, the exact `payment_amt` and one column per field.
     """
     run.begin_staging()
     selection = selection.toDF(*(name.lower() for name in selection.columns))
@@ -53,9 +52,10 @@ def stage_run(
     instant = timestamp_literal(options.instant)
     manifest = _manifest(accepted, run, instant)
     prepared = _full_profile(accepted, decryptor) if decryptor else accepted
-    requests = build_requests(prepared, instant, options.origin_address, options.zone)
+    behind = [_or_null(accepted, name) for name in ("payment_id", "payment_amt")]
+    requests = build_requests(prepared, instant, options.origin_address, options.zone, behind)
     if request_count == 0 and checked.isEmpty():
-        return with_manifest(requests, manifest)
+        return requests
 
     writes = [
         lambda: write_table(manifest, run.manifest, replace=True),
@@ -64,10 +64,9 @@ def stage_run(
     ]
     if decryptor and "payment_id" in selection.columns:
         writes.append(lambda: write_lines(script_for(checked), run.proposed_script, replace=True))
-    stored_manifest, *_ = run_together(run.spark, *writes)
+    run_together(run.spark, *writes)
     run.finish_staging(next_request_id=options.first_request_id + request_count)
-    stored_requests = read_requests(run.spark, [run.requests], dict(requests.dtypes))
-    return with_manifest(stored_requests, stored_manifest)
+    return requests
 
 
 def with_manifest(requests: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -86,16 +85,17 @@ def _reject_reason(columns: list[str]) -> Column:
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def _manifest(accepted: DataFrame, run: RunFolder, instant: Column) -> DataFrame:
-    def or_null(name: str) -> Column | str:
-        return name if name in accepted.columns else F.lit(None).cast(POSTABLE[name]).alias(name)
+def _or_null(rows: DataFrame, name: str) -> Column:
+    return F.col(name) if name in rows.columns else F.lit(None).cast(POSTABLE[name]).alias(name)
+
 
+def _manifest(accepted: DataFrame, run: RunFolder, instant: Column) -> DataFrame:
     return accepted.select(
         F.lit(run.run_id).cast("bigint").alias("run_id"),
         "request_id",
-        or_null("payment_id"),
+        _or_null(accepted, "payment_id"),
         instant.alias("staged_at"),
-        or_null("payment_amt"),
+        _or_null(accepted, "payment_amt"),
     )
 
 
@@ -130,7 +130,9 @@ def stage_increment(
     last_run, last_request = taken.agg(
         F.zeroifnull(F.max("run_id")), F.zeroifnull(F.max(numeric_id(F.col("request_id"))))
     ).first()
-    run = RunFolder(manifest.spark, runs_folder, last_run + 1)
+    # A run of nothing but rejects is in no manifest, and may have been sent all the same.
+    runs = (RunFolder(manifest.spark, runs_folder, run_id) for run_id in count(last_run + 1))
+    run = next(run for run in runs if not run.state().is_sending)
     first_request_id = max(options.first_request_id, last_request + 1)
     onward = dataclasses.replace(options, first_request_id=first_request_id)
     staged = stage_run(lacking_key(selection, taken, ["payment_id"]), run, onward, decryptor)

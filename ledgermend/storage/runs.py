@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,13 @@ class RunFolder:
         run_ids = (int(state.split("/")[-2].removeprefix("run-")) for state in states)
         return [cls(spark, root, run_id) for run_id in sorted(run_ids)]
 
+    @classmethod
+    def owning(cls, spark: SparkSession, path: str) -> RunFolder | None:
+        """The run whose request folder, or one of whose request files, this is."""
+        found = re.fullmatch(r"(.*)/run-(-?\d+)/requests(/.*)?", Location(spark, path).uri())
+        run = found and cls(spark, found[1], int(found[2]))
+        return run if run and run._state_file().exists() else None
+
     @property
     def path(self) -> str:
         return f"{self.root}/run-{self.run_id}"

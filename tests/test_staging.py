@@ -209,3 +209,16 @@ def test_a_failed_decryption_keeps_the_value_and_the_cache_saves_calls(spark):
         ("dddd", "dddd", "unresolved"),
         ("eeee", "e", "resolved"),
     ]
+
+
+def test_an_increment_follows_a_sent_run_that_had_only_rejects(spark, tmp_path):
+    manifest = StoredTable(spark, tmp_path / "manifest", MANIFEST)
+
+    def stage(*rows):
+        selection = payments_frame(spark, *rows)
+        return stage_increment(selection, manifest, str(tmp_path), REHEARSAL, REHEARSAL_DECRYPTOR)
+
+    assert stage(payment(1, payment_amt=None)).isEmpty()
+    RunFolder(spark, str(tmp_path), 1).begin_sending()
+    stage(payment(2))
+    assert rows_of(manifest.read(), "run_id", "payment_id") == [(2, 2)]
