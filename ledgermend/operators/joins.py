@@ -22,12 +22,14 @@ from pyspark.sql.types import (
 )
 
 from ledgermend.storage.workspace import materialize
-from ledgermend.tuning import BROADCAST_BYTES, PIECES_PER_TASK, task_share
+from ledgermend.tuning import BROADCAST_BYTES, task_share
 
 # What a row takes in memory for each field and for itself, apart from the bytes of its texts.
 _FIELD_BYTES = 16
 # Hot keys are recognised from about this many probes per task.
 _PROBES_PER_TASK = 200
+# Salts reach tasks by hash, which is even only if each task gets many.
+_SALTS_PER_TASK = 32
 
 
 def look_up(
@@ -54,7 +56,8 @@ def look_up(
         marked = attach(side, hot_keys, keys, nulls_match=True)
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(rows, F.spark_partition_id() % salts)
+    # Stored rows come in the same order to a task that is repeated, and so get the same salts.
+    spread = salted(rows, F.pmod(F.hash(F.monotonically_increasing_id()), salts))
     copied = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(spread, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
@@ -137,5 +140,5 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _PROBES_PER_TASK / share)
     counts = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
     shares = F.col("count") / (fraction * share)
-    salts = F.ceil(PIECES_PER_TASK * shares).cast("int").alias("_salts")
+    salts = F.ceil(_SALTS_PER_TASK * shares).cast("int").alias("_salts")
     return materialize(counts.where(shares > 1).select(*keys, salts))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.http_status import is_posted
 from ledgermend.functions.json_values import json_string, with_json
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import look_up
 from ledgermend.schemas import REQUEST_KEY
+from ledgermend.storage.workspace import materialize
 
 
 def each_call(responses: DataFrame, *columns: Column | str) -> DataFrame:
@@ -26,8 +27,11 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
 
 
 def with_payment_id(rows: DataFrame, manifest: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the `payment_id` behind each row's request."""
-    return attach(rows, manifest_entries(manifest), REQUEST_KEY, how)
+    """Add the `payment_id` behind each row's request.
+
+    Both sides are stored and measured, because the rows without a usable id all share one key.
+    """
+    return look_up(materialize(rows), materialize(manifest_entries(manifest)), REQUEST_KEY, how)
 
 
 def linked_calls(responses: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def calls_per_payment(calls: DataFrame) -> DataFrame:
 def confirmed_payments(responses: DataFrame, manifest: DataFrame) -> DataFrame:
     """The distinct ids of payments that the service accepted at least once."""
     accepted = responses.where(is_posted()).select(*REQUEST_KEY).distinct()
-    return with_payment_id(accepted, manifest).select("payment_id").distinct()
+    confirmed = manifest_entries(manifest).join(accepted, list(REQUEST_KEY), "left_semi")
+    return confirmed.select("payment_id").distinct()
 
 
 def with_error_messages(responses: DataFrame, otherwise: Column) -> DataFrame:

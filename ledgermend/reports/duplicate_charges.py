@@ -8,7 +8,9 @@ next. A sweep along each span then counts the payments in view with running sums
 * one from the span before is in view from the start, and *leaves* a window after its last charge.
 
 Counts can't be added up over several charges of one id if they see the same other id. That takes
-two ids that were each stored in conflicting versions, and only these are matched one by one.
+two ids that were each stored in conflicting versions. Usually such an id's charges are equal and
+follow each other within the window. They then form one *stretch* of time, and stretches are counted
+by a second sweep. Only pairs with an id that has several stretches are matched one by one.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from ledgermend.functions.times import SECOND, epoch_micros
 from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.ordering import (
     OrderedGroups,
+    max_before,
     min_after,
     min_before,
     sum_after,
@@ -28,14 +31,15 @@ from ledgermend.operators.ordering import (
 from ledgermend.schemas import ACCOUNT
 from ledgermend.sources.tables import Tables
 from ledgermend.storage.workspace import materialize
+from ledgermend.tuning import PIECES_PER_TASK, shuffle_partitions
 
 CHARGE = [ACCOUNT, "masked_payment_accnt_no", "payment_amt"]
 
 _SPAN = [*CHARGE, "span"]
 # What can happen at one place in the sweep, in the order in which it is to happen.
 _LOOK, _ENTER, _LEAVE = range(3)
-# Matching of conflicting versions is spread over this many tasks per span.
-_SALTS = 16
+# Matching one by one gets a further task for so many ids in a span.
+_IDS_PER_SALT = 100
 
 
 def duplicate_charges(payments: DataFrame, window_seconds: int = 600) -> DataFrame:
@@ -160,10 +164,62 @@ def _versions_in_view(versioned: DataFrame, window: int) -> DataFrame:
     stays = versioned.groupBy("payment_id", *CHARGE, _span_of("at", window).alias("span")).agg(
         F.min("at").alias("first"), F.max("at").alias("last")
     )
-    own = stays.withColumn("salt", F.pmod(F.hash("payment_id"), F.lit(_SALTS)))
-    other = _in_both_spans(stays, "first", window).select(
+    chained = OrderedGroups.of(materialize(stays), ["payment_id", *CHARGE], ["span"])
+    stays = materialize(chained.annotate(previous=max_before(F.col("last"))).rows)
+    opens_stretch = F.isnull("previous") | (F.col("first") - F.col("previous") > window)
+    per_id = stays.groupBy("payment_id").agg((F.count_if(opens_stretch) == 1).alias("is_stretch"))
+    stays = materialize(look_up(stays, materialize(per_id), ["payment_id"]))
+
+    stretches, scattered = stays.where("is_stretch"), stays.where("NOT is_stretch")
+    found = _stretches_in_view(stretches, window)
+    if scattered.isEmpty():
+        return found
+    found = found.union(_paired(scattered, stays, window))
+    return found.union(_paired(stretches, scattered, window))
+
+
+def _stretches_in_view(stays: DataFrame, window: int) -> DataFrame:
+    """For ids that are one stretch: the other such ids that they see.
+
+    A stretch sees those that begin before it ends, but for itself and those that end over a window
+    before it begins. The lowest of them is in the head of one of its spans or the tail of the span
+    before. Each of these four is a running aggregate over marks, which a look then reads.
+    """
+    ends = stays.groupBy("payment_id", *CHARGE).agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    names = "AS (sweep, span, at, tie, is_mark)"
+    counting = f"""stack(4,
+        'begun', 0L, first, payment_id, true, 'begun', 0L, last, payment_id, false,
+        'ended', 0L, last, 0L, true, 'ended', 0L, first - {window}, 0L, false) {names}"""
+    finding = f"""stack(4,
+        'head', span, first, payment_id, true, 'head', span, last, payment_id, false,
+        'tail', span, -last, 0L, true, 'tail', span - 1, {window} - first, 1L, false) {names}"""
+    steps = ends.selectExpr("payment_id", *CHARGE, counting)
+    steps = materialize(steps.union(stays.selectExpr("payment_id", *CHARGE, finding)))
+
+    is_mark, own, lowest = F.col("is_mark"), F.col("payment_id"), F.col("lowest")
+    swept = (
+        OrderedGroups.of(steps, [*_SPAN, "sweep"], ["at", "tie", "is_mark", "payment_id"])
+        .annotate(marks=sum_before(is_mark.cast("int")), lowest=min_before(F.when(is_mark, own)))
+        .annotate(second=min_before(F.when(is_mark & F.isnotnull(lowest), F.greatest(own, lowest))))
+    )
+    count = F.expr("CASE sweep WHEN 'begun' THEN marks - 1 WHEN 'ended' THEN -marks END")
+    other = F.when(lowest == own, F.col("second")).otherwise(lowest)
+    other = F.when(F.col("sweep").isin("head", "tail"), other)
+    looks = swept.rows.where(~is_mark).groupBy("payment_id")
+    return looks.agg(F.sum(count).alias("in_view"), F.min(other).alias("lowest"))
+
+
+def _paired(looking: DataFrame, seen: DataFrame, window: int) -> DataFrame:
+    """Match stays one by one with those of their own span and the span before."""
+    most = PIECES_PER_TASK * shuffle_partitions(looking.sparkSession)
+    salts = F.least(F.ceil(F.count("*") / _IDS_PER_SALT), F.lit(most)).alias("salts")
+    spans = materialize(looking.groupBy(*_SPAN).agg(salts))
+    own = look_up(looking, spans, _SPAN).withColumn("salt", F.pmod(F.hash("payment_id"), "salts"))
+    other = look_up(_in_both_spans(seen, "first", window), spans, _SPAN, "inner").select(
         *_SPAN,
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
         F.struct("payment_id", "first", "last", "is_carried").alias("other"),
     )
     is_seen = F.expr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.text import ascii_lower, trimmed
 from ledgermend.operators.components import connected_components, links_through
 from ledgermend.operators.decryption import Decryptor
-from ledgermend.operators.joins import attach
+from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.selection import is_failed
 from ledgermend.schemas import ACCOUNT, SETTLED, STATUS
 from ledgermend.services import rehearsal_decryption
@@ -26,7 +26,9 @@ def related_payments(payments: DataFrame) -> DataFrame:
         F.when(filled("vendor_payment_id"), F.array("vendor_payment_id")),
         F.when(filled(ACCOUNT) & filled("order_no"), F.array(ACCOUNT, "order_no")),
     )
-    uses = payments.select(F.col("payment_id").alias("node"), F.explode(keys).alias("key")).dropna()
+    is_settled = (F.col(STATUS) == SETTLED).alias("is_settled")
+    rows = materialize(payments.select("payment_id", keys.alias("keys"), is_settled))
+    uses = rows.select(F.col("payment_id").alias("node"), F.explode("keys").alias("key")).dropna()
     hubs = (
         uses.groupBy("key")
         .agg(F.min("node").alias("parent"), F.max("node").alias("highest"))
@@ -35,13 +37,14 @@ def related_payments(payments: DataFrame) -> DataFrame:
     )
     links = links_through(uses, ["key"], hubs)
     members = connected_components(links).toDF("payment_id", "group_id")
-    settled = payments.where(F.col(STATUS) == SETTLED).select("payment_id", STATUS).distinct()
+    settled = rows.where("is_settled").drop("keys").distinct()
+    has_settled = (F.count("is_settled") > 0).alias("group_has_settled")
     groups = (
         members.join(settled, "payment_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), (F.count(STATUS) > 0).alias("group_has_settled"))
+        .agg(F.count("*").alias("group_size"), has_settled)
     )
-    return attach(members, groups, ["group_id"], "inner")
+    return look_up(members, materialize(groups), ["group_id"], "inner")
 
 
 def payer_clusters(
@@ -83,7 +86,7 @@ def payer_clusters(
         .agg(F.count_distinct("failed_id").alias("cluster_failed_payments"))
     )
     clusters = sizes.join(failures, "cluster_id", "left").fillna(0)
-    return attach(accounts, clusters, ["cluster_id"], "inner")
+    return look_up(accounts, materialize(clusters), ["cluster_id"], "inner")
 
 
 def group_related_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.json_documents import json_paths
 from ledgermend.functions.json_values import json_is_filled, json_shape
 from ledgermend.operators.envelope import field_path, typed_field
-from ledgermend.operators.joins import attach, lacking_key, look_up, pick
+from ledgermend.operators.joins import look_up, pick
 from ledgermend.operators.lines import (
     BAD_SHAPE,
     BLANK,
@@ -93,16 +93,19 @@ def link_orphans(lines: DataFrame, manifest: DataFrame, payments: DataFrame) ->
         F.nullif(typed_field("document", field), F.lit("")).alias(column)
         for column, field in (by_vendor | by_order).items()
     )
-    requests = valid_requests(lines).select(*_LINE_KEY, *REQUEST_KEY, *clues)
-    linked = orphans = materialize(lacking_key(requests, manifest, REQUEST_KEY))
+    requests = materialize(valid_requests(lines).select(*_LINE_KEY, *REQUEST_KEY, *clues))
+    listed = materialize(manifest.select(*REQUEST_KEY).distinct())
+    linked = look_up(requests, listed, REQUEST_KEY, "left_anti")
     for method, key in (("vendor_id", list(by_vendor)), ("account_order", list(by_order))):
         match = F.struct(
             F.lit(method).alias("matched_by"),
             F.count("*").alias("candidates"),
             F.when(F.count("*") == 1, F.min("payment_id")).alias("payment_id"),
         )
-        candidates = pick(payments.select(*key, "payment_id").dropna(), orphans, key)
-        linked = attach(linked, candidates.distinct().groupBy(*key).agg(match.alias(method)), key)
+        orphans = materialize(linked)
+        candidates = pick(payments.select(*key, "payment_id").dropna(), orphans, key).distinct()
+        matches = materialize(candidates.groupBy(*key).agg(match.alias(method)))
+        linked = look_up(orphans, matches, key)
     return (
         linked.withColumn("match", F.coalesce("vendor_id", "account_order"))
         .select(*_LINE_KEY, "match.*")
@@ -135,8 +138,10 @@ def request_verdicts(lines: DataFrame, manifest: DataFrame, payments: DataFrame)
         *(value.alias(name) for name, value in compared.items()),
         F.lit(True).alias("agrees"),
     )
-    staged = attach(with_payment_id(requests, manifest), states, ["payment_id"])
-    staged = attach(staged, failed_versions.distinct(), ["payment_id", *compared], nulls_match=True)
+    staged = materialize(with_payment_id(requests, manifest))
+    staged = materialize(look_up(staged, materialize(states), ["payment_id"]))
+    versions = materialize(failed_versions.distinct())
+    staged = look_up(staged, versions, ["payment_id", *compared], nulls_match=True)
     verdict = (
         F.when(F.isnull("is_failed"), "no_payment")
         .when(~F.col("is_failed"), "not_failed")
