@@ -4,6 +4,10 @@ A message is reduced to its telling words: markup, ids and names go, and a gloss
 languages into English. Only the distinct wordings are clustered, by spherical k-means with more
 clusters than there are likely causes. Clusters that point the same way are then joined, so the
 number of causes is found and not given.
+
+Wordings that share no word, as in a language that the glossary lacks, are tied together by the
+requests that drew them: causes are joined if they have the same *trigger*, a value that nearly all
+their requests have and that is otherwise uncommon.
 """
 
 from __future__ import annotations
@@ -20,10 +24,13 @@ from pyspark.ml.feature import (
     StopWordsRemover,
     VectorAssembler,
 )
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.http_status import is_posted, is_rejected, outcome
+from ledgermend.functions.json_values import with_json
+from ledgermend.operators.components import lowest_reachable
+from ledgermend.operators.envelope import typed_field
 from ledgermend.operators.joins import attach, look_up
 from ledgermend.operators.responses import each_call, with_error_messages
 from ledgermend.sources.tables import Tables
@@ -49,6 +56,18 @@ VALUE_RARITY = 5
 # cause, while a fault is worded by whichever proxy or library happened to notice it.
 TEXT_SHARE_OF_REFUSALS, TEXT_SHARE_OF_FAULTS = 0.8, 0.25
 HASHED_TERMS = 1 << 11
+# The request fields that can be a trigger, besides the amount's sign and number of digits.
+TRIGGER_FIELDS = (
+    "src_application_cd",
+    "input_channel_cd",
+    "card_type",
+    "payment_method_cd",
+    "payment_type_cd",
+    "customer_type",
+    "billing_application_cd",
+)
+# A trigger is in so many of a cause's refusals at least, and in at most this share of all refusals.
+TRIGGER_MESSAGES, TRIGGER_SHARE_OF_CAUSE, TRIGGER_SHARE_OF_ALL = 8, 0.9, 0.4
 
 _WORDS = ["words", "status_kind"]
 _WORDING = ["wording", "status_kind"]
@@ -61,11 +80,13 @@ def error_causes(
     glossary: Mapping[str, tuple[str, ...]] = GLOSSARY,
 ) -> DataFrame:
     """Every message of every failed call with its cause: an id, a typical message and a size."""
-    failures = each_call(responses.where(~is_posted()), "status_code", "response_body")
+    parsed = with_json(responses.where(~is_posted()), "document", "request")
+    failures = each_call(parsed, "status_code", "response_body", _traits("document"))
     status_kind = F.when(is_rejected(), F.col("status_code").cast("string")).otherwise(outcome())
     messages = materialize(
         with_error_messages(failures, otherwise=F.col("response_body"))
-        .select("response_id", "status_code", F.posexplode("messages").alias("place", "message"))
+        .select("*", F.posexplode("messages").alias("place", "message"))
+        .drop("response_body", "messages")
         .withColumns({"words": _words("message"), "status_kind": status_kind})
     )
     lists = materialize(_with_wordings(messages, glossary))
@@ -73,12 +94,14 @@ def error_causes(
         F.sum("count").alias("count"), F.min("example").alias("example")
     )
     clustered = materialize(_clustered(wordings, max_causes, min_likeness))
-    causes = clustered.groupBy("cause_id").agg(
+    labelled = attach(lists, clustered.select(*_WORDING, "cause_id"), _WORDING)
+    labelled = materialize(labelled.select(*_WORDS, "cause_id"))
+    joined_id = _joined_by_triggers(look_up(messages, labelled, _WORDS), max_causes)
+    causes = clustered.groupBy(joined_id.alias("cause_id")).agg(
         F.max(F.struct("count", "example"))["example"].alias("cause_example"),
         F.sum("count").alias("cause_messages"),
     )
-    labelled = attach(lists, attach(clustered, causes, ["cause_id"]), _WORDING)
-    labels = materialize(labelled.select(*_WORDS, *causes.columns))
+    labels = materialize(attach(labelled.withColumn("cause_id", joined_id), causes, ["cause_id"]))
     return look_up(messages, labels, _WORDS).select(
         "response_id",
         (F.col("place") + 1).alias("message_no"),
@@ -88,6 +111,38 @@ def error_causes(
     )
 
 
+def _traits(document: str) -> Column:
+    """The values of a refused request that could have caused the refusal."""
+    amount = typed_field(document, "payment_amount")
+    values = {name: typed_field(document, name) for name in TRIGGER_FIELDS}
+    values["amount"] = F.signum(amount) * F.ceil(F.log10(F.abs(amount) + 1))
+    named = (F.concat(F.lit(f"{name}="), value) for name, value in values.items())
+    return F.when(is_rejected(), F.array_compact(F.array(*named))).alias("traits")
+
+
+def _joined_by_triggers(messages: DataFrame, max_causes: int) -> Column:
+    """A new number for `cause_id`, shared by causes with a common trigger.
+
+    A cause has at most one trigger per field, which bounds what is collected.
+    """
+    refusals = messages.where(F.isnotnull("traits"))
+    sizes = materialize(refusals.groupBy("cause_id").agg(F.count("*").alias("of_cause")))
+    uses = refusals.select("cause_id", F.explode("traits").alias("trait"))
+    counts = materialize(uses.groupBy("cause_id", "trait").count())
+    of_trait = F.sum("count").over(Window.partitionBy("trait"))
+    triggers = (
+        look_up(counts, sizes, ["cause_id"])
+        .withColumn("of_trait", of_trait)
+        .where(F.col("count") >= TRIGGER_MESSAGES)
+        .where(F.col("count") >= TRIGGER_SHARE_OF_CAUSE * F.col("of_cause"))
+        .where(F.col("of_trait") <= TRIGGER_SHARE_OF_ALL * sizes.agg(F.sum("of_cause")).scalar())
+    )
+    lowest = F.min("cause_id").over(Window.partitionBy("trait"))
+    links = np.array(triggers.select("cause_id", lowest).collect(), int).reshape(-1, 2)
+    roots = lowest_reachable(*links.T, max_causes + 1)
+    return F.lit(np.unique(roots, return_inverse=True)[1].tolist())[F.col("cause_id")]
+
+
 def _words(message: str) -> Column:
     """The distinct words of a message, without markup and ids."""
     text = F.lower(F.regexp_replace(message, "<[^<>]*+>", " "))

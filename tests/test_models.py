@@ -150,3 +150,22 @@ def test_every_failed_call_gets_a_cause(spark, awkward_dir):
     found = rows_of(messages, "response_id", "cause_id", "cause_messages")
     assert {row[:1] for row in found} == set(sql_rows(awkward_dir, failed))
     assert Counter(cause for _, cause, _ in found) == {cause: size for _, cause, size in found}
+
+
+def test_wordings_in_an_unknown_language_join_their_cause_through_the_requests(spark):
+    # Made-up refusals, each in English and in Finnish.
+    causes = [
+        ({"cardType": "PREPAID"}, "card type is not accepted", "korttityyppi ei kelpaa"),
+        ({"paymentAmount": 70_000}, "amount is over the limit", "summa ylittää rajan"),
+        ({"paymentMethodCd": "CHECK"}, "checks are no longer taken", "sekkejä emme ota"),
+        ({}, "billing cycle is closed", "Billing cycle is CLOSED"),
+    ]
+    log = []
+    for n in range(80):
+        trigger, *wordings = causes[n % 4]
+        usual = {"cardType": "VISA", "paymentMethodCd": "CARD", "paymentAmount": 5 * 10 ** (n % 3)}
+        request, body = request_text("1", **usual | trigger), wordings[n // 40]
+        log.append(response(n, status_code=400, request=request, response_body=body))
+    found = error_causes(frame(spark, RESPONSE, log), glossary={})
+    pairs = {(n % 4, cause_id) for n, cause_id in rows_of(found, "response_id", "cause_id")}
+    assert len(pairs) == len({cause_id for _, cause_id in pairs}) == 4
