@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import base64
 import http.client
+import socket
 import ssl
+import threading
+from contextlib import suppress
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit, urlunsplit
+from functools import cached_property
+from urllib.parse import SplitResult, unquote, urlsplit, urlunsplit
+from urllib.request import getproxies, proxy_bypass
 
 from ledgermend.services.calls import Call, Reply
 
@@ -18,6 +23,8 @@ class HttpService:
     Certificates are always verified, against `ca_file` if one is named; that file must exist on
     the executors. A task reuses its connections. Redirects are recorded and not followed, and no
     call is repeated here, since either could post a payment twice.
+
+    The executors' standard proxy variables, `https_proxy`, `http_proxy` and `no_proxy`, apply.
     """
 
     url: str
@@ -40,23 +47,43 @@ class HttpService:
         return type(self), (self.url, self.username, self.password, self.ca_file)
 
     def __call__(self, call: Call) -> Reply:
-        address = urlsplit(self.url)
+        address, headers = urlsplit(self.url), self._headers(call)
         target = urlunsplit(("", "", address.path or "/", address.query, ""))
+        if self._proxy and address.scheme == "http":
+            target, headers = f"http://{address.netloc}{target}", headers | self._proxy_headers()
         connection = self._connection(call.timeout)
+        # The connection's own timeout starts anew with every byte that trickles in.
+        deadline = threading.Timer(call.timeout, _hang_up, [connection])
+        deadline.start()
         try:
-            connection.request("POST", target, call.body.encode(), self._headers(call))
+            connection.request("POST", target, call.body.encode(), headers)
             response = connection.getresponse()
             reply = Reply(response.status, _body_text(response))
         except Exception:
             connection.close()
             raise
+        finally:
+            deadline.cancel()
         self._idle.append(connection)
         return reply
 
+    @cached_property
+    def _proxy(self) -> SplitResult | None:
+        address = urlsplit(self.url)
+        proxy = getproxies().get(address.scheme)
+        if not proxy or proxy_bypass(address.netloc):
+            return None
+        return urlsplit(proxy if "://" in proxy else f"http://{proxy}")
+
+    def _proxy_headers(self) -> dict[str, str]:
+        if not self._proxy.username:
+            return {}
+        login = map(unquote, (self._proxy.username, self._proxy.password or ""))
+        return {"Proxy-Authorization": _basic(*login)}
+
     def _headers(self, call: Call) -> dict[str, str]:
-        credentials = base64.b64encode(f"{self.username}:{self.password}".encode()).decode()
         return {
-            "Authorization": f"Basic {credentials}",
+            "Authorization": _basic(self.username, self.password),
             "Content-Type": "application/json",
             "Idempotency-Key": call.key,
         }
@@ -65,13 +92,26 @@ class HttpService:
         try:
             return self._idle.pop()
         except IndexError:
-            address = urlsplit(self.url)
+            address, proxy = urlsplit(self.url), self._proxy
+        peer = (proxy.hostname, proxy.port or 80) if proxy else (address.hostname, address.port)
         if address.scheme == "http":
-            return http.client.HTTPConnection(address.hostname, address.port, timeout=timeout)
+            return http.client.HTTPConnection(*peer, timeout=timeout)
         context = ssl.create_default_context(cafile=self.ca_file)
-        return http.client.HTTPSConnection(
-            address.hostname, address.port, timeout=timeout, context=context
-        )
+        connection = http.client.HTTPSConnection(*peer, timeout=timeout, context=context)
+        if proxy:
+            connection.set_tunnel(address.hostname, address.port, self._proxy_headers())
+        return connection
+
+
+def _basic(username: str, password: str) -> str:
+    return "Basic " + base64.b64encode(f"{username}:{password}".encode()).decode()
+
+
+def _hang_up(connection: http.client.HTTPConnection) -> None:
+    """End a call from another thread, which closing alone would not wake."""
+    if line := connection.sock:
+        with suppress(OSError):
+            line.shutdown(socket.SHUT_RDWR)
 
 
 def _body_text(response: http.client.HTTPResponse) -> str:

@@ -82,7 +82,11 @@ class Settings:
             return eligible_payments(*self.inputs(spark), self.criteria())
         query, text = self._section("query"), self._value("query", "text")
         if query.get("in_database"):
-            return conform(self.database().query_in_parallel(spark, text, "payment_id"), PAYMENT)
+            key = query.get("split_by", "payment_id")
+            rows = self.database().query_in_parallel(spark, text, key)
+            # An id that the database holds as text must reach the update script as it is spelled.
+            text_id = {"payment_id": "string"} if ("payment_id", "string") in rows.dtypes else {}
+            return conform(rows, {**PAYMENT, **text_id})
         values = {**asdict(self.criteria()), **query.get("values", {})}
         return ConfiguredQuery(text, values).select(*self.inputs(spark))
 

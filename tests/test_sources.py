@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgermend.operators.lines import number_lines
 from ledgermend.plans.extraction import extract_payments
+from ledgermend.plans.update_scripts import script_for
 from ledgermend.schemas import PAYMENT
+from ledgermend.settings import Settings
 from ledgermend.sources.database import Database, sql_name
 from ledgermend.sources.text_files import read_lines
 from ledgermend.storage.tables import StoredTable
@@ -99,3 +101,16 @@ def test_names_cannot_smuggle_sql():
     assert sql_name("billing.payment") == "billing.payment"
     with pytest.raises(ValueError, match="not a plain SQL name"):
         sql_name("payment; DROP TABLE payment")
+
+
+def test_text_ids_from_a_configured_query_reach_the_script_as_they_are(
+    spark, database_url, monkeypatch
+):
+    monkeypatch.setenv("MADE_UP_PASSWORD", "unused")
+    query = "SELECT * FROM (VALUES ('007', 1), ('A-1', 2)) AS p (payment_id, payment_amt)"
+    sections = {
+        "database": {"url": database_url, "user": "app", "password_env": "MADE_UP_PASSWORD"},
+        "query": {"text": query, "in_database": True},
+    }
+    statements = values_of(script_for(Settings(sections).selection(spark)), "statement")
+    assert [statement.split("'")[3] for statement in statements] == ["007", "A-1"]
