@@ -32,12 +32,12 @@ def empty_table(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class Commit(NamedTuple):
-    """One completed write, or at a `level` above 0 the merger of several."""
+    """A folder with the rows of about so many `appends`; with none, it replaced the table."""
 
     version: int
     folder: str
+    appends: int
     partitions: list[int] | None = None
-    level: int = 0
 
 
 class StoredTable:
@@ -46,9 +46,9 @@ class StoredTable:
     A write may name its `version`, such as a micro-batch id. If the table has reached that version
     already, the write is skipped, which makes a replayed batch harmless.
 
-    `partition` is a SQL expression for a whole number, never null, by which `near` skips files; it
-    must stay the same for the table's life. Whenever `merge_after` commits of one level have piled
-    up they are merged into one of the next, so n appends leave about log n folders to read.
+    `partition` is a SQL expression for a whole number by which `near` skips files; it must stay
+    the same for the table's life. Whenever `merge_after` folders hold equally many appends they are
+    merged into one, so n appends leave about log n folders to read.
     """
 
     # Whether a write first brings each partition's rows together, which makes for fewer files.
@@ -65,7 +65,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path)
         self.layout = layout
-        self.partition = partition
+        self.partition = partition and f"zeroifnull({partition})"
         self.merge_after = merge_after
 
     def exists(self) -> bool:
@@ -92,12 +92,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         live = self.commits()
-        if added := self._write_next(live, rows, version, "delta"):
+        if added := self._write_next(live, rows, version, appends=1):
             self._record([*live, added])
             self._merge([*live, added])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        if added := self._write_next(self.commits(), rows, version, "full"):
+        if added := self._write_next(self.commits(), rows, version, appends=0):
             self._record([added])
 
     def next_version(self) -> int:
@@ -121,34 +121,35 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _write_next(
-        self, live: list[Commit], rows: DataFrame, version: int | None, kind: str
+        self, live: list[Commit], rows: DataFrame, version: int | None, appends: int
     ) -> Commit | None:
         upcoming = _version_after(live)
         version = upcoming if version is None else version
-        return self._write(rows, version, kind) if version >= upcoming else None
+        return self._write(rows, version, appends) if version >= upcoming else None
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> Commit:
+    def _write(self, rows: DataFrame, version: int, appends: int) -> Commit:
+        kind = {0: "full", 1: "delta"}.get(appends, "merged")
         folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         target, rows = f"{self.path}/{folder}", rows.select(*self.layout)
         if self.partition is None:
             rows.write.parquet(target)
-            return Commit(version, folder)
+            return Commit(version, folder, appends)
         placed = rows.withColumn(_PARTITION, F.expr(self.partition))
         if self.gathers_partitions or kind == "merged":
             placed = placed.hint("rebalance", _PARTITION)
         placed.write.parquet(target, partitionBy=_PARTITION)
         written = Location(self.spark, target).find(f"{_PARTITION}=*")
-        return Commit(version, folder, [int(path.rpartition("=")[2]) for path in written])
+        return Commit(version, folder, appends, [int(path.rpartition("=")[2]) for path in written])
 
     def _merge(self, live: list[Commit]) -> None:
-        """Merge the newest commits while there are enough of one level. The rows stay the same."""
+        """Merge the newest commits while enough of them are alike. The rows stay the same."""
         while self.merge_after:
             newest = live[-1]
-            peers = [commit.folder for commit in live if commit.level == newest.level]
+            peers = [commit.folder for commit in live if commit.appends == newest.appends]
             if len(peers) < self.merge_after:
                 return
             rows = self._scan(peers) if self.partition else self._scan(peers).hint("rebalance")
-            merged = self._write(rows, newest.version, "merged")._replace(level=newest.level + 1)
+            merged = self._write(rows, newest.version, newest.appends * self.merge_after)
             live = [*(commit for commit in live if commit.folder not in peers), merged]
             self._record(live)
 
@@ -196,7 +197,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._compact_after = compact_after
         versioned = {**layout, _VERSION: "bigint"}
-        self._versions = StoredTable(spark, path, versioned, partition, merge_after=None)
+        self._versions = StoredTable(spark, path, versioned, partition)
 
     def read(self) -> DataFrame:
         return self._newest(self._versions.read())
@@ -210,7 +211,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         version = self._versions.next_version() if version is None else version
         stamped = rows.select(*self.layout, F.lit(version).cast("bigint").alias(_VERSION))
-        if len(self._versions.commits()) < self._compact_after:
+        if self._writes() < self._compact_after:
             self._versions.append(stamped, version)
         else:
             everything = self._versions.read().unionByName(stamped)
@@ -222,8 +223,11 @@ class KeyedTable:
         """Upsert what `combine` makes of the new rows and the stored rows of the same keys."""
         self.upsert(combine(rows.unionByName(self.lookup(rows))), version)
 
+    def _writes(self) -> int:
+        return sum(commit.appends or 1 for commit in self._versions.commits())
+
     def _newest(self, versions: DataFrame) -> DataFrame:
-        if len(self._versions.commits()) > 1:
+        if self._writes() > 1:
             versions = self._newest_versions(versions)
         return versions.select(*self.layout)
 

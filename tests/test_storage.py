@@ -104,3 +104,12 @@ def test_many_appends_leave_few_files_to_read_and_a_stopped_merge_does_no_harm(
     assert values_of(table.near(wanted), "key") == list(range(0, 28, 2))
     assert values_of(table.read(), "key") == list(range(28))
     assert values_of(table.read(before=9), "key") == list(range(18))
+
+
+def test_the_newest_upsert_wins_within_a_merged_folder(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, LAYOUT, ["key"], partition="key % 2")
+    for version in range(8):
+        table.upsert(frame(spark, LAYOUT, [(version % 3, str(version))]))
+    assert len(table.read().inputFiles()) == 2
+    assert rows_of(table.read()) == [(0, "6"), (1, "7"), (2, "5")]
+    assert rows_of(table.lookup(frame(spark, LAYOUT, [(2, None)]))) == [(2, "5")]
