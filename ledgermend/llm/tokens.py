@@ -20,8 +20,8 @@ from ledgermend.llm.batches import bounds_of, chunks, readable, segment_of
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# The text whose words are looked up together, and the words that a task remembers.
-_LOOKUP_BYTES, _REMEMBERED_WORDS = 24 << 20, 2_000_000
+# The text whose words are looked up together, and what a worker remembers of words and their ids.
+_LOOKUP_BYTES, _MEMORY_BYTES = 8 << 20, 96 << 20
 _WORDS_PER_CALL = 200
 
 
@@ -30,7 +30,7 @@ class Vocabulary:
     """A file of the `tokenizers` library, which only the submitting machine needs to have.
 
     Set `ignores_spacing` if the tokenizer drops white space and encodes each word on its own. A
-    task then encodes every distinct word once, which gives the same ids several times faster.
+    worker then encodes every distinct word once, which gives the same ids several times faster.
     """
 
     file_name: str
@@ -49,11 +49,14 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     (little-endian unsigned 32-bit numbers). A null or empty text is one piece that holds the end
     id. Every row counts, also a repeated one or one without an id; other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(vocabulary.read())
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.read()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = _WordEncoder if vocabulary.ignores_spacing else _TextEncoder
-        encoder = kind(Tokenizer.from_str(definition.value))
+        # A Python worker keeps a broadcast value from task to task, and so the words it has met.
+        if "encoder" not in shared.value:
+            kind = _WordEncoder if vocabulary.ignores_spacing else _TextEncoder
+            shared.value["encoder"] = kind(Tokenizer.from_str(shared.value["definition"]))
+        encoder = shared.value["encoder"]
         for batch in batches:
             for rows in chunks(batch["text"], _LOOKUP_BYTES):
                 ids = encoder.encode(batch["text"][rows])
@@ -98,9 +101,12 @@ class _WordEncoder(_TextEncoder):
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 2 * _LOOKUP_BYTES:
+        if self._words.nbytes + self._word_ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds its hash table over the second argument, which should be the smaller one.
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
         is_new = places < 0
         if is_new.any():
             places[is_new] = len(self._words) + np.arange(is_new.sum())
