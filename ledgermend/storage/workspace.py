@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from contextlib import AbstractContextManager
 
@@ -18,12 +20,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ledgermend-")
+        folder = _folder_until_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def _folder_until_exit() -> str:
+    """A new local folder. It may come to hold decrypted addresses, so it goes with the process."""
+    made = tempfile.mkdtemp(prefix="ledgermend-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nobody has used before."""
     return Location(spark, shared_folder(spark)).new_child(label)
