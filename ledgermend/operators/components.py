@@ -1,8 +1,8 @@
 """Connected components, for grouping records that are linked through chains of any length.
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). Both steps are an aggregation and a join, so a node with
-very many neighbours is never gathered in one task, and long chains shrink geometrically. Between
+Components in MapReduce and Beyond" (2014), by which long chains shrink geometrically. The root of a
+large star is salted or cut into ranges, so its neighbours are never gathered in one task. Between
 the steps each task also shortcuts the links within chunks of bounded size, which saves passes.
 """
 
@@ -14,7 +14,7 @@ from itertools import batched, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermend.operators.joins import look_up
@@ -40,9 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     with scratch_folder(links.sparkSession, "components") as folder:
         for step in count():
             links = write_table(_shortened(links), f"{folder}/{step}")
-            if _are_stars(links):
+            torn = write_table(_torn_nodes(links), f"{folder}/{step}-torn")
+            if torn.isEmpty():
                 break
-            links = _small_star(write_table(_large_star(links), f"{folder}/{step}-large"))
+            links = _small_star(_large_star(links, torn))
         members = F.explode(F.array("node", "parent")).alias("node")
         return materialize(links.select(members, F.col("parent").alias("component")).distinct())
 
@@ -58,32 +59,32 @@ def lowest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndar
     return root
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _torn_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have two parents, or have one and are one, with their `lowest` parent."""
+    with_roots = links.union(links.select("parent", "parent")).groupBy("node")
+    ends = with_roots.agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest"))
+    return ends.where("lowest != highest").drop("highest")
+
+
+def _large_star(links: DataFrame, torn: DataFrame) -> DataFrame:
     """Move every stored link from its parent on to that parent's own lowest parent."""
-    lowest = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("lowest"))
-    moved = look_up(links.withColumnRenamed("parent", "via"), materialize(lowest), ["via"])
-    return moved.select("node", F.coalesce("lowest", "via").alias("parent"))
+    moved = look_up(links, torn.withColumnRenamed("node", "parent"), ["parent"])
+    return moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Link every node of the stored links, and each of its other parents, to its lowest parent."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    relinked = look_up(links, materialize(lowest), ["node"])
-    return relinked.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
+    """Link every node, and each of its other parents, to its lowest parent.
 
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node has one parent, which has none itself."""
-    with_roots = links.union(links.select("parent", "parent"))
-    is_torn = (F.min("parent") != F.max("parent")).alias("is_torn")
-    return with_roots.groupBy("node").agg(is_torn).where("is_torn").isEmpty()
+    The shortcut has left a node one link per chunk at most, so no group here is large.
+    """
+    with_lowest = links.withColumn("lowest", F.min("parent").over(Window.partitionBy("node")))
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return with_lowest.select(child.alias("node"), F.col("lowest").alias("parent"))
 
 
 def _shortened(links: DataFrame) -> DataFrame:
     """Bring the links of a parent together, a large star in several ranges, and shortcut them."""
-    nearby = materialize(links).repartitionByRange("parent", "node")
-    return nearby.sortWithinPartitions("parent").mapInArrow(_shortcut, links.schema)
+    return links.orderBy("parent", "node").mapInArrow(_shortcut, links.schema)
 
 
 def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
