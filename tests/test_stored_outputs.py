@@ -10,6 +10,7 @@ from ledgermend.operators.lines import SLICE_BYTES
 from ledgermend.plans import audit_reports
 from ledgermend.plans.audit_reports import import_reports, write_audit_report, write_run_reports
 from ledgermend.plans.emails import DecryptCache
+from ledgermend.plans.ledger import PostingLedger
 from ledgermend.plans.request_files import load_requests, triage
 from ledgermend.plans.response_log import (
     PERSONAL_KEYS,
@@ -215,3 +216,20 @@ def test_a_well_formed_block_is_never_called_incomplete_for_its_size(spark, tmp_
     lines = lines_frame(spark, ["Request:", "{}", "Response:", "Status Code: 200", *body, "-" * 50])
     with pytest.raises(ValueError, match="block 1 of a is too large"):
         import_reports(lines, f"{tmp_path}/good", f"{tmp_path}/bad")
+
+
+def test_the_ledger_sets_aside_what_it_cannot_use_and_is_the_same_when_built_again(spark, tmp_path):
+    vendors = ("V1", "shared", "gone")
+    log = [response(n, request=request_text("x", vendorPaymentId=vendors[n])) for n in range(3)]
+    shared = (payment(n, vendor_payment_id="shared") for n in (2, 3))
+    inputs = frame(spark, RESPONSE, log), lines_frame(spark, ["Request:", "{"])
+    known = frame(spark, MANIFEST, []), payments_frame(spark, payment(1), *shared)
+    ledger = PostingLedger(spark, tmp_path)
+    for _ in range(2):
+        ledger.build(*inputs, *known)
+    assert rows_of(ledger.entries.read(), "payment_id", "origin", "response_id") == [(1, "log", 0)]
+    assert rows_of(ledger.set_aside.read(), "reason", "response_id", "block_no") == [
+        ("incomplete_block", None, 1),
+        ("no_payment", 2, None),
+        ("several_payments", 1, None),
+    ]
