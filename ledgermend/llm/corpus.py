@@ -23,3 +23,11 @@ def unboxed(rows: DataFrame) -> DataFrame:
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
+
+
+def thinned(rows: DataFrame, draw: Column, about: int) -> DataFrame:
+    """About so many rows: those with the lowest 64-bit hash `draw`.
+
+    This goes before a sort with a limit, to which every task would otherwise send its own best.
+    """
+    return rows.where(draw / 2.0**64 + 0.5 <= about / max(rows.count(), 1))

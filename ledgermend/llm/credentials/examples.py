@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.llm.batches import readable
+from ledgermend.llm.corpus import thinned
 from ledgermend.llm.credentials.scan import pattern_spans
 from ledgermend.llm.credentials.tagger import Example
 
@@ -93,7 +94,8 @@ def planted_examples(
     The prose is a sample of at most `max_lines` lines of the documents, picked by hash among those
     of up to `max_line_chars`; lines that a pattern already flags are left out.
     """
-    lines = docs.select("doc_id", F.explode(F.split(readable("text"), "\n")).alias("line"))
+    some = thinned(docs, F.xxhash64("doc_id"), max_lines)
+    lines = some.select("doc_id", F.explode(F.split(readable("text"), "\n")).alias("line"))
     short = lines.where(F.length("line").between(1, max_line_chars))
     sample = short.orderBy(F.xxhash64("doc_id", "line"), "line").limit(max_lines).collect()
     prose = [row.line for row in sample if not pattern_spans(row.line)] or [""]
