@@ -1,8 +1,8 @@
 """A conditional random field that tags each token as outside, beginning or inside of a secret.
 
 A token is a run of letters and digits, or one other mark. It is judged by its shape, by the shapes
-and words around it, and by the kind of file that it is in. Each line is one chain, and Viterbi
-decodes every line of every text.
+and words around it, and by the kind of file that it is in. Each line is one chain, a very long one
+several in a row, and Viterbi decodes all of them.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ _SWITCH_GRADES = (1, 2, 4, 8)
 # A word is known by its first bytes. Keys of many providers share only their first few.
 _STEM_BYTES, _KEY_LENGTH, _KEY_STEM_BYTES = 8, 16, 4
 _WORD_DISTANCES, _SHAPE_DISTANCES = range(-5, 3), range(-2, 3)
+# Decoding takes a step per token of the longest chain. Features still see across such a cut.
+_CHAIN_TOKENS = 1_024
 
 _SETTING_LINE = r"^[ \t\"']*(export )?[\w.-]+[\"']? *[:=]"
 _CREDENTIAL_WORD = r"(?i)passw|secret|token|credential|bearer|api.?key"
@@ -78,7 +80,7 @@ class SecretTagger:
         # Only paths count on which a secret has a beginning and holds no white space.
         transitions = self.field.transitions.copy()
         transitions[OUTSIDE, INSIDE] = scores[~tokens.are_glued(), INSIDE] = -np.inf
-        labels = crf.viterbi(scores, tokens.line_bounds, transitions)
+        labels = crf.viterbi(scores, tokens.chain_bounds(), transitions)
         firsts = np.flatnonzero(labels == BEGIN)
         lasts = np.flatnonzero((labels != OUTSIDE) & (np.roll(labels, -1) != INSIDE))
         found: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
@@ -108,6 +110,12 @@ class _Tokens:
         breaks = np.concatenate([text_bytes, np.flatnonzero(data == ord("\n"))])
         return cls(data, classes, text_bytes, starts, ends, np.unique(starts.searchsorted(breaks)))
 
+    def chain_bounds(self) -> np.ndarray:
+        """The bounds of the lines, with long ones cut at white space, which no secret holds."""
+        in_line = np.arange(len(self.starts)) - self.line_bounds[segment_of(self.line_bounds)]
+        due, free = np.flatnonzero(in_line % _CHAIN_TOKENS == 0), np.flatnonzero(~self.are_glued())
+        return np.union1d(free[free.searchsorted(due, side="right") - 1], self.line_bounds)
+
     def stems(self) -> np.ndarray:
         """The first bytes of each token as one number, with A to Z in lower case."""
         lower = np.append(self.data | (self.classes & _UPPER) * 16, np.zeros(_STEM_BYTES, np.uint8))

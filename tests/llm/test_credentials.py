@@ -94,3 +94,14 @@ def test_redaction_covers_what_only_the_tagger_finds_and_changes_nothing_else(sp
     before, after = ([(k, case[side]) for k, case in enumerate(cases)] * 2 for side in (0, 1))
     redacted = redact_secrets(table(spark, "documents", before, clashing=True), tagger)
     assert rows_of(redacted) == rows_of(table(spark, "documents", after, clashing=True))
+
+
+def test_secrets_are_found_at_any_place_of_a_very_long_line(tagger):
+    key = "ghp_Zq81LmXv03TbWk7RdYc52NpHs9Ag64JeUf1o"
+    line = f"the of and {key} to " * 30_000
+    (spans,) = tagger.spans(pa.array([line]))
+    assert [line[start:end] for start, end in spans] == [key] * 30_000
+
+
+def test_texts_without_tokens_have_no_spans(tagger):
+    assert tagger.spans(pa.array(["", ""])) == tagger.spans(pa.array([" ", "\n"])) == [[], []]
