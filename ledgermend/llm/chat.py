@@ -5,7 +5,8 @@ A `delta` appends its text. A `message`, `edit` or `regenerate` starts the messa
 text, and a `delete` takes the message away until one of those follows.
 
 The fold of some consecutive events is again an event. So blocks of events are folded first, and
-then the blocks, and no task needs all events of a message or all messages of a conversation.
+then the blocks, and no task needs all events of a message or all messages of a conversation. A log
+that is already partitioned by conversation is not shuffled again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.llm.arrays import let
+from ledgermend.llm.arrays import let, runs
 from ledgermend.llm.corpus import or_empty
 from ledgermend.operators.ordering import OrderedGroups, sum_before
 
@@ -44,7 +45,8 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     Repeated events count once. Within one `seq` a new start comes before a delta, and then role and
     text decide; a null `seq` comes first. A null text is empty, a message has the last role that it
     was given or else an empty one, and a null `conv_id` or `turn` is a value like any other, the
-    lowest. Events of other kinds and other columns are ignored, and no events give no rows.
+    lowest. Events of other kinds and other columns are ignored, and no events give no rows. A part
+    whose messages were all deleted has an empty text.
     """
     event = F.struct(
         "seq",
@@ -57,15 +59,20 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
         events.where(F.col("kind").isin(*EVENT_KINDS))
         .groupBy("conv_id", "turn", F.floor(F.col("seq") / _EVENTS_PER_BLOCK))
         .agg(_fold(F.collect_set(event)).alias("event"))
-        .select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), "turn", "event")
     )
-    messages = (
-        blocks.repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn")
-        .agg(_fold(F.collect_list("event")).alias("event"))
-        .select("conv_id", "part", "turn", F.inline(F.array("event")))
+    parts = blocks.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "event")))
+    per_turn = runs(in_order, lambda left, right: ~F.equal_null(left["turn"], right["turn"]))
+    messages = F.transform(per_turn, lambda of_turn: _fold(of_turn["event"]))
+    live = F.filter(messages, lambda message: message["kind"] != DELETE)
+    texts = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
+    return parts.agg(F.transform(live, _rendered).alias("turns")).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(texts, "").alias("text"),
+        _loss_spans(F.col("turns")).alias("loss_spans"),
     )
-    return _render(messages.where(F.col("kind") != DELETE))
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
@@ -75,15 +82,18 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     ordered by turn, null last, then by role and text.
     """
     keyed = turns.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
+        F.struct("conv_id").alias("boxed_id"),
         F.struct(F.isnull("turn").alias("last"), "turn").alias("place"),
         "role",
         "text",
         F.spark_partition_id().alias("origin"),
     )
-    ordered = OrderedGroups.of(keyed, ["conversation"], ["place", "role", "text", "origin"])
+    # Groups need a key that is never null. The plain one lets later steps reuse the partitions.
+    key = "conv_id" if turns.where(F.isnull("conv_id")).isEmpty() else "boxed_id"
+    ordered = OrderedGroups.of(keyed, [key], ["place", "role", "text", "origin"])
     return ordered.annotate(turn=sum_before(F.lit(1))).rows.select(
-        "conversation.conv_id",
+        "conv_id",
         "turn",
         F.lit(0).alias("seq"),
         F.lit(MESSAGE).alias("kind"),
@@ -143,24 +153,14 @@ def _fold(events: Column) -> Column:
     return let(F.sort_array(events), fold)
 
 
-def _render(messages: DataFrame) -> DataFrame:
+def _rendered(message: Column) -> Column:
     # A role ends at the first line end, so its own are percent-encoded.
-    role = F.replace(or_empty("role"), F.lit("%"), F.lit("%25"))
+    role = F.replace(or_empty(message["role"]), F.lit("%"), F.lit("%25"))
     role = escape(F.replace(role, F.lit("\n"), F.lit("%0A")))
-    turn = F.struct(
-        "turn",
+    return F.struct(
         F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
-        escape(F.col("text")).alias("body"),
-        F.equal_null("role", F.lit(TRAINED_ROLE)).alias("is_trained"),
-    )
-    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("all"))
-    texts = F.transform("all", lambda each: F.concat(each["head"], each["body"], F.lit(TURN_END)))
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("all").cast("long").alias("n_turns"),
-        F.array_join(texts, "").alias("text"),
-        _loss_spans(F.col("all")).alias("loss_spans"),
+        escape(message["text"]).alias("body"),
+        F.equal_null(message["role"], F.lit(TRAINED_ROLE)).alias("is_trained"),
     )
 
 
