@@ -81,6 +81,7 @@ def read_warc(
     """
     schema = pa.schema(map(RECORD_SCHEMA.field, columns or RECORD_SCHEMA.names))
     reader = _registered(spark).read.format("warc").schema(from_arrow_schema(schema))
+    options.setdefault("split_bytes", _spark_split_bytes(spark))
     records = reader.load(Location(spark, path).uri(), **options)
     wanted = records if where is None else records.where(where)
     # Spark 4.1 keeps one set of pushed filters per loaded table, so two uses of it that push
@@ -262,6 +263,11 @@ def _registered(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _spark_split_bytes(spark: SparkSession) -> int:
+    """`spark.sql.files.maxPartitionBytes` as a number, however it was spelled."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a path as Hadoop spells it."""
     if uri.startswith("file:") or "://" not in uri:
