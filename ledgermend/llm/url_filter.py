@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.llm.addresses import last_labels, url_host, url_path, url_query
 from ledgermend.llm.arrays import let, runs
-from ledgermend.llm.corpus import or_empty
+from ledgermend.llm.corpus import or_empty, thinned
 from ledgermend.operators.joins import look_up
 from ledgermend.storage.workspace import materialize
 
@@ -52,8 +52,8 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from rows of `url` and `blocked`; those with a null label are ignored.
 
-    Suffix statistics cover all rows. The trees are fitted on the `max_examples` distinct rows of
-    lowest hash.
+    Suffix statistics cover all rows. The trees are fitted on at most `max_examples` distinct rows,
+    those of lowest hash.
     """
     labelled = labelled.select("url", F.col("blocked").cast("double").alias("label"))
     labelled = labelled.where(F.isnotnull("label"))
@@ -64,7 +64,9 @@ def fit_url_model(
     share = suffixes.agg(F.sum("suffix_blocked") / F.sum("suffix_rows")).first()[0] or 0.0
     if share in (0, 1):
         return UrlModel(None, suffixes, share)
-    sample = labelled.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
+    draw = F.xxhash64("url")
+    some = thinned(labelled, draw, 2 * max_examples).distinct()
+    sample = some.orderBy(draw, "url", "label").limit(max_examples)
     examples = _with_features(materialize(sample), suffixes, share).select("features", "label")
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
     return UrlModel(learner.fit(materialize(examples)), suffixes, share)
