@@ -27,6 +27,7 @@ from ledgermend.llm.batches import (
     segment_sums,
     utf8_bytes,
 )
+from ledgermend.llm.corpus import thinned
 
 BAD, GOOD = 0, 1
 
@@ -52,8 +53,8 @@ def fit_quality_model(
     Other labels and ids without a document are ignored; conflicting labels count as bad. Without
     any example the model scores every line 0.5.
     """
-    known = labels.where(F.col("quality").isin(BAD, GOOD)).groupBy("doc_id")
-    draw = F.xxhash64("doc_id")
+    draw, usable = F.xxhash64("doc_id"), labels.where(F.col("quality").isin(BAD, GOOD))
+    known = thinned(usable, draw, 2 * max_documents).groupBy("doc_id")
     chosen = known.agg(F.min("quality").alias("quality")).orderBy(draw).limit(max_documents)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     described = map_texts(_described_lines, pa.list_(pa.list_(pa.float32())), "text")
