@@ -1,13 +1,16 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in Spark expressions only.
 
-A paragraph is a line. A section ends at an empty line, or at a paragraph whose own hash says so,
-one in eight on average. Since these ends depend on content and not on position, an inserted
-paragraph changes its own section only. Equal roots mean equal texts. Otherwise the comparison goes
-down only into the sections that the other tree lacks, and there finds the edited paragraphs.
+A paragraph is a line, and its sentences are the leaves. A section ends at an empty line, or at a
+paragraph whose own hash says so, one in eight on average. Since these ends depend on content and
+not on position, an inserted paragraph changes its own section only. Equal roots mean equal texts.
+Otherwise the comparison goes down only into the branches that the other tree lacks: from sections
+to paragraphs to the edited sentences.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from ledgermend.llm.corpus import or_empty
 
 # A paragraph whose hexadecimal hash sorts before this ends its section.
 _SECTION_END_BELOW = "2"
+# Exactly one space parts two sentences, so that they determine their paragraph.
+_SENTENCE_GAP = " (?<=[.!?] )"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -30,13 +35,23 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column | str) -> Column:
     """A struct of `root`, `weight` and `sections`, each with `hash`, `number` and `paragraphs`.
 
-    A paragraph has its `hash`, its `number` in the text (from 0) and its `weight`: its code points
-    and one for the line end. Hashes are SHA-256, with the level hashed in.
+    A paragraph has its `hash`, its `number` in the text (from 0), its `sentences` and its `weight`:
+    its code points and one for the gap after it. A sentence has its `hash`, its `weight` and its
+    `place`, as `paragraph` and `sentence` in that. Hashes are SHA-256, with the level hashed in.
     """
 
-    def leaf(line: Column, number: Column) -> Column:
-        weight = (F.length(line) + 1).alias("weight")
-        return F.struct(_hash("paragraph", line).alias("hash"), number.alias("number"), weight)
+    def twig(line: Column, number: Column) -> Column:
+        def leaf(sentence: Column, within: Column) -> Column:
+            place = F.struct(number.alias("paragraph"), within.alias("sentence")).alias("place")
+            return F.struct(_hash("sentence", sentence).alias("hash"), _weight(sentence), place)
+
+        def over(sentences: Column) -> Column:
+            digest = _hash("paragraph", sentences["hash"]).alias("hash")
+            return F.struct(
+                digest, number.alias("number"), _weight(line), sentences.alias("sentences")
+            )
+
+        return let(F.transform(F.split(line, _SENTENCE_GAP), leaf), over)
 
     def ends_section(paragraph: Column, following: Column) -> Column:
         return (paragraph["weight"] == 1) | (paragraph["hash"] < _SECTION_END_BELOW)
@@ -50,43 +65,58 @@ def merkle_tree(text: Column | str) -> Column:
         root = _hash("document", sections["hash"]).alias("root")
         return F.struct(root, weight, sections.alias("sections"))
 
-    leaves = F.transform(F.split(or_empty(text), "\n"), leaf)
-    return let(F.transform(runs(leaves, ends_section), branch), trunk)
+    twigs = F.transform(F.split(or_empty(text), "\n"), twig)
+    return let(F.transform(runs(twigs, ends_section), branch), trunk)
 
 
 def compare_trees(tree: Column, other: Column) -> Column:
-    """A struct of `likeness`, and the `sections` and `paragraphs` of `tree` that `other` lacks.
+    """A struct of `likeness`, and the `sections`, `paragraphs` and `sentences` that `other` lacks.
 
-    The likeness is the share of both texts' weight that lies in common paragraphs, from 0 to 1.
-    Repeated paragraphs are matched one to one, earlier ones first. A moved paragraph is no edit, so
-    the same lines in another order have likeness 1 and still different roots.
+    The likeness is the share of both texts' weight that lies in common sentences, from 0 to 1.
+    Repeated nodes are matched one to one, earlier ones first. A moved node is no edit, so the same
+    sentences in another order have likeness 1 and still different roots.
     """
 
     def compare(pair: Column) -> Column:
         mine, theirs = pair[0], pair[1]
 
-        def differing(side: Column, against: Column) -> Column:
-            none = F.array().cast("array<void>")
-            same = mine["root"] == theirs["root"]
-            return F.when(same, none).otherwise(_unmatched(side["sections"], against["sections"]))
+        def into_sections(sections: Column) -> Column:
+            paragraphs = _differing(_children(sections, "paragraphs"))
+            return let(paragraphs, partial(into_paragraphs, sections[0]))
 
-        def descend(branches: Column) -> Column:
-            leaves = (F.flatten(branches[side]["paragraphs"]) for side in (0, 1))
-            return let(_unmatched(*leaves), lambda edited: report(branches[0], edited))
+        def into_paragraphs(sections: Column, paragraphs: Column) -> Column:
+            edited = let(_children(paragraphs, "sentences"), lambda two: _unmatched(two[0], two[1]))
+            return let(edited, partial(report, sections, paragraphs[0]))
 
-        def report(sections: Column, edited: Column) -> Column:
-            shared = mine["weight"] - total(edited["weight"])
+        def report(sections: Column, paragraphs: Column, sentences: Column) -> Column:
+            shared = mine["weight"] - total(sentences["weight"])
             return F.struct(
                 (2 * shared / (mine["weight"] + theirs["weight"])).alias("likeness"),
                 sections["number"].alias("sections"),
-                edited["number"].alias("paragraphs"),
+                paragraphs["number"].alias("paragraphs"),
+                sentences["place"].alias("sentences"),
             )
 
-        return let(F.array(differing(mine, theirs), differing(theirs, mine)), descend)
+        nothing = F.array(F.array(), F.array()).cast("array<array<void>>")
+        same = F.when(mine["root"] == theirs["root"], nothing)
+        return let(same.otherwise(_differing(pair["sections"])), into_sections)
 
     return let(F.array(tree, other), compare)
 
 
+def _children(sides: Column, level: str) -> Column:
+    return F.transform(sides, lambda nodes: F.flatten(nodes[level]))
+
+
+def _differing(sides: Column) -> Column:
+    """Of two lists of nodes, what each has beyond the other."""
+    return let(sides, lambda two: F.array(_unmatched(two[0], two[1]), _unmatched(two[1], two[0])))
+
+
+def _weight(text: Column) -> Column:
+    return (F.length(text) + 1).alias("weight")
+
+
 def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws(":", F.lit(level), content), 256)
 
@@ -101,11 +131,9 @@ def _unmatched(nodes: Column, others: Column) -> Column:
         cancelling = F.size(F.filter(same_hash["place"], lambda place: place < 0))
         return let(cancelling, lambda n: F.filter(same_hash["place"], lambda _, k: k >= 2 * n))
 
-    def remaining(mine: Column) -> Column:
-        theirs = F.transform(others, lambda node: key(node, F.lit(-1)))
-        merged = F.sort_array(F.concat(theirs, F.transform(mine, key)))
-        by_hash = runs(merged, lambda left, right: left["hash"] != right["hash"])
-        places = F.sort_array(F.flatten(F.transform(by_hash, surplus)))
-        return F.transform(places, lambda place: F.get(mine, place))
-
-    return let(nodes, remaining)
+    theirs = F.transform(others, lambda node: key(node, F.lit(-1)))
+    merged = F.sort_array(F.concat(theirs, F.transform(nodes, key)))
+    by_hash = runs(merged, lambda left, right: left["hash"] != right["hash"])
+    places = F.sort_array(F.flatten(F.transform(by_hash, surplus)))
+    remaining = F.transform(places, lambda place: F.get(nodes, place))
+    return F.when(F.arrays_overlap(nodes["hash"], others["hash"]), remaining).otherwise(nodes)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -13,16 +14,21 @@ from tests.llm.corpora import ODD_TEXTS, stored_rows
 from tests.support import final_plan, frame, rows_of
 
 
+def sentences_of(text):
+    return re.split(r"\n|(?<=[.!?]) ", text or "")
+
+
 def root_of(text):
     def digest(*parts):
         return hashlib.sha256(":".join(parts).encode()).hexdigest()
 
     sections = [[]]
     for line in (text or "").split("\n"):
-        sections[-1].append(digest("paragraph", line))
+        leaves = (digest("sentence", sentence) for sentence in sentences_of(line))
+        sections[-1].append(digest("paragraph", *leaves))
         if not line or sections[-1][-1][0] in "01":
             sections.append([])
-    return digest("document", *(digest("section", *leaves) for leaves in sections if leaves))
+    return digest("document", *(digest("section", *twigs) for twigs in sections if twigs))
 
 
 def compared(spark, pairs):
@@ -53,18 +59,35 @@ def test_an_edit_is_located_and_leaves_the_other_sections_alone(spark):
     assert 2 <= len(result.sections) <= 4
 
 
-def test_likeness_is_the_share_of_common_paragraphs(spark):
+def test_an_edit_within_one_long_line_is_located(spark):
+    sentences = [f"This is sentence {k}." for k in range(20_000)]
+    edited = [*sentences[:7_000], "Was it changed?", *sentences[7_001:]]
+    (result,) = compared(spark, [("Title\n" + " ".join(edited), "Title\n" + " ".join(sentences))])
+    assert (result.paragraphs, result.sentences) == ([1], [(1, 7_000)])
+    assert 0.999 < result.likeness < 1
+
+
+def test_texts_that_differ_only_between_sentences_have_different_roots(spark):
+    texts = ["A. B.", "A.  B.", "A.B.", "A.\nB.", "A. B. ", "A. \nB.", "B. A.", "A. B.\n"]
+    trees = frame(spark, {"text": "string"}, [(text,) for text in texts])
+    assert trees.select(merkle_tree("text")["root"]).distinct().count() == len(texts)
+
+
+def test_likeness_is_the_share_of_common_sentences(spark):
     chance = random.Random(1)
+    lines = ["", "a.", "bb", "😀😀😀", "a. bb", "a. a. ", "c? a.  d! e", *"cdefgh"]
 
     def text():
-        return "\n".join(chance.choices(["", "a", "bb", "😀😀😀", *"cdefgh"], k=chance.randint(1, 30)))
+        return "\n".join(chance.choices(lines, k=chance.randint(1, 30)))
 
     pairs = [(text(), text()) for _ in range(100)] + [(x, x) for x in ODD_TEXTS] + [("a", "b")]
     for pair, result in zip(pairs, compared(spark, pairs), strict=True):
-        left, right = (Counter((side or "").split("\n")) for side in pair)
+        left, right = (Counter(sentences_of(side)) for side in pair)
         shared, whole = (
-            sum((len(line) + 1) * times for line, times in lines.items())
-            for lines in (left & right, left + right)
+            sum((len(sentence) + 1) * times for sentence, times in sentences.items())
+            for sentences in (left & right, left + right)
         )
         assert result.likeness == pytest.approx(2 * shared / whole)
-        assert Counter((pair[0] or "").split("\n")[k] for k in result.paragraphs) == left - right
+        mine, theirs = ((side or "").split("\n") for side in pair)
+        assert Counter(mine[k] for k in result.paragraphs) == Counter(mine) - Counter(theirs)
+        assert Counter(sentences_of(mine[k])[n] for k, n in result.sentences) == left - right
