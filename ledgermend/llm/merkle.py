@@ -1,10 +1,10 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in Spark expressions only.
 
-A paragraph is a line, and its sentences are the leaves. A section ends at an empty line, or at a
-paragraph whose own hash says so, one in eight on average. Since these ends depend on content and
-not on position, an inserted paragraph changes its own section only. Equal roots mean equal texts.
-Otherwise the comparison goes down only into the branches that the other tree lacks: from sections
-to paragraphs to the edited sentences.
+A paragraph is a line. A section ends at an empty line, or at a paragraph whose own hash says so,
+one in eight on average. Since these ends depend on content and not on position, an inserted
+paragraph changes its own section only. Equal roots mean equal texts. Otherwise the comparison goes
+down only into the sections that the other tree lacks, and there finds the edited paragraphs. Each
+paragraph also lists short hashes of its sentences, which narrow an edit down within a long line.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from ledgermend.llm.corpus import or_empty
 
 # A paragraph whose hexadecimal hash sorts before this ends its section.
 _SECTION_END_BELOW = "2"
-# Exactly one space parts two sentences, so that they determine their paragraph.
+# Exactly one space parts two sentences, so that their weights add up to their paragraph's.
 _SENTENCE_GAP = " (?<=[.!?] )"
 
 
@@ -36,22 +36,19 @@ def merkle_tree(text: Column | str) -> Column:
     """A struct of `root`, `weight` and `sections`, each with `hash`, `number` and `paragraphs`.
 
     A paragraph has its `hash`, its `number` in the text (from 0), its `sentences` and its `weight`:
-    its code points and one for the gap after it. A sentence has its `hash`, its `weight` and its
-    `place`, as `paragraph` and `sentence` in that. Hashes are SHA-256, with the level hashed in.
+    its code points and one for the gap after it. Hashes are SHA-256, with the level hashed in. A
+    sentence has its `weight`, its `paragraph`, its `number` in that, and a 64-bit `hash` on which
+    no root depends.
     """
 
-    def twig(line: Column, number: Column) -> Column:
-        def leaf(sentence: Column, within: Column) -> Column:
-            place = F.struct(number.alias("paragraph"), within.alias("sentence")).alias("place")
-            return F.struct(_hash("sentence", sentence).alias("hash"), _weight(sentence), place)
+    def leaf(line: Column, number: Column) -> Column:
+        def part(sentence: Column, within: Column) -> Column:
+            place = number.alias("paragraph"), within.alias("number")
+            return F.struct(F.xxhash64(sentence).alias("hash"), _weight(sentence), *place)
 
-        def over(sentences: Column) -> Column:
-            digest = _hash("paragraph", sentences["hash"]).alias("hash")
-            return F.struct(
-                digest, number.alias("number"), _weight(line), sentences.alias("sentences")
-            )
-
-        return let(F.transform(F.split(line, _SENTENCE_GAP), leaf), over)
+        digest = _hash("paragraph", line).alias("hash")
+        sentences = F.transform(F.split(line, _SENTENCE_GAP), part).alias("sentences")
+        return F.struct(digest, number.alias("number"), _weight(line), sentences)
 
     def ends_section(paragraph: Column, following: Column) -> Column:
         return (paragraph["weight"] == 1) | (paragraph["hash"] < _SECTION_END_BELOW)
@@ -65,8 +62,8 @@ def merkle_tree(text: Column | str) -> Column:
         root = _hash("document", sections["hash"]).alias("root")
         return F.struct(root, weight, sections.alias("sections"))
 
-    twigs = F.transform(F.split(or_empty(text), "\n"), twig)
-    return let(F.transform(runs(twigs, ends_section), branch), trunk)
+    leaves = F.transform(F.split(or_empty(text), "\n"), leaf)
+    return let(F.transform(runs(leaves, ends_section), branch), trunk)
 
 
 def compare_trees(tree: Column, other: Column) -> Column:
@@ -90,11 +87,12 @@ def compare_trees(tree: Column, other: Column) -> Column:
 
         def report(sections: Column, paragraphs: Column, sentences: Column) -> Column:
             shared = mine["weight"] - total(sentences["weight"])
+            places = F.transform(sentences, lambda sentence: sentence.dropFields("hash", "weight"))
             return F.struct(
                 (2 * shared / (mine["weight"] + theirs["weight"])).alias("likeness"),
                 sections["number"].alias("sections"),
                 paragraphs["number"].alias("paragraphs"),
-                sentences["place"].alias("sentences"),
+                places.alias("sentences"),
             )
 
         nothing = F.array(F.array(), F.array()).cast("array<array<void>>")
