@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.llm.addresses import last_labels, url_host
-from ledgermend.llm.arrays import let
 from ledgermend.llm.batches import chunks, map_texts, neighbours, readable, segment_sums, utf8_bytes
 from ledgermend.llm.corpus import ROW, or_empty, unboxed
 from ledgermend.operators.joins import look_up
@@ -114,14 +113,14 @@ def fit_text_model(labelled: DataFrame, max_languages: int = 256) -> TextModel:
     texts = texts.select("lang", readable("text").alias("text"))
     partial_counts = texts.mapInArrow(_count_trigrams, "lang string, bucket long, count long")
     counts = partial_counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))
-    counts = store(counts, "trigrams")
-    found = counts.select("lang").distinct().limit(max_languages + 1).collect()
-    if len(found) > max_languages:
+    listed = counts.groupBy("lang").agg(F.collect_list(F.struct("bucket", "count")).alias("counts"))
+    seen = listed.limit(max_languages + 1).toArrow().sort_by("lang")
+    if len(seen) > max_languages:
         raise ValueError(f"the labels name over {max_languages} languages")
-    languages = sorted(row.lang for row in found)
-    seen, table = counts.toArrow(), np.zeros((len(languages) + 1, _BUCKETS))
-    rows = pc.index_in(seen["lang"], pa.array(languages, pa.string())).to_numpy()
-    table[rows, seen["bucket"].to_numpy()] = seen["count"].to_numpy()
+    languages, table = seen["lang"].to_pylist(), np.zeros((len(seen) + 1, _BUCKETS))
+    for row, counted in enumerate(seen["counts"]):
+        buckets, amounts = counted.values.flatten()
+        table[row, buckets.to_numpy()] = amounts.to_numpy()
     table[-1] = 1
     shares = table / table.sum(axis=1, keepdims=True)
     smoothed = (1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _BUCKETS
@@ -180,65 +179,62 @@ def _host_votes(scored: DataFrame, model: TextModel) -> DataFrame:
     """Per host: the summed posteriors of its texts, and of all in its domain, suffix and corpus."""
 
     def summed(votes: str) -> Column:
-        return F.array(*(F.sum(F.col(votes)[k]) for k in range(len(model.languages))))
-
-    none = F.array_repeat(F.lit(0.0), len(model.languages))
-    voting = scored.select("host", F.coalesce("by_text", none).alias("by_text"))
-    hosts = voting.groupBy("host").agg(summed("by_text").alias("votes"))
-    levels = dict(domain=last_labels("host", 2), suffix=last_labels("host", 1), corpus=F.lit(0))
-    hosts = joined = store(hosts.withColumns(levels), "host-votes")
-    for level in levels:
-        votes = hosts.groupBy(level).agg(summed("votes").alias(f"{level}_votes"))
-        joined = store(look_up(joined, store(votes, f"{level}-votes"), [level]), "priors")
-    return joined.drop("domain", "corpus")
+        sums = (f"zeroifnull(sum({votes}[{k}]))" for k in range(len(model.languages)))
+        return F.expr(f"array({', '.join(sums)}) AS votes")
+
+    levels = {"suffix": last_labels("host", 1), "domain": last_labels("host", 2)}
+    hosts = scored.groupBy("host").agg(summed("by_text")).withColumns(levels)
+    # No name is null, so the nulls of the roll-up tell its levels apart.
+    rolled = store(hosts.rollup(*levels, "host").agg(summed("votes")), "votes")
+    joined = rolled.where("host IS NOT NULL")
+    for level, inner in pairwise([*levels, "host"]):
+        votes = rolled.where(f"{level} IS NOT NULL AND {inner} IS NULL")
+        joined = look_up(joined, votes.selectExpr(level, f"votes AS {level}_votes"), [level])
+    corpus = rolled.where("suffix IS NULL").collect()
+    corpus_votes = F.lit(corpus[0].votes if corpus else [0.0] * len(model.languages))
+    return store(joined.drop("domain").withColumn("corpus_votes", corpus_votes), "priors")
 
 
 def _judged(scored: DataFrame, hosts: DataFrame, model: TextModel, policy: Policy) -> DataFrame:
-    def verdict(by_text: Column) -> Column:
-        is_declared = [F.col("declared") == name for name in model.languages]
-        declared = _odds(is_declared, policy.declared_odds)
-        prior = _host_prior(by_text, model, policy)
-        return let(_normalised(_times(_times(by_text, declared), prior)), decide)
-
-    def decide(posterior: Column) -> Column:
-        language, confidence = _likeliest(posterior, model), F.zeroifnull(F.array_max(posterior))
-        wanted = policy.wanted or model.languages[:-1] or model.languages
-        accepted = F.isnotnull(posterior) & language.isin(*wanted)
-        accepted &= confidence >= policy.min_confidence
-        return F.struct(
-            language.alias("language"), confidence.alias("confidence"), accepted.alias("accepted")
-        )
-
-    return look_up(scored, hosts, ["host"]).withColumn("verdict", let(F.col("by_text"), verdict))
+    is_declared = [F.col("declared") == name for name in model.languages]
+    weighed = _with_host_prior(look_up(scored, hosts, ["host"]), model, policy)
+    weighed = weighed.withColumn("odds", _odds(is_declared, policy.declared_odds))
+    fused = _normalised("transform(by_text, (p, k) -> p * odds[k] * prior[k])")
+
+    posterior = F.col("posterior")
+    language, confidence = _likeliest(posterior, model), F.zeroifnull(F.array_max(posterior))
+    wanted = policy.wanted or model.languages[:-1] or model.languages
+    accepted = F.isnotnull(posterior) & language.isin(*wanted)
+    accepted &= confidence >= policy.min_confidence
+    verdict = F.struct(
+        language.alias("language"), confidence.alias("confidence"), accepted.alias("accepted")
+    )
+    # A generator keeps a later filter from taking its own copy of each step before it.
+    once = weighed.withColumn("posterior", F.explode(F.array(fused)))
+    return once.withColumn("verdict", verdict)
 
 
-def _host_prior(own_vote: Column, model: TextModel, policy: Policy) -> Column:
+def _with_host_prior(voted: DataFrame, model: TextModel, policy: Policy) -> DataFrame:
     """Go down from the corpus to the host. Each level counts only the votes outside the next."""
-    in_corpus = F.zip_with("corpus_votes", own_vote, lambda votes, own: votes - own + 1)
     suffixes = (COUNTRY_SUFFIXES.get(name, "").split() for name in model.languages)
     in_country = _odds([F.col("suffix").isin(listed) for listed in suffixes], policy.suffix_odds)
-    prior = _normalised(_times(in_corpus, in_country))
-    levels = [F.col("suffix_votes"), F.col("domain_votes"), F.col("votes"), own_vote]
-    for level, inner in pairwise(levels):
-        others = F.zip_with(level, inner, lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
-        prior = _normalised(F.zip_with(others, prior, lambda n, p: n + policy.smoothing * p))
-    return prior
+    tilted = "transform(corpus_votes, (n, k) -> (n - by_text[k] + 1) * odds[k])"
+    voted = voted.withColumn("odds", in_country).withColumn("prior", _normalised(tilted))
+    for level, inner in pairwise(["suffix_votes", "domain_votes", "votes", "by_text"]):
+        others = f"greatest({level}[k] - {inner}[k], 0)"
+        smoothed = f"transform(prior, (p, k) -> {others} + {policy.smoothing} * p)"
+        voted = voted.withColumn("prior", _normalised(smoothed))
+    return voted
 
 
 def _odds(favoured: Sequence[Column], odds: float) -> Column:
     return F.array(*(F.when(is_favoured, odds).otherwise(1.0) for is_favoured in favoured))
 
 
-def _times(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a * b)
-
-
-def _normalised(weights: Column) -> Column:
-    def divide(bound: Column) -> Column:
-        whole = F.aggregate(bound, F.lit(0.0), lambda so_far, weight: so_far + weight)
-        return let(whole, lambda mass: F.transform(bound, lambda weight: weight / mass))
-
-    return let(weights, divide)
+def _normalised(weights: str) -> Column:
+    """The array that the SQL expression gives, divided by its sum."""
+    shares = f"mass -> transform({weights}, weight -> weight / mass)"
+    return F.expr(f"aggregate({weights}, 0D, (so_far, weight) -> so_far + weight, {shares})")
 
 
 def _likeliest(posterior: Column, model: TextModel) -> Column:

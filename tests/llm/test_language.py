@@ -15,7 +15,7 @@ from ledgermend.llm.language import (
 )
 from ledgermend.llm.queries import identify_corpus_languages
 from tests.llm.corpora import documents, prose, stored_rows, table
-from tests.support import rows_of, values_of
+from tests.support import rows_of, settings, values_of
 
 
 def test_held_out_documents(spark, sample_dir):
@@ -48,6 +48,21 @@ def test_markup_suffix_and_host_decide_what_the_text_leaves_open(spark):
     assert rows_of(sure)[: len(cases)] == [(k, case[2]) for k, case in enumerate(cases)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_the_nearest_level_with_votes_sets_the_prior(spark, broadcast_bytes):
+    # Made up: a German host in a French domain, under a German suffix, in a French corpus.
+    german, french = "zu ge " * 9 + "ok", "le ou " * 9 + "ok"
+    context = [(german, "de", "x.a.org")] * 20 + [(french, "fr", "y.a.org")] * 80
+    context += [(german, "de", "b.org")] * 400 + [(french, "fr", "c.net")] * 2_000
+    expected = {"x.a.org": "de", "new.a.org": "fr", "new.org": "de", "new.info": "fr"}
+    rows = context + [("ok", None, host) for host in expected]
+    docs = table(spark, "documents", [(k, *row) for k, row in enumerate(rows)])
+    with settings(spark, {"spark.ledgermend.broadcastBytes": broadcast_bytes}):
+        model = fit_text_model(docs)
+        found = identify_languages(docs, Evidence.of_documents(), model, ["lang", "source"])
+        assert dict(rows_of(found.where("lang IS NULL"), "source", "language")) == expected
+
+
 def test_only_wanted_and_known_languages_are_kept(spark):
     chance = random.Random(1)
     rows = [(k, prose(chance, 200, name), name) for k, name in enumerate(["en", "de", "fr"])]
