@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.llm.corpus import ROW, boxed
@@ -59,8 +59,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         opened += needed
         matched = _sweep(state, census.with_empty(needed))
         outcome = store(_fill_gaps(matched, capacity), f"packing-{step}")
-        placed = placed.unionByName(outcome.where(F.isnotnull("offset")))
-        state = outcome.where(F.isnull("offset"))
+        placed = placed.unionByName(outcome.where("offset IS NOT NULL"))
+        state = outcome.where("offset IS NULL")
     return items.join(placed, "item").select(f"{ROW}.*", "sequence_id", "offset")
 
 
@@ -85,9 +85,11 @@ class _Census:
 
     @classmethod
     def of(cls, state: DataFrame, capacity: int) -> _Census:
-        size = F.when(F.col("size").between(1, capacity), F.col("size")).otherwise(0)
+        kinds = state.selectExpr(
+            "item IS NULL AS is_gap", f"if(size BETWEEN 1 AND {capacity}, size, 0) AS size"
+        )
         counts = np.zeros((2, capacity + 1), np.int64)
-        for is_gap, length, rows in state.groupBy(F.isnull("item"), size).count().collect():
+        for is_gap, length, rows in kinds.groupBy("is_gap", "size").count().collect():
             counts[int(is_gap), length] = rows
         if counts[0, 0]:
             raise ValueError(f"{counts[0, 0]} pieces have no length from 1 to {capacity}")
@@ -134,7 +136,7 @@ def _empty_sequences(state: DataFrame, first_id: int, number: int, capacity: int
     spark = state.sparkSession
     tasks = min(shuffle_partitions(spark), number // _SEQUENCES_PER_TASK + 1)
     ids = spark.range(first_id, first_id + number, numPartitions=tasks)
-    return ids.select(F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("size"))
+    return ids.selectExpr("id AS sequence_id", f"bigint({capacity}) AS size")
 
 
 def _slots(state: DataFrame, longest: int) -> DataFrame:
@@ -142,41 +144,39 @@ def _slots(state: DataFrame, longest: int) -> DataFrame:
 
     So a sequence takes many short pieces in one superstep. Slot 0 holds the remainder.
     """
-    further = F.greatest(F.expr(f"size div {longest}") - 1, F.lit(0))
-    cut = state.withColumn("slot", F.explode(F.sequence(F.lit(0), further)))
-    size = F.when(F.col("slot") == 0, F.col("size") - further * longest).otherwise(longest)
-    return cut.select("item", "sequence_id", "slot", F.col("size").alias("gap"), size.alias("size"))
+    further = f"greatest(size div {longest} - 1, 0)"
+    cut = state.selectExpr("*", f"explode(sequence(0, {further})) AS slot")
+    size = f"if(slot = 0, size - {further} * {longest}, {longest}) AS size"
+    return cut.selectExpr("item", "sequence_id", "slot", "size AS gap", size)
 
 
 def _sweep(state: DataFrame, census: _Census) -> DataFrame:
     """One row per gap and per piece; a piece that found a slot has its `sequence_id` and `gap`."""
-    descending = _slots(state, census.longest).withColumn("order", -F.col("size"))
+    descending = _slots(state, census.longest).selectExpr("*", "-size AS shortness")
     # Slots have no item, and so come before the pieces of their size.
-    ranked, _ = number_rows(descending, ["order", "item", "sequence_id", "slot"], "rank")
+    ranked, _ = number_rows(descending, ["shortness", "item", "sequence_id", "slot"], "rank")
     longer_pieces = _by_size(_from_the_top(census.pieces) - census.pieces)
     fitting_slots = _by_size(_from_the_top(census.slots()))
-    is_slot, rank = F.isnull("item"), F.col("rank")
-    depth = F.when(is_slot, rank + 1 - 2 * longer_pieces).otherwise(2 * fitting_slots - rank)
-    at_depth = Window.partitionBy("depth").orderBy("rank")
+    depth = f"if(item IS NULL, rank + 1 - 2 * {longer_pieces}, 2 * {fitting_slots} - rank) AS depth"
     home = (
-        F.when(is_slot, F.col(name)).otherwise(F.lag(name).over(at_depth)).alias(name)
+        f"if(item IS NULL, {name}, lag({name}) OVER (PARTITION BY depth ORDER BY rank)) AS {name}"
         for name in ("sequence_id", "gap")
     )
-    return ranked.withColumn("depth", depth).select("item", "size", "slot", *home).where("slot = 0")
+    return ranked.selectExpr("*", depth).selectExpr("item", "size", "slot", *home).where("slot = 0")
 
 
 def _fill_gaps(matched: DataFrame, capacity: int) -> DataFrame:
     """Give the matched pieces their offsets, and take their lengths off the gaps."""
-    is_gap = F.isnull("item")
     # A piece that is still waiting forms a group of its own.
-    sequence = Window.partitionBy(F.coalesce("sequence_id", -1 - F.col("item")))
-    earlier = sequence.orderBy(F.asc_nulls_last("item")).rowsBetween(Window.unboundedPreceding, -1)
-    left = F.col("gap") - F.zeroifnull(F.sum("size").over(earlier))
-    return matched.select(
+    taken = """sum(size) OVER (
+        PARTITION BY coalesce(sequence_id, -1 - item) ORDER BY item NULLS LAST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    with_room = matched.selectExpr("*", f"gap - coalesce({taken}, 0) AS room")
+    return with_room.selectExpr(
         "item",
-        F.when(is_gap, left).otherwise(F.col("size")).alias("size"),
+        "if(item IS NULL, room, size) AS size",
         "sequence_id",
-        F.when(~is_gap, capacity - left).alias("offset"),
+        f"if(item IS NULL, NULL, {capacity} - room) AS offset",
     ).where("size > 0")
 
 
@@ -184,5 +184,5 @@ def _from_the_top(counts: np.ndarray) -> np.ndarray:
     return np.cumsum(counts[::-1])[::-1]
 
 
-def _by_size(table: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(table.tolist())), "array<bigint>")[F.col("size").cast("int")]
+def _by_size(table: np.ndarray) -> str:
+    return f"from_json('{table.tolist()}', 'array<bigint>')[int(size)]"
