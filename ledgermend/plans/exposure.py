@@ -21,6 +21,8 @@ _FILE = ["store", "run_id", "file_name"]
 _PLACE = [*_FILE, "byte_offset", "response_id"]
 # What ends a word, besides a backslash that starts no escape; for use in a character class.
 _SEPARATORS = WHITE_SPACE + r"""\"',:;<>()\[\]{}"""
+# A class of these is one table look-up, whereas each Unicode space adds a test of its own.
+_ASCII_SEPARATORS = "".join(filter(str.isascii, _SEPARATORS))
 
 
 def locate_addresses(
@@ -56,17 +58,34 @@ def _addresses(replies: DataFrame) -> DataFrame:
     return given.where(F.col("value").contains("@")).select(_digest("value"))
 
 
+def _stretches_with_at_sign(text: Column) -> Column:
+    """The runs between ASCII separators that hold an @, plain or escaped, and some empty ones.
+
+    Each match runs ahead to the next @ and only from there looks back for a separator, so the bulk
+    of a text is just compared with @. The last match takes the rest, so no search starts over.
+    """
+    unescaped = F.regexp_replace(text, r"(?<!\\)\\++u0040", "@")
+    with_plain_signs = F.when(text.contains(r"\u0040"), unescaped).otherwise(text)
+    ends = _ASCII_SEPARATORS
+    stretch = rf"(?:[^@]*[{ends}])?+(?:([^{ends}@]*+@[^{ends}]*+)|[^@]*+)"
+    return F.regexp_extract_all(with_plain_signs, F.lit(stretch), 1)
+
+
 def _words_with_at_sign(records: DataFrame) -> DataFrame:
-    """Only stretches with an @, plain or escaped, are decoded. An escape may split them further."""
-    stretch = rf"(?<![^{_SEPARATORS}])[^{_SEPARATORS}]*?(?:@|\\u0040)[^{_SEPARATORS}]*+"
-    stretches = F.explode(F.regexp_extract_all("text", F.lit(stretch), 0))
-    single = F.regexp_replace("text", r"\\++", r"\\")
+    """Only stretches with an @ are decoded. An escape or a Unicode space may split them further."""
+    text = F.col("text")
+    single = F.regexp_replace(text, r"\\++", r"\\")
     escaped = F.regexp_replace(single, r"\\(?!u\p{XDigit}{4})", " ")
     decoded = F.get_json_object(F.concat(F.lit('["'), escaped, F.lit('"]')), "$[0]")
-    plain = F.when(F.col("text").contains("\\"), decoded).otherwise(F.col("text"))
+    # Splitting compiles its pattern for every row, so the usual, plain stretch is spared it.
+    whole, beyond_ascii = F.array(text), F.octet_length(text) > F.length(text)
+    parts = F.when(beyond_ascii, F.split(text, f"[{_SEPARATORS}]")).otherwise(whole)
+    words = F.when(text.contains("\\"), F.split(decoded, rf"[{_SEPARATORS}\\]")).otherwise(whole)
     return (
-        records.withColumn("text", stretches)
-        .withColumn("word", F.explode(F.split(plain, rf"[{_SEPARATORS}\\]")))
+        records.withColumn("text", F.explode(_stretches_with_at_sign(text)))
+        .withColumn("text", F.explode(parts))
+        .where(text.contains("@"))
+        .withColumn("word", F.explode(words))
         .where(F.col("word").contains("@"))
         .select(*_PLACE, _digest("word"))
     )

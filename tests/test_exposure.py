@@ -2,16 +2,20 @@
 
 import json
 import re
+import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 
 from ledgermend.functions.text import WHITE_SPACE
-from ledgermend.plans.exposure import locate_addresses
+from ledgermend.plans.exposure import locate_addresses, locate_decrypted_emails
 from ledgermend.sources.tables import Tables
-from tests.support import rows_of
+from tests.support import T0, file_lines, rows_of, write_tables
 
 LINE_STORES = ("request_line", "audit_report_line")
+# This address and the texts around it, damaged ones included, are made up for the tests.
+ADDRESS = "ann@example.org"
+REPLY = {"call_id": 1, "token": "t", "reply_body": json.dumps({"data": ADDRESS}), "called_at": T0}
 
 
 def lower(text):
@@ -55,3 +59,40 @@ def test_every_record_with_an_address_is_found_and_only_its_place_is_written(
     assert found == sorted((*file, len(places[file]), len(addresses[file])) for file in places)
     assert len(found) > 3
     assert set(rows_of(spark.read.parquet(path))) == set().union(*places.values())
+
+
+def test_a_word_ends_at_every_separator_and_nowhere_else(spark, tmp_path):
+    separators = WHITE_SPACE + "\\\"',:;<>()[]{}"
+    ends = [*separators, *(rf"\u{ord(end):04x}" for end in separators)]
+    holding = [
+        *(f"x@y{end}{ADDRESS}{end}z" for end in ends),
+        ADDRESS.upper(),
+        r"\u0061nn\\\u0040example.org",
+        f"\\ud83d\u2003{ADDRESS}\u2003\\ud83d",
+        "x\U0001f600" * 50_000 + f" {ADDRESS} " + "\\" * 100_000 + r" \u0040",
+    ]
+    glued = ["x", "@", ".", "é", "\x1f", "\u200b", "\U0001f600", r"\u0040", r"\u0078"]
+    others = ["", "@", *(text for glue in glued for text in (glue + ADDRESS, ADDRESS + glue))]
+    lines = list(file_lines(holding + others))
+
+    tables = Tables(spark, write_tables(tmp_path, decrypt_reply=[REPLY], request_line=lines))
+    stores, path = {"request_line": tables.read("request_line")}, f"{tmp_path}/places"
+    found = locate_addresses(tables.decrypt_replies, stores, tables.responses, path)
+    assert rows_of(found) == [("request_line", 1, "a", len(holding), 1)]
+    offsets = [(line["byte_offset"],) for line in lines[: len(holding)]]
+    assert rows_of(spark.read.parquet(path), "byte_offset") == offsets
+
+
+def test_the_text_around_the_addresses_adds_little_time(spark, tmp_path_factory):
+    def seconds(other_fields):
+        filler = '"paymentMethodCd":"CARD",' * other_fields
+        lines = file_lines([f'{{{filler}"customerEmail":"{ADDRESS}",{filler}"n":1}}'] * 500)
+        folder = tmp_path_factory.mktemp("lines")
+        data_dir = write_tables(folder, decrypt_reply=[REPLY], request_line=lines)
+        started = time.perf_counter()
+        found = rows_of(locate_decrypted_emails(spark, data_dir))
+        assert found == [("request_line", 1, "a", 500, 1)]
+        return time.perf_counter() - started
+
+    bare, with_20_megabytes = (min(seconds(fields), seconds(fields)) for fields in (0, 800))
+    assert with_20_megabytes < 3 * bare
